@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from rxlens.catalog import resolve_categories
 from rxlens.functions.expressions import month_text
 from rxlens.operators.common import ranks_in_row, to_long, unit_sums
+from rxlens.sources.ingest import SALES_CTE
+from rxlens.sqlparts import CATALOG_ROWS_SQL, NAMES, unit_sums_sql, unpivot_sql
 
 
 def category_totals(sales: DataFrame, categories=None) -> DataFrame:
@@ -83,3 +85,42 @@ def category_growth(sales: DataFrame, categories=None) -> DataFrame:
                                         g.alias("growth_pct"))))
     return to_long(edges, [], values, value_col="v").select(
         "category", "v.first_units", "v.last_units", "v.growth_pct")
+
+
+_TOTALS = unpivot_sql(f"SELECT {unit_sums_sql()} FROM sales")
+
+# Reference SQL: units per category, ranked.
+CATEGORY_TOTALS_SQL = SALES_CTE + f"""
+SELECT category, units, CAST(row_number() OVER (ORDER BY units DESC, ord) AS INTEGER) AS rank
+FROM {_TOTALS} JOIN {CATALOG_ROWS_SQL} USING (category)"""
+
+# Reference SQL: units, list price and list-price revenue per category.
+COST_BREAKDOWN_SQL = SALES_CTE + f"""
+SELECT category, units, unit_price, units * unit_price AS total_cost
+FROM {_TOTALS} JOIN {CATALOG_ROWS_SQL} USING (category)"""
+
+
+def _corr_sql(a: str, b: str) -> str:
+    return (f"CASE WHEN regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0 THEN "
+            f"greatest(-1.0, least(1.0, regr_sxy({b}, {a}) / "
+            f"sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})))) END")
+
+
+# Reference SQL: Pearson correlation of every ordered pair of categories.
+CATEGORY_CORRELATION_SQL = SALES_CTE + ", m AS (SELECT " + ", ".join(
+    f"{_corr_sql(a, b)} AS c_{i}_{j}" for i, a in enumerate(NAMES) for j, b in enumerate(NAMES)
+) + " FROM sales)\n" + "\nUNION ALL ".join(
+    f"SELECT '{a}' AS category_a, '{b}' AS category_b, c_{i}_{j} AS corr FROM m"
+    for i, a in enumerate(NAMES) for j, b in enumerate(NAMES))
+
+# Reference SQL: growth from the first to the last month with rows.
+CATEGORY_GROWTH_SQL = SALES_CTE + f""",
+monthly AS (SELECT month, category, units FROM {unpivot_sql(
+    f"SELECT strftime(datum, '%Y-%m') AS month, {unit_sums_sql()} FROM sales GROUP BY 1")}),
+edges AS (SELECT MIN(month) AS first_m, MAX(month) AS last_m, COUNT(DISTINCT month) AS n
+          FROM monthly)
+SELECT f.category, f.units AS first_units, l.units AS last_units,
+  CASE WHEN n >= 2 AND f.units > 0 THEN 100.0 * (l.units - f.units) / f.units ELSE 0.0 END
+    AS growth_pct
+FROM edges JOIN monthly f ON f.month = first_m JOIN monthly l
+  ON l.month = last_m AND l.category = f.category"""

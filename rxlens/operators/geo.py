@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 from rxlens.catalog import DEFAULT_LAT, DEFAULT_LON, resolve_categories
 from rxlens.functions.expressions import arg_max_category, round_half_even, sum_or_zero
 from rxlens.operators.common import catalog_frame, to_long, total_of, unit_sums
+from rxlens.sources.ingest import SALES_CTE
+from rxlens.sqlparts import (
+    CATALOG_ROWS_SQL,
+    NAMES,
+    arg_max_sql,
+    total_sql,
+    unit_sums_sql,
+    unpivot_sql,
+)
 
 
 def _places(sales: DataFrame) -> DataFrame:
@@ -182,3 +191,93 @@ def category_highlights(sales: DataFrame, category: str = "n02be",
         best_place["city"].alias("top_city"), best_place["state"].alias("top_city_state"),
         best_place["units"].alias("city_units"),
         F.try_divide(F.lit(100.0) * F.col("units"), total_of(peer_cats)).alias("share_pct"))
+
+
+_PLACES = "sales WHERE state IS NOT NULL AND city IS NOT NULL"
+_PLACE_SUMS = (f"SELECT state, city, COALESCE(SUM(total_cost), 0) AS total_cost, {unit_sums_sql()} "
+               f"FROM {_PLACES} GROUP BY 1, 2")
+_PROFILE_CTE = SALES_CTE + f""",
+wide AS ({_PLACE_SUMS}),
+top AS {arg_max_sql("state, city", unpivot_sql(
+    "SELECT state, city, " + ", ".join(NAMES) + " FROM wide"))}
+"""
+
+# Reference SQL: revenue, units, leading category and price per unit of each place.
+LOCATION_PROFILE_SQL = _PROFILE_CTE + f"""
+SELECT w.state, w.city, w.total_cost, {', '.join('w.' + n for n in NAMES)},
+  {total_sql(prefix='w.')} AS total_units, t.category AS top_medication,
+  t.units AS top_medication_units,
+  w.total_cost / NULLIF({total_sql(prefix='w.')}, 0) AS avg_price
+FROM wide w JOIN top t USING (state, city)"""
+
+# Reference SQL: category percent of a place's units, one decimal, halves to even.
+LOCATION_CATEGORY_MIX_SQL = SALES_CTE + f"""
+SELECT state, city, category,
+  round_even(100.0 * units / NULLIF(place_units, 0) * 10, 0) / 10 AS pct
+FROM {unpivot_sql(f"SELECT *, {total_sql()} AS place_units FROM ({_PLACE_SUMS})")}"""
+
+_CENTROID = (f"COALESCE(c.lat, {DEFAULT_LAT}) AS lat, COALESCE(c.lon, {DEFAULT_LON}) AS lon")
+
+# Reference SQL: revenue per state with radius and centroid.
+STATE_REVENUE_SQL = SALES_CTE + f"""
+SELECT s.state, s.total_cost, CASE WHEN s.total_cost >= 0 THEN sqrt(s.total_cost) / 100 END AS radius,
+  {_CENTROID}
+FROM (SELECT state, COALESCE(SUM(total_cost), 0) AS total_cost FROM sales
+      WHERE state IS NOT NULL GROUP BY 1) s
+LEFT JOIN state_centroids c ON c.state = s.state"""
+
+_STATE_TOP = arg_max_sql("state", unpivot_sql(
+    f"SELECT state, {unit_sums_sql()} FROM sales WHERE state IS NOT NULL GROUP BY 1"))
+
+# Reference SQL: best-selling category per state.
+STATE_TOP_CATEGORY_SQL = SALES_CTE + f"""
+SELECT state, category AS top_medication, units AS top_medication_units FROM {_STATE_TOP}"""
+
+# Reference SQL: the states each category leads, with a NULL row for categories leading none.
+CATEGORY_LEADING_STATES_SQL = SALES_CTE + f"""
+SELECT catalog.category, t.state, t.units FROM {CATALOG_ROWS_SQL}
+LEFT JOIN {_STATE_TOP} t ON t.category = catalog.category"""
+
+# Reference SQL: best-selling category per (city, state).
+CITY_TOP_CATEGORY_SQL = SALES_CTE + f"""
+SELECT city, state, category AS top_medication, units AS top_medication_units FROM {arg_max_sql(
+    "city, state", unpivot_sql(f"SELECT city, state, {unit_sums_sql()} FROM {_PLACES} GROUP BY 1, 2"))}"""
+
+# Reference SQL: gazetteer coordinates of every selling place.
+GEOCODE_PLACES_SQL = SALES_CTE + f"""
+SELECT p.state, p.city, g.lat, g.lon FROM (SELECT DISTINCT state, city FROM {_PLACES}) p
+JOIN (SELECT DISTINCT state, city, lat, lon FROM gazetteer) g USING (state, city)"""
+
+# Reference SQL: heat-map points of resolvable places.
+SALES_HEAT_POINTS_SQL = SALES_CTE + f"""
+SELECT p.state, p.city, g.lat, g.lon, p.weight,
+  CASE WHEN p.weight >= 0 THEN sqrt(p.weight) / 50 END AS radius
+FROM (SELECT state, city, COALESCE(SUM(total_cost), 0) AS weight FROM {_PLACES} GROUP BY 1, 2) p
+JOIN (SELECT DISTINCT state, city, lat, lon FROM gazetteer) g USING (state, city)"""
+
+# Reference SQL: n02be volume tiers of places against the best place.
+CATEGORY_VOLUME_TIERS_SQL = SALES_CTE + f""",
+u AS (SELECT state, city, COALESCE(SUM(n02be), 0) AS units FROM {_PLACES} GROUP BY 1, 2),
+r AS (SELECT state, city, units, units / (SELECT MAX(units) FROM u) AS ratio FROM u WHERE units > 0)
+SELECT r.state, r.city, r.units, r.ratio,
+  CASE WHEN ratio > 0.8 THEN 'High' WHEN ratio > 0.5 THEN 'Medium' ELSE 'Low' END AS level,
+  10 + 20 * ratio AS radius, {_CENTROID}
+FROM r LEFT JOIN state_centroids c ON c.state = r.state"""
+
+# Reference SQL: n02be units per state with the largest state value.
+CATEGORY_STATE_UNITS_SQL = SALES_CTE + """,
+u AS (SELECT state, COALESCE(SUM(n02be), 0) AS units FROM sales WHERE state IS NOT NULL GROUP BY 1)
+SELECT state, units, (SELECT MAX(units) FROM u) AS max_units FROM u"""
+
+# Reference SQL: best state, best place and peer share for n02be.
+CATEGORY_HIGHLIGHTS_SQL = SALES_CTE + f""",
+s AS (SELECT state, COALESCE(SUM(n02be), 0) AS units FROM sales WHERE state IS NOT NULL
+      GROUP BY 1 ORDER BY units DESC, state LIMIT 1),
+p AS (SELECT state, city, COALESCE(SUM(n02be), 0) AS units FROM {_PLACES}
+      GROUP BY 1, 2 ORDER BY units DESC, state, city LIMIT 1),
+o AS (SELECT COALESCE(SUM(n02be), 0) AS units,
+        COALESCE(SUM(anti_inflammatory_acetic_acid), 0) + COALESCE(SUM(anti_inflammatory_propionic_acid), 0)
+        + COALESCE(SUM(salicylic_acid_analgesics), 0) + COALESCE(SUM(n02be), 0) AS peers FROM sales)
+SELECT (SELECT state FROM s) AS top_state, (SELECT units FROM s) AS state_units,
+  (SELECT city FROM p) AS top_city, (SELECT state FROM p) AS top_city_state,
+  (SELECT units FROM p) AS city_units, 100.0 * o.units / NULLIF(o.peers, 0) AS share_pct FROM o"""

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxlens.catalog import resolve_categories
+from rxlens.catalog import UNIT_PRICES, resolve_categories
 from rxlens.functions.expressions import arg_max_category, month_text, sum_or_zero
+from rxlens.sources.ingest import SALES_CTE
+from rxlens.sqlparts import NAMES, arg_max_sql, unit_sums_sql, unpivot_sql
 
 
 def daily_totals(sales: DataFrame, categories=None) -> DataFrame:
@@ -91,3 +93,47 @@ def six_month_summary(sales: DataFrame, months: int = 6) -> DataFrame:
     return figures.select(
         start.alias("window_start"), end.alias("window_end"), "total_sales",
         "avg_daily_sales", "top_category", "mom_growth")
+
+
+def _overview_sql(source: str, names: list[str], counts: bool) -> str:
+    """Headline figures over the relation ``source`` (DuckDB)."""
+    head = ""
+    if counts:
+        head = (f"CAST((SELECT COUNT(*) FROM {source}) AS BIGINT) AS transactions, "
+                f"CAST((SELECT COUNT(DISTINCT location) FROM {source}) AS BIGINT) AS locations, "
+                "(SELECT MIN(d) FROM daily) AS first_date, (SELECT MAX(d) FROM daily) AS last_date, ")
+    top = arg_max_sql("", unpivot_sql(f"SELECT {unit_sums_sql(names)} FROM {source}",
+                                      names=names))
+    return f""",
+daily AS (SELECT CAST(datum AS DATE) AS d, COALESCE(SUM(total_cost), 0) AS s
+          FROM {source} GROUP BY 1),
+months AS (SELECT strftime(d, '%Y-%m') AS m, SUM(s) AS s,
+             row_number() OVER (ORDER BY strftime(d, '%Y-%m') DESC) AS r FROM daily GROUP BY 1)
+SELECT {head}
+  (SELECT COALESCE(SUM(s), 0) FROM daily) AS total_sales,
+  (SELECT AVG(s) FROM daily) AS avg_daily_sales,
+  (SELECT category FROM {top}) AS top_category,
+  COALESCE((SELECT CASE WHEN p.s > 0 THEN 100.0 * (l.s - p.s) / p.s ELSE 0 END
+            FROM months l, months p WHERE l.r = 1 AND p.r = 2), 0.0) AS mom_growth
+"""
+
+
+# Reference SQL: one row of headline figures over the enriched sales rows.
+SALES_OVERVIEW_SQL = SALES_CTE + _overview_sql("sales", NAMES, True)
+
+_SUBSET = ["n02be", "anxiolytics", "antihistamines"]
+# Reference SQL: headline figures with totals and top category from three categories.
+CATEGORY_SUBSET_OVERVIEW_SQL = SALES_CTE + f""", chosen AS (
+  SELECT * REPLACE (
+    {' + '.join(f'COALESCE({n}, 0)' for n in _SUBSET)} AS total_units,
+    {' + '.join(f'{n} * {UNIT_PRICES[n]}' for n in _SUBSET)} AS total_cost) FROM sales)
+""".rstrip() + _overview_sql("chosen", _SUBSET, True)
+
+# Reference SQL: headline revenue figures over the first six months from the first sale.
+SIX_MONTH_SUMMARY_SQL = SALES_CTE + """, bounds AS (
+  SELECT MIN(datum) AS window_start, MIN(datum) + INTERVAL 6 MONTH AS window_end FROM sales),
+kept AS (SELECT sales.* FROM sales, bounds
+         WHERE datum >= window_start AND datum <= window_end)
+""".rstrip() + _overview_sql("kept", NAMES, False).replace(
+    "SELECT \n", "SELECT (SELECT window_start FROM bounds) AS window_start, "
+    "(SELECT window_end FROM bounds) AS window_end,\n", 1)

@@ -13,6 +13,8 @@ from rxlens.catalog import resolve_categories
 from rxlens.functions.expressions import arg_max_category, month_text, sum_or_zero
 from rxlens.operators.common import top_k, unit_sums
 from rxlens.operators.geo import location_profile
+from rxlens.sources.ingest import SALES_CTE
+from rxlens.sqlparts import NAMES, arg_max_sql, unit_sums_sql, unpivot_sql
 
 
 def _ranked(df: DataFrame, value: str, keys: list[str], k: int) -> DataFrame:
@@ -86,3 +88,51 @@ def store_profile(sales: DataFrame, categories=None) -> DataFrame:
 def distinct_states(sales: DataFrame) -> DataFrame:
     """Distinct non-null state values, compared exactly (``tx`` and ``TX`` differ)."""
     return sales.where(F.col("state").isNotNull()).select("state").distinct()
+
+
+def _top_sql(select: str, order: str, k: int) -> str:
+    return (f"SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank, "
+            f"* FROM ({select})) WHERE rank <= {k}")
+
+
+# Reference SQL: the ten cities with most revenue.
+TOP_CITIES_BY_REVENUE_SQL = SALES_CTE + _top_sql(
+    "SELECT city, COALESCE(SUM(total_cost), 0) AS total_cost FROM sales WHERE city IS NOT NULL "
+    "GROUP BY 1", "total_cost DESC, city", 10)
+
+# Reference SQL: the five cities with most units, places merged by name.
+TOP_CITIES_BY_UNITS_SQL = SALES_CTE + _top_sql(
+    f"SELECT city, SUM({' + '.join(NAMES)}) AS total_units FROM (SELECT state, city, "
+    f"{unit_sums_sql()} FROM sales WHERE state IS NOT NULL AND city IS NOT NULL GROUP BY 1, 2) "
+    "GROUP BY 1", "total_units DESC, city", 5)
+
+# Reference SQL: the ten cities selling the most anxiolytics.
+TOP_CITIES_FOR_CATEGORY_SQL = SALES_CTE + _top_sql(
+    "SELECT city, COALESCE(SUM(anxiolytics), 0) AS units FROM sales WHERE city IS NOT NULL "
+    "GROUP BY 1", "units DESC, city", 10)
+
+# Reference SQL: the ten places selling the most airway disease medications.
+TOP_PLACES_FOR_CATEGORY_SQL = SALES_CTE + _top_sql(
+    "SELECT city, state, COALESCE(SUM(airway_disease_medications), 0) AS units FROM sales "
+    "WHERE city IS NOT NULL AND state IS NOT NULL GROUP BY 1, 2", "units DESC, state, city", 10)
+
+# Reference SQL: monthly revenue of the five cities with most revenue.
+TOP_CITY_TRENDS_SQL = SALES_CTE + f""",
+top AS ({_top_sql("SELECT city, COALESCE(SUM(total_cost), 0) AS total_cost FROM sales "
+                  "WHERE city IS NOT NULL GROUP BY 1", "total_cost DESC, city", 5)})
+SELECT city, strftime(datum, '%Y-%m') AS month, COALESCE(SUM(total_cost), 0) AS total_sales
+FROM sales WHERE city IN (SELECT city FROM top) GROUP BY 1, 2"""
+
+# Reference SQL: per-store activity.
+STORE_PROFILE_SQL = SALES_CTE + f""",
+w AS (SELECT location, CAST(COUNT(*) AS BIGINT) AS transactions,
+        COALESCE(SUM(total_cost), 0) AS total_sales, COALESCE(SUM(total_units), 0) AS total_units,
+        MIN(datum) AS first_sale, MAX(datum) AS last_sale, {unit_sums_sql()}
+      FROM sales WHERE location IS NOT NULL GROUP BY 1)
+SELECT w.location, transactions, total_sales, total_units, first_sale, last_sale,
+  t.category AS top_medication
+FROM w JOIN {arg_max_sql("location", unpivot_sql("SELECT location, " + ", ".join(NAMES) + " FROM w"))} t
+USING (location)"""
+
+# Reference SQL: distinct non-null states.
+DISTINCT_STATES_SQL = SALES_CTE + "SELECT DISTINCT state FROM sales WHERE state IS NOT NULL"

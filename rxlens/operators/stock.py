@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from rxlens.catalog import resolve_categories
 from rxlens.operators.common import catalog_frame, to_long, top_k, total_of, unit_sums
-from rxlens.operators.trend import category_momentum
+from rxlens.operators.trend import category_momentum, momentum_sql
+from rxlens.sources.ingest import SALES_CTE
+from rxlens.sqlparts import CATALOG_ROWS_SQL, total_sql, unit_sums_sql, unpivot_sql
 
 
 def trajectory(share: Column, growth: Column) -> Column:
@@ -165,3 +167,92 @@ def market_leaders(sales: DataFrame, k: int = 3, categories=None) -> DataFrame:
     return ranked.select(F.col("rank").cast("int").alias("rank"), "category", "label",
                          "share_pct", "trajectory")
 
+
+
+_TRAJECTORY_SQL = """CASE WHEN share_pct IS NULL THEN NULL WHEN share_pct > 30 THEN
+    CASE WHEN growth_pct > 5 THEN 'Strong Growth'
+         WHEN growth_pct > -5 THEN 'Stable with High Market Share'
+         ELSE 'Slight Volume Adjustment' END
+  ELSE CASE WHEN growth_pct > 15 THEN 'Strong Growth' WHEN growth_pct > 5 THEN 'Moderate Growth'
+            WHEN growth_pct > -5 THEN 'Stable' ELSE 'Declining' END END"""
+_ACTION_SQL = """CASE WHEN share_pct IS NULL THEN NULL WHEN share_pct > 30 THEN
+    CASE WHEN growth_pct > 5 THEN 'increase_leader' WHEN growth_pct > -10 THEN 'hold_safety_buffer'
+         ELSE 'minor_adjustment' END
+  ELSE CASE WHEN growth_pct > 15 THEN 'increase' WHEN growth_pct > 5 THEN 'increase_gradually'
+            WHEN growth_pct > -5 THEN CASE WHEN share_pct > 20 THEN 'hold_monitor'
+                                           ELSE 'hold_spike_buffer' END
+            WHEN share_pct > 15 THEN 'review_reduce' ELSE 'reduce' END END"""
+_CHANGE_SQL = """CASE WHEN share_pct IS NULL THEN NULL WHEN share_pct > 30 THEN
+    CASE WHEN growth_pct > 5 THEN least(20, growth_pct) END
+  ELSE CASE WHEN growth_pct > 15 THEN least(30, growth_pct)
+            WHEN growth_pct > 5 THEN least(15, growth_pct)
+            WHEN growth_pct > -5 THEN NULL
+            WHEN share_pct > 15 THEN least(10, -growth_pct) ELSE least(15, -growth_pct) END END"""
+_RULES_SQL = (f"{_TRAJECTORY_SQL} AS trajectory, {_ACTION_SQL} AS action, "
+              f"CAST({_CHANGE_SQL} AS DOUBLE) AS change_pct, abs(growth_pct) > 15 AS seasonal_flag")
+
+
+def _shares_sql(keys: str = "", where: str = "") -> str:
+    kc = f"{keys}, " if keys else ""
+    group = f"GROUP BY {keys}" if keys else ""
+    return (f"SELECT {kc}category, units, 100.0 * units / NULLIF(total, 0) AS share_pct FROM "
+            + unpivot_sql(f"SELECT *, {total_sql()} AS total FROM "
+                          f"(SELECT {kc}{unit_sums_sql()} FROM sales {where} {group})"))
+
+
+_REGIONAL = f"""
+SELECT category, state, units, 100.0 * units / NULLIF(SUM(units) OVER (PARTITION BY category), 0)
+    AS share_pct,
+  100.0 * units / NULLIF(SUM(units) OVER (PARTITION BY category), 0)
+    - 100.0 / COUNT(*) OVER (PARTITION BY category) AS adjustment
+FROM {unpivot_sql(f"SELECT state, {unit_sums_sql()} FROM sales WHERE state IS NOT NULL GROUP BY 1")}"""
+
+# Reference SQL: state share of each category against an even split.
+REGIONAL_ADJUSTMENTS_SQL = SALES_CTE + _REGIONAL
+
+# Reference SQL: adjustments ranked by absolute size, with bands.
+RANKED_ADJUSTMENTS_SQL = SALES_CTE + f""", adj AS ({_REGIONAL})
+SELECT category, CAST(row_number() OVER (PARTITION BY category
+    ORDER BY abs(adjustment) DESC NULLS LAST, state) AS INTEGER) AS rank, state, adjustment,
+  CASE WHEN adjustment > 10 THEN 'up' WHEN adjustment < -10 THEN 'down' ELSE 'neutral' END AS band
+FROM adj"""
+
+# Reference SQL: the per-category stock advice report.
+STOCK_REPORT_SQL = SALES_CTE + momentum_sql().rstrip() + f""",
+shares AS ({_shares_sql()}),
+adj AS ({_REGIONAL}),
+best AS (SELECT category, state AS top_state, share_pct AS top_share_pct FROM (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY share_pct DESC, state) AS r
+  FROM adj WHERE share_pct IS NOT NULL) WHERE r = 1),
+metrics AS (SELECT s.category, s.share_pct, m.growth_pct, b.top_state, b.top_share_pct
+            FROM shares s JOIN momentum m USING (category) LEFT JOIN best b USING (category))
+SELECT category, share_pct, growth_pct, {_TRAJECTORY_SQL} AS trajectory, top_state, top_share_pct,
+  {_ACTION_SQL} AS action, CAST({_CHANGE_SQL} AS DOUBLE) AS change_pct,
+  abs(growth_pct) > 15 AS seasonal_flag
+FROM metrics"""
+
+
+def _grouped_report_sql(key: str) -> str:
+    where = f"WHERE {key} IS NOT NULL"
+    return SALES_CTE + momentum_sql(key, where).rstrip() + f""",
+shares AS ({_shares_sql(key, where)}),
+metrics AS (SELECT s.{key}, s.category, s.share_pct, m.growth_pct
+            FROM shares s JOIN momentum m USING ({key}, category))
+SELECT {key}, category, share_pct, growth_pct, {_RULES_SQL} FROM metrics"""
+
+
+# Reference SQL: the stock report of every state.
+STATE_STOCK_REPORTS_SQL = _grouped_report_sql("state")
+
+# Reference SQL: the stock report of every store.
+LOCATION_STOCK_REPORTS_SQL = _grouped_report_sql("location")
+
+# Reference SQL: the three largest categories with label and trajectory.
+MARKET_LEADERS_SQL = SALES_CTE + momentum_sql().rstrip() + f""",
+shares AS ({_shares_sql()}),
+metrics AS (SELECT category, s.share_pct, m.growth_pct, ord, label
+            FROM shares s JOIN momentum m USING (category) JOIN {CATALOG_ROWS_SQL}
+            USING (category))
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY share_pct DESC NULLS LAST, ord) AS INTEGER)
+    AS rank, category, label, share_pct, {_TRAJECTORY_SQL} AS trajectory FROM metrics)
+WHERE rank <= 3"""

@@ -15,6 +15,8 @@ from rxlens.functions.expressions import (
     weekday_name_of_index,
 )
 from rxlens.operators.common import to_long, top_k, total_of, unit_sums
+from rxlens.sources.ingest import SALES_CTE
+from rxlens.sqlparts import NAMES, WEEK_ROWS_SQL, total_sql, unit_sums_sql, unpivot_sql
 
 
 def monthly_sales(sales: DataFrame) -> DataFrame:
@@ -147,3 +149,86 @@ def state_monthly_revenue(sales: DataFrame) -> DataFrame:
                  sum_or_zero("total_cost").alias("total_sales"),
                  sum_or_zero("total_units").alias("total_units")))
 
+
+
+_MONTH = "strftime(datum, '%Y-%m')"
+_DAY_INDEX = "CAST(isodow(datum) - 1 AS INTEGER)"
+_SEASON = ("CASE WHEN month(datum) IN (12, 1, 2) THEN 'Winter' WHEN month(datum) IN (3, 4, 5) "
+           "THEN 'Spring' WHEN month(datum) IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END")
+
+# Reference SQL: revenue per month with rows.
+MONTHLY_SALES_SQL = SALES_CTE + f"""
+SELECT {_MONTH} AS month, COALESCE(SUM(total_cost), 0) AS total_sales FROM sales GROUP BY 1"""
+
+# Reference SQL: units per month and category.
+MONTHLY_CATEGORY_UNITS_SQL = SALES_CTE + f"""
+SELECT month, category, units FROM {unpivot_sql(
+    f"SELECT {_MONTH} AS month, {unit_sums_sql()} FROM sales GROUP BY 1")}"""
+
+# Reference SQL: n02be units per calendar date with rows.
+DAILY_CATEGORY_SERIES_SQL = SALES_CTE + """
+SELECT CAST(datum AS DATE) AS date, COALESCE(SUM(n02be), 0) AS units FROM sales GROUP BY 1"""
+
+# Reference SQL: mean revenue per row by hour of day.
+HOURLY_PATTERN_SQL = SALES_CTE + """
+SELECT CAST(hour(datum) AS INTEGER) AS hour, AVG(total_cost) AS avg_sales FROM sales GROUP BY 1"""
+
+# Reference SQL: mean revenue per row by weekday present.
+WEEKDAY_PATTERN_SQL = SALES_CTE + f"""
+SELECT {_DAY_INDEX} AS day_index, dayname(datum) AS day, AVG(total_cost) AS avg_sales
+FROM sales GROUP BY 1, 2"""
+
+# Reference SQL: mean revenue per row for all seven weekdays.
+WEEKDAY_PATTERN_DENSE_SQL = SALES_CTE + f"""
+SELECT week.day_index, week.day, a.avg_sales FROM {WEEK_ROWS_SQL}
+LEFT JOIN (SELECT {_DAY_INDEX} AS day_index, AVG(total_cost) AS avg_sales FROM sales GROUP BY 1) a
+USING (day_index)"""
+
+# Reference SQL: the 168-cell weekday x hour grid; empty cells 0.
+DAY_HOUR_GRID_SQL = SALES_CTE + f"""
+SELECT week.day_index, week.day, h.hour,
+  CASE WHEN c.n IS NULL THEN 0.0 ELSE c.a END AS avg_sales
+FROM {WEEK_ROWS_SQL} CROSS JOIN (SELECT CAST(range AS INTEGER) AS hour FROM range(24)) h
+LEFT JOIN (SELECT {_DAY_INDEX} AS day_index, CAST(hour(datum) AS INTEGER) AS hour,
+             COUNT(*) AS n, AVG(total_cost) AS a FROM sales GROUP BY 1, 2) c
+ON c.day_index = week.day_index AND c.hour = h.hour"""
+
+# Reference SQL: weekday rows by 24 hour columns.
+DAY_HOUR_PIVOT_SQL = SALES_CTE + f"""
+SELECT week.day_index, week.day, {', '.join(f'p.h{h:02d}' for h in range(24))}
+FROM {WEEK_ROWS_SQL} LEFT JOIN (
+  SELECT {_DAY_INDEX} AS day_index,
+    {', '.join(f'AVG(CASE WHEN hour(datum) = {h} THEN total_cost END) AS h{h:02d}' for h in range(24))}
+  FROM sales GROUP BY 1) p USING (day_index)"""
+
+# Reference SQL: units per season and category, years pooled.
+SEASONAL_UNITS_SQL = SALES_CTE + f"""
+SELECT season, category, units FROM {unpivot_sql(
+    f"SELECT {_SEASON} AS season, {unit_sums_sql()} FROM sales GROUP BY 1")}"""
+
+# Reference SQL: the three months of the year with most units.
+PEAK_MONTHS_SQL = SALES_CTE + f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY units DESC, month) AS INTEGER) AS rank, month,
+    monthname(make_date(2000, month, 1)) AS month_name, units
+  FROM (SELECT CAST(month(datum) AS INTEGER) AS month,
+          {' + '.join(f'COALESCE(SUM({n}), 0)' for n in NAMES)} AS units
+        FROM sales GROUP BY 1)) WHERE rank <= 3"""
+
+# Reference SQL: units per weekday and category, with units per row.
+WEEKDAY_CATEGORY_UNITS_SQL = SALES_CTE + f"""
+SELECT day_index, day, category, units, units / n AS avg_units FROM {unpivot_sql(
+    f"SELECT {_DAY_INDEX} AS day_index, dayname(datum) AS day, COUNT(*) AS n, {unit_sums_sql()} "
+    "FROM sales GROUP BY 1, 2")}"""
+
+# Reference SQL: monthly share of units per category.
+MONTHLY_MARKET_SHARE_SQL = SALES_CTE + f"""
+SELECT month, category, units, 100.0 * units / NULLIF(month_units, 0) AS share_pct FROM {unpivot_sql(
+    f"SELECT *, {total_sql()} AS month_units FROM "
+    f"(SELECT {_MONTH} AS month, {unit_sums_sql()} FROM sales GROUP BY 1)")}"""
+
+# Reference SQL: rows, revenue and units per state and month.
+STATE_MONTHLY_REVENUE_SQL = SALES_CTE + f"""
+SELECT state, {_MONTH} AS month, CAST(COUNT(*) AS BIGINT) AS transactions,
+  COALESCE(SUM(total_cost), 0) AS total_sales, COALESCE(SUM(total_units), 0) AS total_units
+FROM sales WHERE state IS NOT NULL GROUP BY 1, 2"""

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from rxlens.catalog import resolve_categories
 from rxlens.operators.common import top_k_per_group, total_of, unit_sums
+from rxlens.sources.ingest import SALES_CTE
+from rxlens.sqlparts import NAMES, total_sql, unit_sums_sql, unpivot_sql
 
 ALL_SERIES = "all"
 
@@ -151,3 +153,49 @@ def moving_average(sales: DataFrame, categories=None, window: int = 7,
         F.struct(F.lit(s).alias("series"), F.col(s)["units"].alias("units"),
                  F.col(s)["ma"].alias("ma")) for s in series]))).select(
         "series", "datum", "units", "ma")
+
+
+def momentum_sql(keys: str = "", where: str = "") -> str:
+    """Reference SQL body (after ``SALES_CTE``): recent and baseline figures per group and
+    series over the whole instant series, with plain windows."""
+    kc = f"{keys}, " if keys else ""
+    part = f"PARTITION BY {keys}, category" if keys else "PARTITION BY category"
+    return f""",
+points AS (SELECT {kc}datum, {unit_sums_sql()} FROM sales {where} GROUP BY {kc}datum),
+long AS (SELECT * FROM {unpivot_sql(f'SELECT *, {total_sql()} AS "{ALL_SERIES}" FROM points',
+                                    names=[*NAMES, f'"{ALL_SERIES}"'])}),
+ma AS (SELECT {kc}category, row_number() OVER w AS i, COUNT(*) OVER ({part}) AS n,
+         CASE WHEN row_number() OVER w >= 7
+              THEN AVG(units) OVER ({part} ORDER BY datum ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+         END AS ma
+       FROM long WINDOW w AS ({part} ORDER BY datum)),
+figures AS (SELECT {kc}category, AVG(ma) FILTER (WHERE i > n - 7) AS recent_avg,
+              AVG(ma) FILTER (WHERE i BETWEEN 8 AND 14) AS baseline_avg
+            FROM ma GROUP BY {kc}category),
+momentum AS (SELECT *, CASE WHEN baseline_avg > 0
+                THEN 100.0 * (recent_avg - baseline_avg) / baseline_avg ELSE 0.0 END AS growth_pct
+             FROM figures)
+"""
+
+
+# Reference SQL: recent and early moving-average units per category and their growth.
+CATEGORY_MOMENTUM_SQL = SALES_CTE + momentum_sql() + f"""
+SELECT category, recent_avg, baseline_avg, growth_pct FROM momentum
+WHERE category <> '{ALL_SERIES}'"""
+
+# Reference SQL: overall market direction.
+MARKET_TREND_SQL = SALES_CTE + momentum_sql() + f"""
+SELECT recent_avg, baseline_avg,
+  CASE WHEN recent_avg > baseline_avg THEN 'Upward' ELSE 'Downward' END AS trend
+FROM momentum WHERE category = '{ALL_SERIES}'"""
+
+# Reference SQL: seven-point trailing mean at every instant, per series.
+MOVING_AVERAGE_SQL = SALES_CTE + f""",
+points AS (SELECT datum, {unit_sums_sql()} FROM sales GROUP BY datum)
+SELECT category AS series, datum, units,
+  CASE WHEN row_number() OVER w >= 7
+       THEN AVG(units) OVER (PARTITION BY category ORDER BY datum
+                             ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END AS ma
+FROM {unpivot_sql(f'SELECT *, {total_sql()} AS "{ALL_SERIES}" FROM points',
+                  names=[*NAMES, f'"{ALL_SERIES}"'])}
+WINDOW w AS (PARTITION BY category ORDER BY datum)"""

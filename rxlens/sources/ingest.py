@@ -149,3 +149,49 @@ def ingest_archived_sales(spark: SparkSession, raw: DataFrame, out_dir: str,
     """Archived-export version of :func:`ingest_sales`; supplied totals are kept as given."""
     enriched = enrich_archived_sales(raw, layout)
     return _write_and_count(spark, raw, enriched, out_dir)
+
+
+def _sql_units(name: str) -> str:
+    return f"CASE WHEN isnan({name}) THEN NULL ELSE {name} END AS {name}"
+
+
+def _sql_part(i: int, kind: str = "BIGINT") -> str:
+    return f"TRY_CAST(_p[{i}] AS {kind})"
+
+
+def _sql_instant(y: int, m: int, d: int, h: int, mi: int, s: int | None) -> str:
+    sec = f"COALESCE({_sql_part(s, 'DOUBLE')}, 0)" if s else "0"
+    return (f"CASE WHEN {_sql_part(y)} >= 1 THEN try(make_timestamp({_sql_part(y)}, "
+            f"{_sql_part(m)}, {_sql_part(d)}, COALESCE({_sql_part(h)}, 0), "
+            f"COALESCE({_sql_part(mi)}, 0), {sec})) END")
+
+
+# Reference SQL (DuckDB) for the enriched sales rows of ``pharmacy_sales``: the same
+# forms, quarantine rule and pricing as :func:`enrich_sales`, written independently.
+ENRICHED_SALES_SQL = f"""
+SELECT sale_id, _ts AS datum, state, city, location,
+  {', '.join(c.name for c in CATEGORIES)}, received_at,
+  {', '.join(f'{c.name} * {c.unit_price} AS {c.cost_column}' for c in CATEGORIES)},
+  {' + '.join(f'COALESCE({c.name}, 0)' for c in CATEGORIES)} AS total_units,
+  {' + '.join(f'{c.name} * {c.unit_price}' for c in CATEGORIES)} AS calculated_cost,
+  {' + '.join(f'{c.name} * {c.unit_price}' for c in CATEGORIES)} AS total_cost,
+  COALESCE(({' + '.join(f'{c.name} * {c.unit_price}' for c in CATEGORIES)})
+           / NULLIF({' + '.join(f'COALESCE({c.name}, 0)' for c in CATEGORIES)}, 0), 0)
+    AS avg_price_per_unit
+FROM (
+  SELECT sale_id, state, city, location, received_at,
+    {', '.join(_sql_units(c.name) for c in CATEGORIES)},
+    COALESCE(
+      CASE WHEN regexp_full_match(_t, '\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}(?:[ T](?:[01]?\\d|2[0-3]):[0-5]\\d:[0-5]\\d)?')
+        THEN {_sql_instant(1, 2, 3, 4, 5, 6)} END,
+      CASE WHEN regexp_full_match(_t, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}(?: (?:[01]?\\d|2[0-3]):[0-5]\\d(?::[0-5]\\d)?)?')
+        THEN {_sql_instant(3, 1, 2, 4, 5, 6)} END,
+      CASE WHEN regexp_full_match(_t, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}} (?:[01]?\\d|2[0-3]):[0-5]\\d')
+        THEN {_sql_instant(3, 2, 1, 4, 5, None)} END) AS _ts
+  FROM (SELECT *, trim(datum) AS _t, string_split_regex(trim(datum), '[-/: T]') AS _p
+        FROM pharmacy_sales)
+) WHERE _ts IS NOT NULL
+"""
+
+# Prefix that names the enriched rows ``sales`` for the reference SQL of every report.
+SALES_CTE = f"WITH sales AS ({ENRICHED_SALES_SQL})\n"

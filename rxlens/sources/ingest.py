@@ -166,32 +166,44 @@ def _sql_instant(y: int, m: int, d: int, h: int, mi: int, s: int | None) -> str:
             f"COALESCE({_sql_part(mi)}, 0), {sec})) END")
 
 
-# Reference SQL (DuckDB) for the enriched sales rows of ``pharmacy_sales``: the same
-# forms, quarantine rule and pricing as :func:`enrich_sales`, written independently.
-ENRICHED_SALES_SQL = f"""
-SELECT sale_id, _ts AS datum, state, city, location,
-  {', '.join(c.name for c in CATEGORIES)}, received_at,
-  {', '.join(f'{c.name} * {c.unit_price} AS {c.cost_column}' for c in CATEGORIES)},
-  {' + '.join(f'COALESCE({c.name}, 0)' for c in CATEGORIES)} AS total_units,
-  {' + '.join(f'{c.name} * {c.unit_price}' for c in CATEGORIES)} AS calculated_cost,
-  {' + '.join(f'{c.name} * {c.unit_price}' for c in CATEGORIES)} AS total_cost,
-  COALESCE(({' + '.join(f'{c.name} * {c.unit_price}' for c in CATEGORIES)})
-           / NULLIF({' + '.join(f'COALESCE({c.name}, 0)' for c in CATEGORIES)}, 0), 0)
-    AS avg_price_per_unit
-FROM (
-  SELECT sale_id, state, city, location, received_at,
-    {', '.join(_sql_units(c.name) for c in CATEGORIES)},
-    COALESCE(
+def sale_time_sql(text: str = "datum") -> str:
+    """DuckDB expression reading a sale time text the way :func:`parse_sale_time` does."""
+    return f"""(SELECT COALESCE(
       CASE WHEN regexp_full_match(_t, '\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}(?:[ T](?:[01]?\\d|2[0-3]):[0-5]\\d:[0-5]\\d)?')
         THEN {_sql_instant(1, 2, 3, 4, 5, 6)} END,
       CASE WHEN regexp_full_match(_t, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}(?: (?:[01]?\\d|2[0-3]):[0-5]\\d(?::[0-5]\\d)?)?')
         THEN {_sql_instant(3, 1, 2, 4, 5, 6)} END,
       CASE WHEN regexp_full_match(_t, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}} (?:[01]?\\d|2[0-3]):[0-5]\\d')
-        THEN {_sql_instant(3, 2, 1, 4, 5, None)} END) AS _ts
-  FROM (SELECT *, trim(datum) AS _t, string_split_regex(trim(datum), '[-/: T]') AS _p
-        FROM pharmacy_sales)
-) WHERE _ts IS NOT NULL
+        THEN {_sql_instant(3, 2, 1, 4, 5, None)} END)
+    FROM (SELECT trim({text}) AS _t, string_split_regex(trim({text}), '[-/: T]') AS _p))"""
+
+
+_UNITS = ", ".join(c.name for c in CATEGORIES)
+_COSTS = ", ".join(f"{c.name} * {c.unit_price} AS {c.cost_column}" for c in CATEGORIES)
+_UNIT_TOTAL = " + ".join(f"COALESCE({c.name}, 0)" for c in CATEGORIES)
+_COST_TOTAL = " + ".join(f"{c.name} * {c.unit_price}" for c in CATEGORIES)
+_CLEAN_UNITS = ", ".join(_sql_units(c.name) for c in CATEGORIES)
+
+# Reference SQL (DuckDB) for the enriched sales rows of ``pharmacy_sales``: the same
+# forms, quarantine rule and pricing as :func:`enrich_sales`, written independently.
+ENRICHED_SALES_SQL = f"""
+SELECT sale_id, _ts AS datum, state, city, location, {_UNITS}, received_at, {_COSTS},
+  {_UNIT_TOTAL} AS total_units, {_COST_TOTAL} AS calculated_cost, {_COST_TOTAL} AS total_cost,
+  COALESCE(({_COST_TOTAL}) / NULLIF({_UNIT_TOTAL}, 0), 0) AS avg_price_per_unit
+FROM (SELECT sale_id, state, city, location, received_at, {_CLEAN_UNITS},
+        {sale_time_sql()} AS _ts FROM pharmacy_sales)
+WHERE _ts IS NOT NULL
 """
 
 # Prefix that names the enriched rows ``sales`` for the reference SQL of every report.
 SALES_CTE = f"WITH sales AS ({ENRICHED_SALES_SQL})\n"
+
+# Reference SQL: archived exports in the enriched layout, supplied totals kept as given.
+ENRICHED_ARCHIVED_SALES_SQL = f"""
+SELECT export_id, _ts AS datum, state, city, location, {_UNITS}, {_COSTS},
+  total_units, calculated_cost, total_cost,
+  COALESCE(total_cost / NULLIF(total_units, 0), 0) AS avg_price_per_unit, till_note, source_file
+FROM (SELECT export_id, state, city, location, total_units, calculated_cost, total_cost,
+        till_note, source_file, {_CLEAN_UNITS}, {sale_time_sql()} AS _ts FROM archived_sales)
+WHERE _ts IS NOT NULL
+"""

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rxlens.catalog import resolve_categories
 from rxlens.operators.common import top_k_per_group, total_of, unit_sums
+from rxlens.session import checkpoint_root
 from rxlens.sources.ingest import SALES_CTE
 from rxlens.sqlparts import NAMES, total_sql, unit_sums_sql, unpivot_sql
 
@@ -109,6 +110,7 @@ def with_position(df: DataFrame, order_col: str, name: str = "pos",
     checkpointed so that a lost executor cannot reshuffle them between the two uses.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (df.repartitionByRange(n, F.col(order_col))
                .sortWithinPartitions(order_col)

@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
-    Read from the running session; a job never invents a machine-local folder.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). When the
+    session names none, a folder under the session's warehouse directory is used and
+    registered as the checkpoint directory, so lineage cuts and job outputs land on the
+    same storage the cluster already writes tables to.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder "
-            "(or call SparkContext.setCheckpointDir) before running this job"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(f"{warehouse}/_rxlens_checkpoints")
+        root = sc.getCheckpointDir()
+        log.warning("spark.checkpoint.dir is not set; using %s", root)
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -7,48 +7,79 @@ and names a real instant (month, day and hour may have one or two digits):
 2. ``M/d/yyyy H:mm:ss``, ``M/d/yyyy H:mm`` or ``M/d/yyyy`` (midnight), month first
 3. ``d/M/yyyy H:mm``, day first, tried only when the month-first reading is impossible
 
-Anything else, an impossible date (``2023-02-30``) or a null gives NULL. Everything runs
-as JVM expressions: one split and at most three regular-expression tests per row.
+Anything else, an impossible date (``2023-02-30``) or a null gives NULL.
+
+Each form is a finite set of *shapes* (the text with every digit replaced by ``9``), so a
+row is classified by one ``translate`` and a hash-set lookup instead of regular
+expressions. The text is split once; the reading runs inside a one-element lambda so the
+split and shape are computed once per row however often the forms refer to them.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HOUR = r"(?:[01]?\d|2[0-3])"
-_MINUTE = r"[0-5]\d"
+_ONE_OR_TWO = ("9", "99")
+
+
+def _iso_shapes() -> list[str]:
+    shapes = []
+    for m, d in product(_ONE_OR_TWO, repeat=2):
+        date = f"9999-{m}-{d}"
+        shapes.append(date)
+        shapes += [f"{date}{sep}{h}:99:99" for sep in (" ", "T") for h in _ONE_OR_TWO]
+    return shapes
+
+
+def _month_first_shapes() -> list[str]:
+    shapes = []
+    for m, d in product(_ONE_OR_TWO, repeat=2):
+        date = f"{m}/{d}/9999"
+        shapes.append(date)
+        for h in _ONE_OR_TWO:
+            shapes += [f"{date} {h}:99", f"{date} {h}:99:99"]
+    return shapes
+
+
+def _day_first_shapes() -> list[str]:
+    return [f"{d}/{m}/9999 {h}:99" for d, m, h in product(_ONE_OR_TWO, repeat=3)]
 
-# Whole-string shapes of the accepted forms.
-ISO_FORM = rf"^\d{{4}}-\d{{1,2}}-\d{{1,2}}(?:[ T]{_HOUR}:{_MINUTE}:{_MINUTE})?$"
-MONTH_FIRST_FORM = rf"^\d{{1,2}}/\d{{1,2}}/\d{{4}}(?: {_HOUR}:{_MINUTE}(?::{_MINUTE})?)?$"
-DAY_FIRST_FORM = rf"^\d{{1,2}}/\d{{1,2}}/\d{{4}} {_HOUR}:{_MINUTE}$"
 
-_SEPARATORS = "[-/: T]"
+ISO_SHAPES = _iso_shapes()
+MONTH_FIRST_SHAPES = _month_first_shapes()
+DAY_FIRST_SHAPES = _day_first_shapes()
 
 
 def _instant(year: Column, month: Column, day: Column, hour: Column, minute: Column,
              second: Column) -> Column:
-    # try_ returns NULL for impossible dates; years before 1 do not exist.
-    return F.when(
-        year >= 1,
-        F.try_make_timestamp_ntz(year, month, day, F.coalesce(hour, F.lit(0)),
-                                 F.coalesce(minute, F.lit(0)), F.coalesce(second, F.lit(0))),
-    )
+    hour, minute, second = (F.coalesce(c, F.lit(0)) for c in (hour, minute, second))
+    # try_ gives NULL for impossible dates and hours; a second of 60 would roll over.
+    return F.when((year >= 1) & (second < 60),
+                  F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
-def parse_sale_time(text: Column | str) -> Column:
-    """Read a sale time column of mixed text formats as TIMESTAMP_NTZ (NULL if unreadable)."""
-    trimmed = F.trim(F.col(text) if isinstance(text, str) else text)
-    parts = F.split(trimmed, _SEPARATORS)
+def _read(packed: Column) -> Column:
+    shape, parts = packed["shape"], packed["parts"]
 
     def part(i: int) -> Column:
         return F.try_element_at(parts, F.lit(i)).try_cast("int")
 
-    iso = F.when(trimmed.rlike(ISO_FORM),
+    iso = F.when(shape.isin(ISO_SHAPES),
                  _instant(part(1), part(2), part(3), part(4), part(5), part(6)))
-    month_first = F.when(trimmed.rlike(MONTH_FIRST_FORM),
+    month_first = F.when(shape.isin(MONTH_FIRST_SHAPES),
                          _instant(part(3), part(1), part(2), part(4), part(5), part(6)))
-    day_first = F.when(trimmed.rlike(DAY_FIRST_FORM),
+    day_first = F.when(shape.isin(DAY_FIRST_SHAPES),
                        _instant(part(3), part(2), part(1), part(4), part(5), F.lit(0)))
     return F.coalesce(iso, month_first, day_first)
+
+
+def parse_sale_time(text: Column | str) -> Column:
+    """Read a sale time column of mixed text formats as TIMESTAMP_NTZ (NULL if unreadable)."""
+    trimmed = F.trim(F.col(text) if isinstance(text, str) else text)
+    packed = F.struct(
+        F.translate(trimmed, "0123456789", "9999999999").alias("shape"),
+        F.split(F.translate(trimmed, "-/:T", "    "), " ").alias("parts"))
+    return F.transform(F.array(packed), _read)[0]

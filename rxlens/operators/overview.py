@@ -6,11 +6,11 @@ All figures come from one daily aggregate: the scan is shuffled once by calendar
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlens.catalog import UNIT_PRICES, resolve_categories
-from rxlens.functions.expressions import arg_max_category, month_text, sum_or_zero
+from rxlens.functions.expressions import arg_max_category, sum_or_zero
 from rxlens.sources.ingest import SALES_CTE
 from rxlens.sqlparts import NAMES, arg_max_sql, unit_sums_sql, unpivot_sql
 
@@ -24,36 +24,60 @@ def daily_totals(sales: DataFrame, categories=None) -> DataFrame:
                  *[sum_or_zero(c.name).alias(c.name) for c in cats]))
 
 
-def month_over_month(monthly: DataFrame, value: str = "total_sales") -> DataFrame:
-    """One row ``mom_growth``: percent change between the two latest months present.
+def month_over_month(days: Column) -> Column:
+    """Percent change in revenue between the two latest months present in ``days``.
 
-    ``monthly`` has one row per month (``month`` as ``yyyy-MM``); months need not be
-    adjacent. 0 with fewer than two months or a previous value <= 0. The frame holds one
-    row per calendar month, so sorting it in one aggregate is bounded by the history.
+    ``days`` is an array of ``(date, total_sales)`` structs, one per calendar date with
+    rows, so its size is bounded by the calendar. Months need not be adjacent. 0 with
+    fewer than two months or a previous value <= 0. The month keys and their sorted list
+    are bound once (one-element lambdas), keeping the work linear in the days.
     """
-    latest = F.sort_array(F.collect_list(F.struct("month", value)), asc=False)
-    last = latest.getItem(0)[value]
-    prev = latest.getItem(1)[value]
-    growth = (F.when((F.size(latest) >= 2) & (prev > 0), F.lit(100.0) * (last - prev) / prev)
-              .otherwise(F.lit(0.0)))
-    return monthly.agg(growth.alias("mom_growth"))
+    keyed = F.transform(days, lambda d: F.struct(
+        F.date_format(d["date"], "yyyy-MM").alias("m"), d["total_sales"].alias("v")))
+
+    def growth(b: Column) -> Column:
+        months = b["months"]
+
+        def revenue(i: int) -> Column:
+            return F.aggregate(F.filter(b["keyed"], lambda x: x["m"] == F.element_at(months, i)),
+                               F.lit(0.0), lambda acc, x: acc + x["v"])
+
+        return F.transform(F.array(F.struct(revenue(-1).alias("last"), revenue(-2).alias("prev"))),
+                           lambda r: F.when((F.size(months) >= 2) & (r["prev"] > 0),
+                                            F.lit(100.0) * (r["last"] - r["prev"]) / r["prev"])
+                           .otherwise(F.lit(0.0)))[0]
+
+    def bind(k: Column) -> Column:
+        months = F.array_sort(F.array_distinct(F.transform(k, lambda x: x["m"])))
+        return F.transform(F.array(F.struct(k.alias("keyed"), months.alias("months"))),
+                           growth)[0]
+
+    return F.transform(F.array(keyed), bind)[0]
+
+
+def _figures_of_days(cats, keep_day: Column | None = None) -> list[Column]:
+    """Aggregates over one-row-per-date rows giving the headline revenue figures."""
+    def on(c: Column) -> Column:
+        return c if keep_day is None else F.when(keep_day, c)
+
+    top = arg_max_category([(c.name, F.coalesce(F.sum(on(F.col(c.name))), F.lit(0.0)))
+                            for c in cats])
+    return [
+        F.coalesce(F.sum(on(F.col("rows"))), F.lit(0)).cast("bigint").alias("transactions"),
+        F.min(on(F.col("date"))).alias("first_date"),
+        F.max(on(F.col("date"))).alias("last_date"),
+        F.coalesce(F.sum(on(F.col("day_sales"))), F.lit(0.0)).alias("total_sales"),
+        F.avg(on(F.col("day_sales"))).alias("avg_daily_sales"),
+        top["name"].alias("top_category"),
+        month_over_month(F.collect_list(on(F.struct(
+            F.col("date"), F.col("day_sales").alias("total_sales"))))).alias("mom_growth"),
+    ]
 
 
 def _figures(sales: DataFrame, categories=None) -> DataFrame:
     cats = resolve_categories(categories)
-    daily = daily_totals(sales, cats and [c.name for c in cats])
-    monthly = (daily.groupBy(month_text(F.col("date")).alias("month"))
-               .agg(F.sum("total_sales").alias("total_sales")))
-    top = arg_max_category([(c.name, sum_or_zero(c.name)) for c in cats])
-    totals = daily.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("transactions"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        sum_or_zero("total_sales").alias("total_sales"),
-        F.avg("total_sales").alias("avg_daily_sales"),
-        top["name"].alias("top_category"))
-    # A scalar subquery: the one-row growth figure is computed first and inlined.
-    return totals.withColumn("mom_growth", month_over_month(monthly).scalar())
+    daily = daily_totals(sales, cats).withColumnRenamed("total_sales", "day_sales")
+    return daily.agg(*_figures_of_days(cats))
 
 
 def sales_overview(sales: DataFrame, categories=None) -> DataFrame:
@@ -63,13 +87,23 @@ def sales_overview(sales: DataFrame, categories=None) -> DataFrame:
     store labels; ``avg_daily_sales`` is the mean over dates that have rows;
     ``top_category`` has the most units (ties to catalog order); ``mom_growth`` compares
     the two latest months that have rows.
+
+    One scan: grouping sets aggregate by calendar date and by store in a single shuffle,
+    and one final aggregate reads both (the per-date rows are bounded by the calendar,
+    the per-store rows by the number of stores).
     """
-    figures = _figures(sales, categories)
-    stores = sales.agg(F.count_distinct("location").cast("bigint")).scalar()
-    return figures.select(
-        "transactions", stores.alias("locations"),
-        "first_date", "last_date", "total_sales", "avg_daily_sales", "top_category",
-        "mom_growth")
+    cats = resolve_categories(categories)
+    grouped = (sales.withColumn("date", F.to_date("datum"))
+               .groupingSets([["date"], ["location"]], "date", "location")
+               .agg(F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("rows"),
+                    sum_or_zero("total_cost").alias("day_sales"),
+                    *[sum_or_zero(c.name).alias(c.name) for c in cats]))
+    by_date = F.col("_set") == 1
+    stores = F.count(F.when((F.col("_set") == 2) & F.col("location").isNotNull(), 1))
+    figures = _figures_of_days(cats, keep_day=by_date)
+    return grouped.agg(*figures, stores.cast("bigint").alias("locations")).select(
+        "transactions", "locations", "first_date", "last_date", "total_sales",
+        "avg_daily_sales", "top_category", "mom_growth")
 
 
 def first_months(sales: DataFrame, months: int = 6) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rxlens.catalog import resolve_categories
 from rxlens.operators.common import catalog_frame, to_long, top_k, total_of, unit_sums
-from rxlens.operators.trend import category_momentum, momentum_sql
+from rxlens.operators.trend import edge_moving_averages, growth_from, momentum_sql
 from rxlens.sources.ingest import SALES_CTE
 from rxlens.sqlparts import CATALOG_ROWS_SQL, total_sql, unit_sums_sql, unpivot_sql
 
@@ -66,18 +66,23 @@ def apply_stock_rules(metrics: DataFrame, share: str = "share_pct",
     })
 
 
+def _shares_from_sums(wide: DataFrame, keys: Sequence[str], cats) -> DataFrame:
+    """Long ``(keys..., category, units, share_pct)`` from one row of unit sums per group."""
+    keys = list(keys)
+    long = to_long(wide.withColumn("_total", total_of(cats)), [*keys, "_total"],
+                   [(c.name, F.col(c.name)) for c in cats])
+    return long.select(*keys, "category", "units",
+                       F.try_divide(F.lit(100.0) * F.col("units"), F.col("_total"))
+                       .alias("share_pct"))
+
+
 def category_shares(sales: DataFrame, keys: Sequence[str] = (), categories=None) -> DataFrame:
     """Units and percent share of each category within each group (NULL on a zero total)."""
     cats = resolve_categories(categories)
-    keys = list(keys)
     filtered = sales
     for k in keys:
         filtered = filtered.where(F.col(k).isNotNull())
-    wide = filtered.groupBy(*keys).agg(*unit_sums(cats)).withColumn("_total", total_of(cats))
-    long = to_long(wide, [*keys, "_total"], [(c.name, F.col(c.name)) for c in cats])
-    return long.select(*keys, "category", "units",
-                       F.try_divide(F.lit(100.0) * F.col("units"), F.col("_total"))
-                       .alias("share_pct"))
+    return _shares_from_sums(filtered.groupBy(*keys).agg(*unit_sums(cats)), keys, cats)
 
 
 def market_share(sales: DataFrame, categories=None) -> DataFrame:
@@ -85,6 +90,15 @@ def market_share(sales: DataFrame, categories=None) -> DataFrame:
     return category_shares(sales, (), categories).select("category", "share_pct")
 
 
+def _adjustments_from_state_sums(by_state: DataFrame, cats) -> DataFrame:
+    long = to_long(by_state, ["state"], [(c.name, F.col(c.name)) for c in cats])
+    per_category = Window.partitionBy("category")
+    share = F.try_divide(F.lit(100.0) * F.col("units"), F.sum("units").over(per_category))
+    states = F.count(F.lit(1)).over(per_category)
+    return long.select("category", "state", "units", share.alias("share_pct"),
+                       (share - F.lit(100.0) / states).alias("adjustment"))
+
+
 def regional_adjustments(sales: DataFrame, categories=None) -> DataFrame:
     """Each state's share of a category against an even split, in percentage points.
 
@@ -94,12 +108,7 @@ def regional_adjustments(sales: DataFrame, categories=None) -> DataFrame:
     cats = resolve_categories(categories)
     by_state = (sales.where(F.col("state").isNotNull()).groupBy("state")
                 .agg(*unit_sums(cats)))
-    long = to_long(by_state, ["state"], [(c.name, F.col(c.name)) for c in cats])
-    per_category = Window.partitionBy("category")
-    share = F.try_divide(F.lit(100.0) * F.col("units"), F.sum("units").over(per_category))
-    states = F.count(F.lit(1)).over(per_category)
-    return long.select("category", "state", "units", share.alias("share_pct"),
-                       (share - F.lit(100.0) / states).alias("adjustment"))
+    return _adjustments_from_state_sums(by_state, cats)
 
 
 def ranked_adjustments(sales: DataFrame, categories=None) -> DataFrame:
@@ -113,21 +122,43 @@ def ranked_adjustments(sales: DataFrame, categories=None) -> DataFrame:
                       "state", "adjustment", band.alias("band"))
 
 
-def regional_strength(sales: DataFrame, categories=None) -> DataFrame:
-    """The state with the largest share of each category; ties to the smaller code."""
-    adj = regional_adjustments(sales, categories).where(F.col("share_pct").isNotNull())
+def _strongest_states(adjustments: DataFrame) -> DataFrame:
     best = F.min_by(F.struct("state", "share_pct"),
                     F.struct(-F.col("share_pct"), F.col("state")))
-    return adj.groupBy("category").agg(best.alias("b")).select(
-        "category", F.col("b.state").alias("top_state"),
-        F.col("b.share_pct").alias("top_share_pct"))
+    return (adjustments.where(F.col("share_pct").isNotNull()).groupBy("category")
+            .agg(best.alias("b")).select("category", F.col("b.state").alias("top_state"),
+                                         F.col("b.share_pct").alias("top_share_pct")))
+
+
+def regional_strength(sales: DataFrame, categories=None) -> DataFrame:
+    """The state with the largest share of each category; ties to the smaller code."""
+    return _strongest_states(regional_adjustments(sales, categories))
+
+
+def _momentum_from_points(points: DataFrame, keys: Sequence[str], cats) -> DataFrame:
+    figures = edge_moving_averages(points, keys, [c.name for c in cats])
+    return figures.select(*keys, F.col("series").alias("category"),
+                          growth_from(F.col("recent_avg"), F.col("baseline_avg"))
+                          .alias("growth_pct"))
 
 
 def stock_report(sales: DataFrame, categories=None) -> DataFrame:
-    """Per category: share, momentum, strongest state and the stock action."""
-    shares = market_share(sales, categories)
-    growth = category_momentum(sales, (), categories).select("category", "growth_pct")
-    regions = regional_strength(sales, categories)
+    """Per category: share, momentum, strongest state and the stock action.
+
+    One scan feeds all three inputs: grouping sets aggregate the units overall, per state
+    and per sale instant in a single shuffle, and each part reads its own set. The set id
+    is taken as an aggregate result so the per-part filters stay above the aggregate and
+    the parts can share its exchange.
+    """
+    cats = resolve_categories(categories)
+    sums = (sales.groupingSets([[], ["state"], ["datum"]], "state", "datum")
+            .agg(F.min(F.grouping_id()).alias("_set"), *unit_sums(cats)))
+    overall = sums.where(F.col("_set") == 3).select(*[c.name for c in cats])
+    by_state = sums.where((F.col("_set") == 1) & F.col("state").isNotNull()).drop("datum", "_set")
+    points = sums.where(F.col("_set") == 2).drop("state", "_set")
+    shares = _shares_from_sums(overall, [], cats).select("category", "share_pct")
+    growth = _momentum_from_points(points, [], cats)
+    regions = _strongest_states(_adjustments_from_state_sums(by_state, cats))
     metrics = shares.join(growth, "category").join(regions, "category", "left")
     return apply_stock_rules(metrics).select(
         "category", "share_pct", "growth_pct", "trajectory", "top_state", "top_share_pct",
@@ -137,10 +168,17 @@ def stock_report(sales: DataFrame, categories=None) -> DataFrame:
 def grouped_stock_reports(sales: DataFrame, key: str, categories=None) -> DataFrame:
     """The stock report computed separately inside every value of ``key``.
 
-    Shares use the group's own units and growth the group's own instant series.
+    Shares use the group's own units and growth the group's own instant series; one scan
+    aggregates both levels.
     """
-    shares = category_shares(sales, [key], categories).select(key, "category", "share_pct")
-    growth = category_momentum(sales, [key], categories).select(key, "category", "growth_pct")
+    cats = resolve_categories(categories)
+    sums = (sales.where(F.col(key).isNotNull())
+            .groupingSets([[key], [key, "datum"]], key, "datum")
+            .agg(F.min(F.grouping_id()).alias("_set"), *unit_sums(cats)))
+    per_group = sums.where(F.col("_set") == 1).drop("datum", "_set")
+    points = sums.where(F.col("_set") == 0).drop("_set")
+    shares = _shares_from_sums(per_group, [key], cats).select(key, "category", "share_pct")
+    growth = _momentum_from_points(points, [key], cats)
     return apply_stock_rules(shares.join(growth, [key, "category"])).select(
         key, "category", "share_pct", "growth_pct", "trajectory", "action", "change_pct",
         "seasonal_flag")
@@ -158,8 +196,13 @@ def location_stock_reports(sales: DataFrame, categories=None) -> DataFrame:
 
 def market_leaders(sales: DataFrame, k: int = 3, categories=None) -> DataFrame:
     """The ``k`` largest categories by share, with label and growth trajectory."""
-    shares = market_share(sales, categories)
-    growth = category_momentum(sales, (), categories).select("category", "growth_pct")
+    cats = resolve_categories(categories)
+    sums = (sales.groupingSets([[], ["datum"]], "datum")
+            .agg(F.min(F.grouping_id()).alias("_set"), *unit_sums(cats)))
+    overall = sums.where(F.col("_set") == 1).select(*[c.name for c in cats])
+    points = sums.where(F.col("_set") == 0).drop("_set")
+    shares = _shares_from_sums(overall, [], cats).select("category", "share_pct")
+    growth = _momentum_from_points(points, [], cats)
     catalog = catalog_frame(sales.sparkSession, categories).select("category", "ord", "label")
     metrics = (shares.join(growth, "category").join(F.broadcast(catalog), "category")
                .withColumn("trajectory", trajectory(F.col("share_pct"), F.col("growth_pct"))))
@@ -167,8 +210,6 @@ def market_leaders(sales: DataFrame, k: int = 3, categories=None) -> DataFrame:
     return ranked.select(F.col("rank").cast("int").alias("rank"), "category", "label",
                          "share_pct", "trajectory")
 
-
-
 _TRAJECTORY_SQL = """CASE WHEN share_pct IS NULL THEN NULL WHEN share_pct > 30 THEN
     CASE WHEN growth_pct > 5 THEN 'Strong Growth'
          WHEN growth_pct > -5 THEN 'Stable with High Market Share'

@@ -17,7 +17,7 @@ SALES_TABLE = "pharmacy_sales"
 
 def load_sales(spark: SparkSession, base_dir: str, categories_=None) -> DataFrame:
     """Enriched sales rows (readable sale time, priced) from the raw till table."""
-    return enrich_sales(read_table(spark, base_dir, SALES_TABLE), categories_)
+    return enrich_sales(read_table(spark, base_dir, SALES_TABLE, spread=True), categories_)
 
 
 def sales_overview(spark: SparkSession, base_dir: str) -> DataFrame:

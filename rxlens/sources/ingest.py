@@ -27,21 +27,30 @@ REQUIRED_SALES_COLUMNS = (SALE_TIME, *PLACE_COLUMNS, *(c.name for c in CATEGORIE
 _PARSED = "__sale_time"
 
 
-def split_readable(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into those whose sale time parses and those it does not.
+def readable_rows(raw: DataFrame) -> DataFrame:
+    """Rows whose sale time parses, with ``datum`` replaced in place by the TIMESTAMP_NTZ.
 
-    The first frame has ``datum`` replaced by the parsed TIMESTAMP_NTZ, in place. The second
-    holds the untouched raw rows plus a ``reason`` column (``datum_missing`` or
-    ``datum_unreadable``).
+    The parse runs once per row inside a generator that yields the parsed time or
+    nothing, so no separate filter re-evaluates it.
     """
     require_columns(raw, [SALE_TIME], "sales input")
-    parsed = raw.withColumn(_PARSED, parse_sale_time(F.col(SALE_TIME)))
-    readable = (parsed.where(F.col(_PARSED).isNotNull())
-                .withColumn(SALE_TIME, F.col(_PARSED)).drop(_PARSED))
-    unreadable = (parsed.where(F.col(_PARSED).isNull()).drop(_PARSED)
-                  .withColumn("reason", F.when(F.col(SALE_TIME).isNull(), "datum_missing")
-                              .otherwise("datum_unreadable")))
-    return readable, unreadable
+    parsed = F.explode(F.array_compact(F.array(parse_sale_time(F.col(SALE_TIME)))))
+    return (raw.select("*", parsed.alias(_PARSED))
+            .withColumn(SALE_TIME, F.col(_PARSED)).drop(_PARSED))
+
+
+def unreadable_rows(raw: DataFrame) -> DataFrame:
+    """The untouched raw rows whose sale time is missing or unreadable, with a ``reason``
+    column (``datum_missing`` or ``datum_unreadable``)."""
+    require_columns(raw, [SALE_TIME], "sales input")
+    return (raw.where(parse_sale_time(F.col(SALE_TIME)).isNull())
+            .withColumn("reason", F.when(F.col(SALE_TIME).isNull(), "datum_missing")
+                        .otherwise("datum_unreadable")))
+
+
+def split_readable(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Readable rows (parsed ``datum``) and unreadable raw rows (with a ``reason``)."""
+    return readable_rows(raw), unreadable_rows(raw)
 
 
 def _price_columns(df: DataFrame, cats: tuple[Category, ...]) -> dict[str, Column]:
@@ -77,8 +86,7 @@ def enrich_sales(raw: DataFrame, categories=None) -> DataFrame:
     """
     cats = resolve_categories(categories)
     require_columns(raw, REQUIRED_SALES_COLUMNS, "sales input")
-    readable, _ = split_readable(raw)
-    clean = _clean_units(readable, CATEGORIES)
+    clean = _clean_units(readable_rows(raw), CATEGORIES)
     derived = _price_columns(clean, cats)
     kept = [F.col(c) for c in clean.columns if c not in derived]
     return clean.select(*kept, *[e.alias(n) for n, e in derived.items()])
@@ -99,8 +107,7 @@ def enrich_archived_sales(raw: DataFrame, layout: ArchivedLayout = ArchivedLayou
     given, NULLs included; only missing columns are derived.
     """
     require_columns(raw, (layout.id_column, *REQUIRED_SALES_COLUMNS), "archived sales input")
-    readable, _ = split_readable(raw)
-    clean = _clean_units(readable, CATEGORIES)
+    clean = _clean_units(readable_rows(raw), CATEGORIES)
     derived = _price_columns(clean, CATEGORIES)
     head = [layout.id_column, SALE_TIME, "state", "city", "location",
             *(c.name for c in CATEGORIES)]
@@ -124,7 +131,7 @@ class IngestResult:
 
 def _write_and_count(spark: SparkSession, raw: DataFrame, enriched: DataFrame,
                      out_dir: str) -> IngestResult:
-    _, quarantine = split_readable(raw)
+    quarantine = unreadable_rows(raw)
     enriched_path = f"{out_dir.rstrip('/')}/enriched"
     quarantine_path = f"{out_dir.rstrip('/')}/quarantine"
     enriched.write.mode("errorifexists").parquet(enriched_path)

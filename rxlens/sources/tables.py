@@ -7,9 +7,23 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored as ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read the Parquet table ``name`` stored as ``<base_dir>/<name>.parquet``.
+
+    With ``spread``, a scan that arrives in fewer splits than the cluster has cores (one
+    small file, one row group) is spread over all cores before the per-row work; a large
+    table already arrives in many splits and is left alone.
+    """
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread_scan(df) if spread else df
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer splits than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def require_columns(df: DataFrame, required: Iterable[str], what: str = "input") -> None:

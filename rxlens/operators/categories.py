@@ -52,13 +52,18 @@ def category_correlation(sales: DataFrame, categories=None) -> DataFrame:
         aggs.append(F.regr_sxx(F.col(a), F.col(a)).alias(f"var__{a}"))
     moments = sales.agg(*aggs)
 
+    def spread(c: str):
+        # A spread counts only when positive and finite (NaN sorts above every number).
+        return (F.col(c) > 0) & ~F.isnan(F.col(c))
+
     def pair(a: str, b: str):
         if a == b:
-            return F.when(F.col(f"var__{a}") > 0, F.lit(1.0))
+            return F.when(spread(f"var__{a}"), F.lit(1.0))
         x, y = (a, b) if cats.index(a) < cats.index(b) else (b, a)
-        r = F.try_divide(F.col(f"sxy__{x}__{y}"),
-                         F.sqrt(F.col(f"sxx__{x}__{y}") * F.col(f"syy__{x}__{y}")))
-        return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+        sxx, syy = f"sxx__{x}__{y}", f"syy__{x}__{y}"
+        r = F.col(f"sxy__{x}__{y}") / F.sqrt(F.col(sxx) * F.col(syy))
+        return F.when(spread(sxx) & spread(syy) & ~F.isnan(r),
+                      F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
     cells = [F.struct(F.lit(a).alias("category_a"), F.lit(b).alias("category_b"),
                       pair(a, b).alias("corr")) for a in cats for b in cats]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rxlens.catalog import resolve_categories
 from rxlens.operators.common import catalog_frame, to_long, top_k, total_of, unit_sums
-from rxlens.operators.trend import edge_moving_averages, growth_from, momentum_sql
+from rxlens.operators.trend import edge_moving_averages, growth_from, momentum_sql, series_time
 from rxlens.sources.ingest import SALES_CTE
 from rxlens.sqlparts import CATALOG_ROWS_SQL, total_sql, unit_sums_sql, unpivot_sql
 
@@ -135,14 +135,16 @@ def regional_strength(sales: DataFrame, categories=None) -> DataFrame:
     return _strongest_states(regional_adjustments(sales, categories))
 
 
-def _momentum_from_points(points: DataFrame, keys: Sequence[str], cats) -> DataFrame:
-    figures = edge_moving_averages(points, keys, [c.name for c in cats])
+def _momentum_from_points(points: DataFrame, keys: Sequence[str], cats,
+                          baseline: str = "early") -> DataFrame:
+    figures = edge_moving_averages(points, keys, [c.name for c in cats], baseline=baseline)
     return figures.select(*keys, F.col("series").alias("category"),
                           growth_from(F.col("recent_avg"), F.col("baseline_avg"))
                           .alias("growth_pct"))
 
 
-def stock_report(sales: DataFrame, categories=None) -> DataFrame:
+def stock_report(sales: DataFrame, categories=None, grain: str = "instant",
+                 baseline: str = "early") -> DataFrame:
     """Per category: share, momentum, strongest state and the stock action.
 
     One scan feeds all three inputs: grouping sets aggregate the units overall, per state
@@ -151,13 +153,14 @@ def stock_report(sales: DataFrame, categories=None) -> DataFrame:
     the parts can share its exchange.
     """
     cats = resolve_categories(categories)
-    sums = (sales.groupingSets([[], ["state"], ["datum"]], "state", "datum")
+    sums = (sales.withColumn("datum", series_time(grain))
+            .groupingSets([[], ["state"], ["datum"]], "state", "datum")
             .agg(F.min(F.grouping_id()).alias("_set"), *unit_sums(cats)))
     overall = sums.where(F.col("_set") == 3).select(*[c.name for c in cats])
     by_state = sums.where((F.col("_set") == 1) & F.col("state").isNotNull()).drop("datum", "_set")
     points = sums.where(F.col("_set") == 2).drop("state", "_set")
     shares = _shares_from_sums(overall, [], cats).select("category", "share_pct")
-    growth = _momentum_from_points(points, [], cats)
+    growth = _momentum_from_points(points, [], cats, baseline)
     regions = _strongest_states(_adjustments_from_state_sums(by_state, cats))
     metrics = shares.join(growth, "category").join(regions, "category", "left")
     return apply_stock_rules(metrics).select(
@@ -165,20 +168,21 @@ def stock_report(sales: DataFrame, categories=None) -> DataFrame:
         "action", "change_pct", "seasonal_flag")
 
 
-def grouped_stock_reports(sales: DataFrame, key: str, categories=None) -> DataFrame:
+def grouped_stock_reports(sales: DataFrame, key: str, categories=None, grain: str = "instant",
+                          baseline: str = "early") -> DataFrame:
     """The stock report computed separately inside every value of ``key``.
 
     Shares use the group's own units and growth the group's own instant series; one scan
     aggregates both levels.
     """
     cats = resolve_categories(categories)
-    sums = (sales.where(F.col(key).isNotNull())
+    sums = (sales.where(F.col(key).isNotNull()).withColumn("datum", series_time(grain))
             .groupingSets([[key], [key, "datum"]], key, "datum")
             .agg(F.min(F.grouping_id()).alias("_set"), *unit_sums(cats)))
     per_group = sums.where(F.col("_set") == 1).drop("datum", "_set")
     points = sums.where(F.col("_set") == 0).drop("_set")
     shares = _shares_from_sums(per_group, [key], cats).select(key, "category", "share_pct")
-    growth = _momentum_from_points(points, [key], cats)
+    growth = _momentum_from_points(points, [key], cats, baseline)
     return apply_stock_rules(shares.join(growth, [key, "category"])).select(
         key, "category", "share_pct", "growth_pct", "trajectory", "action", "change_pct",
         "seasonal_flag")

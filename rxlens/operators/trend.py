@@ -29,24 +29,43 @@ from rxlens.sqlparts import NAMES, total_sql, unit_sums_sql, unpivot_sql
 ALL_SERIES = "all"
 
 
-def instant_points(sales: DataFrame, keys: Sequence[str] = (), categories=None) -> DataFrame:
-    """Units per distinct instant (per group): one column per category plus ``all``."""
+GRAINS = ("instant", "day")
+BASELINES = ("early", "previous")
+
+
+def series_time(grain: str = "instant") -> Column:
+    """The time of a series point: the exact sale instant, or its calendar day."""
+    if grain not in GRAINS:
+        raise ValueError(f"grain must be one of {GRAINS}")
+    if grain == "day":
+        return F.to_date("datum").cast("timestamp_ntz").alias("datum")
+    return F.col("datum")
+
+
+def instant_points(sales: DataFrame, keys: Sequence[str] = (), categories=None,
+                   grain: str = "instant") -> DataFrame:
+    """Units per distinct instant (or day) per group: one column per category plus ``all``."""
     cats = resolve_categories(categories)
-    return (sales.groupBy(*keys, "datum").agg(*unit_sums(cats))
+    return (sales.groupBy(*keys, series_time(grain)).agg(*unit_sums(cats))
             .withColumn(ALL_SERIES, total_of(cats)))
 
 
 def edge_moving_averages(points: DataFrame, keys: Sequence[str], series: Sequence[str],
-                         window: int = 7, baseline_end: int = 14) -> DataFrame:
+                         window: int = 7, baseline_end: int = 14,
+                         baseline: str = "early") -> DataFrame:
     """Recent and baseline moving-average figures for each group and series.
 
     ``ma`` at 1-based position i is the mean of points i-window+1..i, defined from
-    position ``window``. ``baseline`` averages the defined ``ma`` at positions
-    window+1..baseline_end, ``recent`` those among the last ``window`` positions; each is
-    NULL when none is defined. Output: keys, ``series``, ``recent_avg``, ``baseline_avg``.
+    position ``window``. ``recent`` averages the defined ``ma`` among the last ``window``
+    positions. The ``early`` baseline averages those at positions window+1..baseline_end;
+    the ``previous`` baseline the ``window`` positions just before the recent ones. Each
+    figure is NULL when no ``ma`` is defined. Output: keys, ``series``, ``recent_avg``,
+    ``baseline_avg``.
     """
+    if baseline not in BASELINES:
+        raise ValueError(f"baseline must be one of {BASELINES}")
     keys = list(keys)
-    tail_n = 2 * window - 1
+    tail_n = (3 if baseline == "previous" else 2) * window - 1
     head = (top_k_per_group(points, keys, [F.col("datum").asc()], baseline_end, "_k")
             .withColumn("_part", F.lit("head")))
     tail = (top_k_per_group(points, keys, [F.col("datum").desc()], tail_n, "_k")
@@ -57,7 +76,11 @@ def edge_moving_averages(points: DataFrame, keys: Sequence[str], series: Sequenc
     full = F.count(F.lit(1)).over(frame) == window
     with_ma = edges.select(*keys, "_part", "_k",
                            *[F.when(full, F.avg(s).over(frame)).alias(s) for s in series])
-    in_baseline = (F.col("_part") == "head") & (F.col("_k") >= window + 1)
+    if baseline == "previous":
+        in_baseline = ((F.col("_part") == "tail") & (F.col("_k") < -window)
+                       & (F.col("_k") >= -2 * window))
+    else:
+        in_baseline = (F.col("_part") == "head") & (F.col("_k") >= window + 1)
     in_recent = (F.col("_part") == "tail") & (F.col("_k") >= -window)
     figures = with_ma.groupBy(*keys).agg(
         *[F.struct(F.avg(F.when(in_recent, F.col(s))).alias("recent_avg"),
@@ -76,25 +99,28 @@ def growth_from(recent: Column, baseline: Column) -> Column:
 
 
 def category_momentum(sales: DataFrame, keys: Sequence[str] = (), categories=None,
-                      window: int = 7) -> DataFrame:
+                      window: int = 7, grain: str = "instant",
+                      baseline: str = "early") -> DataFrame:
     """Recent and early moving-average units per category (per group) and their growth."""
     cats = resolve_categories(categories)
     filtered = sales
     for k in keys:
         filtered = filtered.where(F.col(k).isNotNull())
-    points = instant_points(filtered, keys, [c.name for c in cats])
-    figures = edge_moving_averages(points, keys, [c.name for c in cats], window)
+    points = instant_points(filtered, keys, [c.name for c in cats], grain)
+    figures = edge_moving_averages(points, keys, [c.name for c in cats], window,
+                                   baseline=baseline)
     return figures.select(*keys, F.col("series").alias("category"), "recent_avg",
                           "baseline_avg",
                           growth_from(F.col("recent_avg"), F.col("baseline_avg"))
                           .alias("growth_pct"))
 
 
-def market_trend(sales: DataFrame, categories=None, window: int = 7) -> DataFrame:
+def market_trend(sales: DataFrame, categories=None, window: int = 7, grain: str = "instant",
+                 baseline: str = "early") -> DataFrame:
     """One row: recent and early moving average of all units, and Upward or Downward."""
     cats = resolve_categories(categories)
-    points = instant_points(sales, (), [c.name for c in cats]).select("datum", ALL_SERIES)
-    figures = edge_moving_averages(points, (), [ALL_SERIES], window)
+    points = instant_points(sales, (), [c.name for c in cats], grain).select("datum", ALL_SERIES)
+    figures = edge_moving_averages(points, (), [ALL_SERIES], window, baseline=baseline)
     up = (F.col("recent_avg").isNotNull() & F.col("baseline_avg").isNotNull()
           & (F.col("recent_avg") > F.col("baseline_avg")))
     return figures.select("recent_avg", "baseline_avg",
@@ -129,7 +155,7 @@ def with_position(df: DataFrame, order_col: str, name: str = "pos",
 
 
 def moving_average(sales: DataFrame, categories=None, window: int = 7,
-                   block_size: int = 1 << 20) -> DataFrame:
+                   block_size: int = 1 << 20, grain: str = "instant") -> DataFrame:
     """Trailing ``window``-point mean at every distinct instant, for ``all`` and each category.
 
     Output ``(series, datum, units, ma)``; ``ma`` is NULL for the first ``window - 1``
@@ -139,7 +165,7 @@ def moving_average(sales: DataFrame, categories=None, window: int = 7,
         raise ValueError("block_size must be at least the window length")
     cats = resolve_categories(categories)
     series = [ALL_SERIES, *[c.name for c in cats]]
-    points = instant_points(sales, (), [c.name for c in cats])
+    points = instant_points(sales, (), [c.name for c in cats], grain)
     placed = with_position(points, "datum").withColumn(
         "_block", F.floor(F.col("pos") / F.lit(block_size)))
     halo = (placed.where(F.col("pos") % F.lit(block_size) >= block_size - (window - 1))

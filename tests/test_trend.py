@@ -62,3 +62,17 @@ def test_moving_average_same_result_with_more_partitions(spark):
     a = sorted(trend.moving_average(df, block_size=9).collect())
     b = sorted(trend.moving_average(_series(spark, 60).coalesce(1)).collect())
     assert a == b
+
+
+def test_previous_baseline(spark):
+    row = trend.market_trend(_series(spark, 28), baseline="previous").first()
+    assert row.baseline_avg == pytest.approx(15.0) and row.recent_avg == pytest.approx(22.0)
+    got = {r.category: r for r in trend.category_momentum(_series(spark, 28),
+                                                           baseline="previous").collect()}
+    assert got["n02be"].growth_pct == pytest.approx(46.6667, abs=1e-4)
+
+
+def test_day_grain_pools_instants_of_a_day(spark):
+    df = _series(spark, 30)
+    points = trend.instant_points(df, (), None, "day").collect()
+    assert len(points) == 1 and points[0]["n02be"] == sum(range(1, 31))

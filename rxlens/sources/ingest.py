@@ -129,12 +129,43 @@ class IngestResult:
     quarantined_rows: int
 
 
+MONTH_PARTITION = "sale_month"
+
+
+def write_enriched(enriched: DataFrame, path: str, num_partitions: int | None = None) -> None:
+    """Store enriched rows partitioned by sale month (``sale_month=yyyy-MM`` folders).
+
+    Rows are range-partitioned by sale time first, so each task writes one narrow time
+    range into one or two month folders: files stay few and large, a busy month is split
+    over several tasks, and readers filtering on dates skip whole folders.
+    """
+    spark = enriched.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (enriched.repartitionByRange(n, F.col(SALE_TIME))
+     .withColumn(MONTH_PARTITION, F.date_format(SALE_TIME, "yyyy-MM"))
+     .write.mode("errorifexists").partitionBy(MONTH_PARTITION).parquet(path))
+
+
+def read_enriched(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
+    """Read an enriched table written by :func:`write_enriched`, optionally limited to sale
+    dates from ``start`` to ``end`` (inclusive); the month folders outside are skipped."""
+    df = spark.read.parquet(path)
+    if start is not None:
+        df = df.where((F.col(MONTH_PARTITION) >= F.date_format(F.lit(str(start)).cast("date"), "yyyy-MM"))
+                      & (F.col(SALE_TIME) >= F.lit(str(start)).cast("date").cast("timestamp_ntz")))
+    if end is not None:
+        df = df.where((F.col(MONTH_PARTITION) <= F.date_format(F.lit(str(end)).cast("date"), "yyyy-MM"))
+                      & (F.col(SALE_TIME) < F.date_add(F.lit(str(end)).cast("date"), 1)
+                         .cast("timestamp_ntz")))
+    return df.drop(MONTH_PARTITION)
+
+
 def _write_and_count(spark: SparkSession, raw: DataFrame, enriched: DataFrame,
                      out_dir: str) -> IngestResult:
     quarantine = unreadable_rows(raw)
     enriched_path = f"{out_dir.rstrip('/')}/enriched"
     quarantine_path = f"{out_dir.rstrip('/')}/quarantine"
-    enriched.write.mode("errorifexists").parquet(enriched_path)
+    write_enriched(enriched, enriched_path)
     quarantine.write.mode("errorifexists").parquet(quarantine_path)
     written = spark.read.parquet(enriched_path).count()
     quarantined = spark.read.parquet(quarantine_path).count()

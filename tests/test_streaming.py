@@ -10,7 +10,6 @@ import datetime as dt
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from rxlens.operators.diagnosis import predict_disease, train_disease_model
 from rxlens.sources.ingest import enrich_sales, unreadable_rows

@@ -159,6 +159,14 @@ def encode_symptoms(cases: DataFrame, vocabulary: list[str]) -> DataFrame:
         .alias("n_unknown"))
 
 
+def validate_cases(cases: DataFrame, vocabulary: list[str],
+                   required: int = REQUIRED_SYMPTOMS) -> DataFrame:
+    """Per distinct case: name counts and whether it carries exactly ``required`` names."""
+    encoded = encode_symptoms(cases, vocabulary)
+    return encoded.select("case_id", "n_symptoms", "n_unknown",
+                          (F.col("n_symptoms") == required).alias("is_valid"))
+
+
 def unknown_symptoms(cases: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Distinct submitted names outside the vocabulary, with how many cases used each."""
     vocab = F.array(*[F.lit(v) for v in vocabulary])

@@ -50,6 +50,11 @@ def location_category_mix(sales: DataFrame, categories=None) -> DataFrame:
     return to_long(profile, ["state", "city"], values, value_col="pct")
 
 
+def with_state_position(df: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Add the state's map position ``lat``, ``lon``; unknown states get the default point."""
+    return _with_centroid(df, centroids)
+
+
 def _with_centroid(df: DataFrame, centroids: DataFrame) -> DataFrame:
     pos = centroids.select("state", F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
     return (df.join(pos, "state", "left")

@@ -106,6 +106,42 @@ def sales_overview(sales: DataFrame, categories=None) -> DataFrame:
         "avg_daily_sales", "top_category", "mom_growth")
 
 
+def date_bounds(sales: DataFrame) -> DataFrame:
+    """One row ``(min_date, max_date)``: first and last calendar date with sales."""
+    return sales.agg(F.to_date(F.min("datum")).alias("min_date"),
+                     F.to_date(F.max("datum")).alias("max_date"))
+
+
+def record_counts(sales: DataFrame) -> DataFrame:
+    """One row ``(transactions, locations)``: rows, repeats included, and distinct stores."""
+    return sales.agg(F.count(F.lit(1)).cast("bigint").alias("transactions"),
+                     F.count_distinct("location").cast("bigint").alias("locations"))
+
+
+def total_sales(sales: DataFrame) -> DataFrame:
+    """One row ``total_sales``: revenue over all rows, 0 when there is none."""
+    return sales.agg(sum_or_zero("total_cost").alias("total_sales"))
+
+
+def avg_daily_sales(sales: DataFrame) -> DataFrame:
+    """One row ``avg_daily_sales``: mean daily revenue over dates that have rows."""
+    return daily_totals(sales).agg(F.avg("total_sales").alias("avg_daily_sales"))
+
+
+def top_category(sales: DataFrame, categories=None) -> DataFrame:
+    """One row ``top_category``: the category with the most units; ties to catalog order."""
+    cats = resolve_categories(categories)
+    top = arg_max_category([(c.name, sum_or_zero(c.name)) for c in cats])
+    return sales.agg(top["name"].alias("top_category"))
+
+
+def mom_growth(sales: DataFrame) -> DataFrame:
+    """One row ``mom_growth``: revenue change between the two latest months with rows."""
+    days = daily_totals(sales)
+    return days.agg(month_over_month(F.collect_list(F.struct("date", "total_sales")))
+                    .alias("mom_growth"))
+
+
 def first_months(sales: DataFrame, months: int = 6) -> DataFrame:
     """Rows from the earliest sale time to ``months`` calendar months later, inclusive.
 

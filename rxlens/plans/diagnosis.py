@@ -46,10 +46,12 @@ def stored_model(spark: SparkSession, base_dir: str) -> DiseaseModel:
 
 
 def symptom_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ordered symptom features ``(pos, symptom)`` read from the training columns."""
     return diagnosis.symptom_vocabulary(read_table(spark, base_dir, TRAINING_TABLE))
 
 
 def encode_symptoms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per distinct case: 0/1 vector over the vocabulary and name counts."""
     training = read_table(spark, base_dir, TRAINING_TABLE)
     vocab = [name for _, name in diagnosis.vocabulary_from_columns(training.columns)]
     return diagnosis.encode_symptoms(read_table(spark, base_dir, CASES_TABLE), vocab)
@@ -63,6 +65,7 @@ def disease_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def disease_batch_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every distinct case; only cases with exactly ``required`` names get a disease."""
     return diagnosis.predict_disease(read_table(spark, base_dir, CASES_TABLE),
                                      stored_model(spark, base_dir))
 
@@ -74,10 +77,12 @@ def unknown_symptoms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def medication_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Advised medications and related categories for every valid predicted case."""
     predictions = disease_batch_prediction(spark, base_dir)
     return diagnosis.recommend_medications(predictions, read_table(spark, base_dir, RULES_TABLE))
 
 
 def disease_model_fit_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the model reproduces the training labels, per class."""
     return diagnosis.fit_report(read_table(spark, base_dir, TRAINING_TABLE),
                                 stored_model(spark, base_dir))

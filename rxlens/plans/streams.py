@@ -21,6 +21,7 @@ def _paths(spark: SparkSession, name: str) -> sales_jobs.StreamPaths:
 
 
 def sales_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse and price till rows as they arrive; return the enriched rows appended so far."""
     paths = _paths(spark, "sales_stream_ingest")
     sales_jobs.start_sales_ingest(till_stream(spark, base_dir, "pharmacy_sales.parquet"),
                                   paths).awaitTermination()
@@ -28,6 +29,7 @@ def sales_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_stream_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep daily rows, revenue and units current as till rows arrive, however late."""
     paths = _paths(spark, "sales_stream_daily_revenue")
     sales_jobs.start_daily_revenue(till_stream(spark, base_dir, "pharmacy_sales.parquet"),
                                    paths).awaitTermination()
@@ -35,6 +37,7 @@ def sales_stream_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_stream_location_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep per-store rows, revenue, units and latest sale current as till rows arrive."""
     paths = _paths(spark, "sales_stream_location_totals")
     sales_jobs.start_location_totals(till_stream(spark, base_dir, "pharmacy_sales.parquet"),
                                      paths).awaitTermination()
@@ -43,6 +46,7 @@ def sales_stream_location_totals(spark: SparkSession, base_dir: str) -> DataFram
 
 def sales_stream_hourly_windows(spark: SparkSession, base_dir: str,
                                 lateness: str = "1 day") -> DataFrame:
+    """Hourly event-time revenue windows, each written once when the watermark closes it."""
     paths = _paths(spark, "sales_stream_hourly_windows")
     sales_jobs.start_hourly_windows(till_stream(spark, base_dir, "pharmacy_sales.parquet"),
                                     paths, lateness).awaitTermination()
@@ -50,6 +54,7 @@ def sales_stream_hourly_windows(spark: SparkSession, base_dir: str,
 
 
 def case_stream_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score each newly submitted case once with the stored classifier, as cases arrive."""
     model = stored_model(spark, base_dir)
     paths = _paths(spark, "case_stream_scoring")
     case_jobs.start_case_scoring(case_stream(spark, base_dir, "symptom_cases.parquet"),

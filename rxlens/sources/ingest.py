@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlens.catalog import CATEGORIES, Category, resolve_categories
-from rxlens.functions.expressions import nan_to_null
+from rxlens.functions.expressions import nan_to_null, season
 from rxlens.functions.timeparse import parse_sale_time
 from rxlens.sources.tables import require_columns
 
@@ -77,6 +77,37 @@ def _clean_units(df: DataFrame, cats: tuple[Category, ...]) -> DataFrame:
     return df.withColumns({c.name: nan_to_null(F.col(c.name).cast("double")) for c in cats})
 
 
+def row_total_units(df: DataFrame, categories=None) -> DataFrame:
+    """Add ``total_units`` (units summed, missing skipped) unless the column is supplied."""
+    cats = resolve_categories(categories)
+    return df.withColumn("total_units", _price_columns(df, cats)["total_units"])
+
+
+def row_category_costs(df: DataFrame, categories=None) -> DataFrame:
+    """Add ``<category>_cost = units x list price`` for each category."""
+    cats = resolve_categories(categories)
+    return df.withColumns({c.cost_column: F.col(c.name) * F.lit(c.unit_price) for c in cats})
+
+
+def row_total_cost(df: DataFrame, categories=None) -> DataFrame:
+    """Add ``calculated_cost`` and ``total_cost`` unless supplied; missing when any cost is."""
+    cols = _price_columns(df, resolve_categories(categories))
+    return df.withColumns({"calculated_cost": cols["calculated_cost"],
+                           "total_cost": cols["total_cost"]})
+
+
+def row_avg_price(df: DataFrame) -> DataFrame:
+    """Add ``avg_price_per_unit = total_cost / total_units``, 0 when undefined."""
+    return df.withColumn("avg_price_per_unit", F.coalesce(
+        F.try_divide(F.col("total_cost"), F.col("total_units")), F.lit(0.0)))
+
+
+def tag_season(df: DataFrame) -> DataFrame:
+    """Add ``season`` from the sale month: Dec-Feb Winter, Mar-May Spring, Jun-Aug Summer,
+    Sep-Nov Fall."""
+    return df.withColumn("season", season(F.col(SALE_TIME)))
+
+
 def enrich_sales(raw: DataFrame, categories=None) -> DataFrame:
     """Enriched sales rows: parsed ``datum``, NaN units as NULL, costs, totals and price.
 

@@ -152,3 +152,34 @@ def test_na_tokens_and_extra_columns(spark, tmp_path):
 
 def test_environment_names_data_root():
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_single_figure_operators_agree_with_overview(edge_sales):
+    row = overview.sales_overview(edge_sales).first()
+    assert overview.record_counts(edge_sales).first().asDict() == {
+        "transactions": row.transactions, "locations": row.locations}
+    bounds = overview.date_bounds(edge_sales).first()
+    assert (bounds.min_date, bounds.max_date) == (row.first_date, row.last_date)
+    assert overview.total_sales(edge_sales).first().total_sales == row.total_sales
+    assert _approx(overview.avg_daily_sales(edge_sales).first().avg_daily_sales, row.avg_daily_sales)
+    assert overview.top_category(edge_sales).first().top_category == row.top_category
+    assert _approx(overview.mom_growth(edge_sales).first().mom_growth, row.mom_growth)
+
+
+def test_row_steps_compose_to_enrichment(spark, edge_sales, tmp_path):
+    from rxlens.sources.ingest import (
+        readable_rows,
+        row_avg_price,
+        row_category_costs,
+        row_total_cost,
+        row_total_units,
+        tag_season,
+    )
+
+    (tmp_path / "s.csv").write_text(EDGE_CSV)
+    steps = (readable_rows(read_sales_csv(spark, str(tmp_path / "s.csv")))
+             .transform(row_category_costs).transform(row_total_units)
+             .transform(row_total_cost).transform(row_avg_price))
+    assert steps.select(*edge_sales.columns).exceptAll(edge_sales).count() == 0
+    seasons = {r.season for r in tag_season(edge_sales).collect()}
+    assert seasons == {"Summer", "Winter", "Spring"}

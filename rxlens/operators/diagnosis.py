@@ -349,3 +349,10 @@ SELECT c.prognosis, CAST(COUNT(*) FILTER (WHERE l.prognosis = c.prognosis) AS BI
     / COUNT(*) FILTER (WHERE l.prognosis = c.prognosis) AS accuracy,
   CAST(COUNT(*) FILTER (WHERE l.predicted = c.prognosis) AS BIGINT) AS predicted_rows
 FROM classes c CROSS JOIN labelled l GROUP BY c.prognosis"""
+
+# Reference SQL: submitted names outside the vocabulary, with the cases that used them.
+UNKNOWN_SYMPTOMS_SQL = f"""WITH {_CASES_SQL}
+SELECT symptom, CAST(COUNT(*) AS BIGINT) AS cases
+FROM (SELECT unnest(list_filter(entries, lambda e: NOT list_contains(vocab_list, e))) AS symptom
+      FROM cases CROSS JOIN vl)
+GROUP BY symptom"""

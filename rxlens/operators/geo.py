@@ -286,3 +286,8 @@ o AS (SELECT COALESCE(SUM(n02be), 0) AS units,
 SELECT (SELECT state FROM s) AS top_state, (SELECT units FROM s) AS state_units,
   (SELECT city FROM p) AS top_city, (SELECT state FROM p) AS top_city_state,
   (SELECT units FROM p) AS city_units, 100.0 * o.units / NULLIF(o.peers, 0) AS share_pct FROM o"""
+
+# Reference SQL: selling places the gazetteer cannot resolve.
+UNRESOLVED_PLACES_SQL = SALES_CTE + f"""
+SELECT p.state, p.city FROM (SELECT DISTINCT state, city FROM {_PLACES}) p
+WHERE NOT EXISTS (SELECT 1 FROM gazetteer g WHERE g.state = p.state AND g.city = p.city)"""

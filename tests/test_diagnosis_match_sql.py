@@ -15,6 +15,7 @@ REPORTS = {
     "disease_batch_prediction": diagnosis.DISEASE_BATCH_PREDICTION_SQL,
     "medication_recommendations": diagnosis.MEDICATION_RECOMMENDATIONS_SQL,
     "disease_model_fit_report": diagnosis.DISEASE_MODEL_FIT_REPORT_SQL,
+    "unknown_symptoms": diagnosis.UNKNOWN_SYMPTOMS_SQL,
 }
 
 

@@ -60,6 +60,7 @@ REPORTS = {
     "state_stock_reports": stock.STATE_STOCK_REPORTS_SQL,
     "location_stock_reports": stock.LOCATION_STOCK_REPORTS_SQL,
     "market_leaders": stock.MARKET_LEADERS_SQL,
+    "unresolved_places": geo.UNRESOLVED_PLACES_SQL,
 }
 
 

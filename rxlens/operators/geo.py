@@ -152,7 +152,7 @@ def category_volume_tiers(sales: DataFrame, centroids: DataFrame,
     """
     units = _place_units(sales, category)
     best = units.agg(F.max("units")).scalar()
-    ratio = F.col("units") / best
+    ratio = F.try_divide(F.col("units"), best)
     tiered = (units.where(F.col("units") > 0)
               .withColumn("ratio", ratio)
               .withColumn("level", F.when(F.col("ratio") > 0.8, "High")

@@ -9,10 +9,12 @@ and names a real instant (month, day and hour may have one or two digits):
 
 Anything else, an impossible date (``2023-02-30``) or a null gives NULL.
 
-Each form is a finite set of *shapes* (the text with every digit replaced by ``9``), so a
-row is classified by one ``translate`` and a hash-set lookup instead of regular
-expressions. The text is split once; the reading runs inside a one-element lambda so the
-split and shape are computed once per row however often the forms refer to them.
+The common padded form ``yyyy-MM-dd HH:mm:ss`` (or with ``T``) is read from fixed
+positions by generated code. Every other text goes the general way: each form is a
+finite set of *shapes* (the text with every digit replaced by ``9``), so a row is
+classified by one ``translate`` and a hash-set lookup; the text is split once and read
+inside a one-element lambda, so the split and shape are computed once per row however
+often the forms refer to them.
 """
 
 from __future__ import annotations
@@ -76,10 +78,23 @@ def _read(packed: Column) -> Column:
     return F.coalesce(iso, month_first, day_first)
 
 
+# The padded ISO form, read from fixed positions.
+PADDED_ISO = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d$"
+
+
+def _padded_iso(trimmed: Column) -> Column:
+    def field(start: int, length: int) -> Column:
+        return F.substring(trimmed, start, length).try_cast("int")
+
+    return _instant(field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2),
+                    field(18, 2))
+
+
 def parse_sale_time(text: Column | str) -> Column:
     """Read a sale time column of mixed text formats as TIMESTAMP_NTZ (NULL if unreadable)."""
     trimmed = F.trim(F.col(text) if isinstance(text, str) else text)
     packed = F.struct(
         F.translate(trimmed, "0123456789", "9999999999").alias("shape"),
         F.split(F.translate(trimmed, "-/:T", "    "), " ").alias("parts"))
-    return F.transform(F.array(packed), _read)[0]
+    general = F.transform(F.array(packed), _read)[0]
+    return F.when(trimmed.rlike(PADDED_ISO), _padded_iso(trimmed)).otherwise(general)

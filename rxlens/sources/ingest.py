@@ -30,13 +30,15 @@ _PARSED = "__sale_time"
 def readable_rows(raw: DataFrame) -> DataFrame:
     """Rows whose sale time parses, with ``datum`` replaced in place by the TIMESTAMP_NTZ.
 
-    The parse runs once per row inside a generator that yields the parsed time or
-    nothing, so no separate filter re-evaluates it.
+    The parse runs once per row in a generated projection; a generator then yields the
+    row when the time parsed and nothing otherwise (``explode`` of a NULL array), so no
+    filter evaluates the parse a second time.
     """
     require_columns(raw, [SALE_TIME], "sales input")
-    parsed = F.explode(F.array_compact(F.array(parse_sale_time(F.col(SALE_TIME)))))
-    return (raw.select("*", parsed.alias(_PARSED))
-            .withColumn(SALE_TIME, F.col(_PARSED)).drop(_PARSED))
+    staged = raw.withColumn(_PARSED, parse_sale_time(F.col(SALE_TIME)))
+    keep = F.explode(F.when(F.col(_PARSED).isNotNull(), F.array(F.col(_PARSED))))
+    return staged.select(*[keep.alias(c) if c == SALE_TIME else F.col(f"`{c}`")
+                           for c in raw.columns])
 
 
 def unreadable_rows(raw: DataFrame) -> DataFrame:

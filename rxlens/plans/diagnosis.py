@@ -21,6 +21,10 @@ TRAINING_TABLE = "symptom_training"
 CASES_TABLE = "symptom_cases"
 RULES_TABLE = "medication_rules"
 
+# Models already loaded by this application, by storage path: loading a pipeline runs
+# several small jobs, and jobs of one application share the stored model.
+_loaded: dict[tuple[str, str], DiseaseModel] = {}
+
 
 def model_path(spark: SparkSession, base_dir: str) -> str:
     """Where the classifier trained on ``base_dir``'s training table is stored."""
@@ -33,16 +37,20 @@ def fit_and_store_model(spark: SparkSession, base_dir: str) -> str:
     model = diagnosis.train_disease_model(read_table(spark, base_dir, TRAINING_TABLE))
     path = model_path(spark, base_dir)
     model.save(path)
+    _loaded.pop((spark.sparkContext.applicationId, path), None)
     return path
 
 
 def stored_model(spark: SparkSession, base_dir: str) -> DiseaseModel:
     """Load the stored classifier, fitting and storing it first if there is none."""
     path = model_path(spark, base_dir)
-    try:
-        return DiseaseModel.load(path)
-    except Exception:  # no model stored yet for this training table
-        return DiseaseModel.load(fit_and_store_model(spark, base_dir))
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _loaded:
+        try:
+            _loaded[key] = DiseaseModel.load(path)
+        except Exception:  # no model stored yet for this training table
+            _loaded[key] = DiseaseModel.load(fit_and_store_model(spark, base_dir))
+    return _loaded[key]
 
 
 def symptom_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,7 +62,7 @@ def encode_symptoms(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per distinct case: 0/1 vector over the vocabulary and name counts."""
     training = read_table(spark, base_dir, TRAINING_TABLE)
     vocab = [name for _, name in diagnosis.vocabulary_from_columns(training.columns)]
-    return diagnosis.encode_symptoms(read_table(spark, base_dir, CASES_TABLE), vocab)
+    return diagnosis.encode_symptoms(read_table(spark, base_dir, CASES_TABLE, spread=True), vocab)
 
 
 def disease_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,13 +74,13 @@ def disease_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def disease_batch_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every distinct case; only cases with exactly ``required`` names get a disease."""
-    return diagnosis.predict_disease(read_table(spark, base_dir, CASES_TABLE),
+    return diagnosis.predict_disease(read_table(spark, base_dir, CASES_TABLE, spread=True),
                                      stored_model(spark, base_dir))
 
 
 def unknown_symptoms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Submitted symptom names the stored model does not know, with case counts."""
-    return diagnosis.unknown_symptoms(read_table(spark, base_dir, CASES_TABLE),
+    return diagnosis.unknown_symptoms(read_table(spark, base_dir, CASES_TABLE, spread=True),
                                       stored_model(spark, base_dir).vocabulary)
 
 

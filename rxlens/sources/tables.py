@@ -18,10 +18,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = Fal
     return spread_scan(df) if spread else df
 
 
+# A scan with at most this many splits is a single file or a few row groups.
+FEW_SPLITS = 32
+
+
 def spread_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it has fewer splits than cores."""
+    """Round-robin a scan over all cores when it arrives in very few splits.
+
+    Only a scan with fewer splits than cores and at most ``FEW_SPLITS`` splits (one small
+    file, one row group, one unsplittable file) is spread: for anything larger the
+    shuffle would cost more than the extra parallelism of the per-row work gains.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    splits = df.rdd.getNumPartitions()
+    if splits < cores and splits <= FEW_SPLITS:
         return df.repartition(cores)
     return df
 

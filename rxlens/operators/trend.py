@@ -1,7 +1,8 @@
 """Seven-point moving averages over the distinct sale instants, and momentum from them.
 
-The series has one point per distinct ``datum`` (the exact instant, not the day); every
-category and the ``all`` series share those instants. Two plans are used:
+By default the series has one point per distinct ``datum`` (the exact instant, not the
+day; ``grain="day"`` pools each calendar day); every category and the ``all`` series
+share those points. Two plans are used:
 
 * **Momentum** needs only the first 14 and the last 13 points of each series (the
   baseline averages positions 8-14, the recent figure the last seven positions). They
@@ -27,8 +28,6 @@ from rxlens.sources.ingest import SALES_CTE
 from rxlens.sqlparts import NAMES, total_sql, unit_sums_sql, unpivot_sql
 
 ALL_SERIES = "all"
-
-
 GRAINS = ("instant", "day")
 BASELINES = ("early", "previous")
 

@@ -1,8 +1,8 @@
 """Turn raw till rows into the enriched sales table.
 
-Parsing and pricing are one projection over the scan, so the job streams rows through
-whole-stage code generation without a shuffle. Rows whose sale time cannot be read are
-set aside, raw, in a quarantine table instead of failing the load.
+Parsing and pricing run row by row right after the scan (projections and one generator
+that drops unreadable rows), so enrichment needs no shuffle. Rows whose sale time cannot
+be read are set aside, raw, in a quarantine table instead of failing the load.
 """
 
 from __future__ import annotations
@@ -121,7 +121,7 @@ def enrich_sales(raw: DataFrame, categories=None) -> DataFrame:
     require_columns(raw, REQUIRED_SALES_COLUMNS, "sales input")
     clean = _clean_units(readable_rows(raw), CATEGORIES)
     derived = _price_columns(clean, cats)
-    kept = [F.col(c) for c in clean.columns if c not in derived]
+    kept = [F.col(f"`{c}`") for c in clean.columns if c not in derived]
     return clean.select(*kept, *[e.alias(n) for n, e in derived.items()])
 
 
@@ -147,8 +147,11 @@ def enrich_archived_sales(raw: DataFrame, layout: ArchivedLayout = ArchivedLayou
     extras = [c for c in clean.columns if c not in head and c not in derived]
     trailing = [c for c in layout.trailing if c in extras]
     middle = [c for c in extras if c not in trailing]
-    return clean.select(*head, *middle,
-                        *[e.alias(n) for n, e in derived.items()], *trailing)
+    def quoted(names):
+        return [F.col(f"`{c}`") for c in names]
+
+    return clean.select(*quoted(head), *quoted(middle),
+                        *[e.alias(n) for n, e in derived.items()], *quoted(trailing))
 
 
 @dataclass(frozen=True)

@@ -232,3 +232,18 @@ STATE_MONTHLY_REVENUE_SQL = SALES_CTE + f"""
 SELECT state, {_MONTH} AS month, CAST(COUNT(*) AS BIGINT) AS transactions,
   COALESCE(SUM(total_cost), 0) AS total_sales, COALESCE(SUM(total_units), 0) AS total_units
 FROM sales WHERE state IS NOT NULL GROUP BY 1, 2"""
+
+
+def state_seasonal_units(sales: DataFrame, categories=None) -> DataFrame:
+    """Units per state (non-null, exact), season and category, years pooled."""
+    cats = resolve_categories(categories)
+    wide = (sales.where(F.col("state").isNotNull())
+            .groupBy("state", season(F.col("datum")).alias("season")).agg(*unit_sums(cats)))
+    return to_long(wide, ["state", "season"], [(c.name, F.col(c.name)) for c in cats])
+
+
+# Reference SQL: units per state, season and category.
+STATE_SEASONAL_UNITS_SQL = SALES_CTE + f"""
+SELECT state, season, category, units FROM {unpivot_sql(
+    f"SELECT state, {_SEASON} AS season, {unit_sums_sql()} FROM sales "
+    "WHERE state IS NOT NULL GROUP BY 1, 2")}"""

@@ -8,7 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlens.operators import categories, geo, overview, rankings, stock, temporal, trend
+from rxlens.operators import (
+    categories,
+    geo,
+    overview,
+    quality,
+    rankings,
+    stock,
+    temporal,
+    trend,
+)
 from rxlens.sources.ingest import enrich_sales
 from rxlens.sources.tables import read_table
 
@@ -267,6 +276,16 @@ def top_city_trends(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame
     return rankings.top_city_trends(load_sales(spark, base_dir), k)
 
 
+def state_seasonal_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units per state (non-null, exact), season and category, years pooled."""
+    return temporal.state_seasonal_units(load_sales(spark, base_dir))
+
+
+def arrival_delay_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per band of arrival delay, to size the lateness allowance of the streams."""
+    return quality.arrival_delay_report(load_sales(spark, base_dir))
+
+
 def store_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per store: rows, revenue, units, first and last sale, best-selling category."""
     return rankings.store_profile(load_sales(spark, base_dir))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from rxlens.operators import categories, geo, overview, rankings, stock, temporal, trend
+from rxlens.operators import categories, geo, overview, quality, rankings, stock, temporal, trend
 from rxlens.plans import sales as jobs
 from tests.compare import assert_same_rows, duck_rows
 
@@ -61,6 +61,8 @@ REPORTS = {
     "location_stock_reports": stock.LOCATION_STOCK_REPORTS_SQL,
     "market_leaders": stock.MARKET_LEADERS_SQL,
     "unresolved_places": geo.UNRESOLVED_PLACES_SQL,
+    "state_seasonal_units": temporal.STATE_SEASONAL_UNITS_SQL,
+    "arrival_delay_report": quality.ARRIVAL_DELAY_REPORT_SQL,
 }
 
 

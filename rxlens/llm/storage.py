@@ -1,0 +1,18 @@
+"""Intermediate tables in the shared folder of the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from rxlens.session import run_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder for this run and read back.
+
+    This cuts the lineage: a lost executor costs only its running tasks, and later steps
+    read the stored rows instead of computing them again.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

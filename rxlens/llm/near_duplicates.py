@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlens.llm.components import connected_components
@@ -75,6 +75,13 @@ def _parts(level: int) -> int:
     return 1 << 32 if level == 0 else 64 * 4 ** level
 
 
+def _sketch(shingles: np.ndarray, level: int) -> np.ndarray:
+    """One bit for each of 256 or more places: the parity of the shingles hashed to it."""
+    bits = 64 * 4 ** max(1, level)
+    odd = np.bincount((mix(shingles ^ _STEP[2]) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lo, hi, sets in shingle_sets(batch.column(1)):
@@ -88,7 +95,9 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([_set_id(s) for s in sets], pa.int64()),
                 pa.ListArray.from_arrays(pa.array(lists), pa.StructArray.from_arrays(
                     [pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])),
-            ], ["doc_id", "n_shingles", "set_id", "common"])
+                pa.array([[{"level": k, "bits": _sketch(s, k)} for k in _levels(len(s))] if len(s) else [] for s in sets],
+                         pa.list_(pa.struct([("level", pa.int32()), ("bits", pa.list_(pa.int64()))]))),
+            ], ["doc_id", "n_shingles", "set_id", "common", "sketches"])
 
 
 def _keys(shingles: np.ndarray, level: int, common: np.ndarray) -> np.ndarray:
@@ -108,6 +117,7 @@ def _keys(shingles: np.ndarray, level: int, common: np.ndarray) -> np.ndarray:
 
 
 def _signatures(common):
+    """Rows that meet others by ``meeting``. ``key`` and ``hub`` are set where a key has come before in the same run of texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, seen = common.value, set()
         for batch in batches:
@@ -128,39 +138,44 @@ def _signatures(common):
                 key, owner, level = key[order].view(np.int64), owner[order], level[order]
                 new = np.concatenate([[True], key[1:] != key[:-1]])
                 hub = owner[np.flatnonzero(new)][np.cumsum(new) - 1]
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(level), pa.array(owner), pa.array(hub)],
-                                                 ["key", "level", "set_id", "hub"])
+                apart = (mix((key ^ owner).view(np.uint64))).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.where(new, key, apart)), pa.array(owner), pa.array(level), pa.array(key, mask=new), pa.array(hub, mask=new)],
+                    ["meeting", "set_id", "level", "key", "hub"])
     return run
 
 
-def _sketch(shingles: np.ndarray, level: int) -> np.ndarray:
-    """One bit for each of 256 or more places: the parity of the shingles hashed to it."""
-    bits = 64 * 4 ** max(1, level)
-    odd = np.bincount((mix(shingles ^ _STEP[2]) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
-
-
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, _, sets in shingle_sets(batch.column(0)):
-            rows = [(_set_id(s), level, k == 0, len(s), _sketch(s, level), s.view(np.int64) if k == 0 else s[:0].view(np.int64))
-                    for s in sets if len(s) for k, level in enumerate(_levels(len(s)))]
-            if rows:
-                names = ["set_id", "level", "home", "n", "sketch", "shingles"]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (
-                        pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.list_(pa.int64()),
-                        pa.list_(pa.int64())), strict=True)], names)
+            yield pa.RecordBatch.from_arrays([pa.array([_set_id(s) for s in sets], pa.int64()),
+                                              pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["set_id", "shingles"])
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose exact Jaccard similarity is 3/4 or more."""
-    side = lambda c: sets.where("home").select(F.col("set_id").alias(c), F.col("n").alias(f"n_{c}"),
-                                               F.col("shingles").alias(f"s_{c}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    return (both.where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
-            .withColumn("common", F.size(F.array_intersect("s_a", "s_b")))
-            .where("100 * common >= 75 * (n_a + n_b - common)").select("a", "b").distinct())
+def _differing(a: str, b: str) -> Column:
+    """Places in which two bit sketches differ."""
+    return F.expr(f"aggregate(zip_with({a}, {b}, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
+
+
+def _close(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b), with their level, whose sizes and sketches allow a similarity of 3/4."""
+    side = lambda c: sketches.select(F.col("set_id").alias(c), "level", F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}"))
+    return (pairs.join(side("a"), ["a", "level"]).join(side("b"), ["b", "level"])
+            .where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)").where(7 * _differing("bits_a", "bits_b") <= F.expr("n_a + n_b"))
+            .select("a", "b").distinct())
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose exact Jaccard similarity is 3/4 or more, from the texts that ``holders`` names."""
+    pairs = stored(pairs, "pairs")
+    wanted = stored(pairs.select("a").union(pairs.select("b")).distinct().join(holders, F.col("a") == F.col("set_id"))
+                    .select("holder").distinct(), "holders")
+    sets = stored(docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi").select("text")
+                  .mapInArrow(_full_sets, "set_id long, shingles array<long>"), "shingle-sets")
+    side = lambda c: sets.select(F.col("set_id").alias(c), F.col("shingles").alias(f"s_{c}"))
+    return stored(pairs.join(side("a"), "a").join(side("b"), "b")
+                  .withColumn("common", F.size(F.array_intersect("s_a", "s_b")))
+                  .where("100 * common >= 75 * (size(s_a) + size(s_b) - common)").select("a", "b").distinct(), "links")
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -179,44 +194,37 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     summary = stored(docs.mapInArrow(
-        _summaries, f"doc_id {id_type}, n_shingles long, set_id long, common array<struct<shingle:long,n:long>>"),
-        "shingle-summary")
+        _summaries, f"doc_id {id_type}, n_shingles long, set_id long, common array<struct<shingle:long,n:long>>, "
+                    "sketches array<struct<level:int,bits:array<long>>>"), "shingle-summary")
+    known = summary.groupBy("set_id").agg(F.min("doc_id").alias("holder"), F.first("n_shingles").alias("n"), F.first("sketches").alias("sketches"))
+    sketches = stored(known.select("set_id", "n", F.explode("sketches").alias("s")).select("set_id", "n", "s.level", "s.bits"), "sketches")
+    holders = summary.groupBy("set_id").agg(F.min("doc_id").alias("holder"))
+
     # At most 2 / COMMON_SHARE times the mean number of shingles in a document.
     often = (summary.select(F.explode("common").alias("c")).groupBy("c.shingle").agg(F.sum("c.n").alias("n"))
              .where(F.col("n") >= COMMON_SHARE / 2 * summary.count()).select("shingle").toPandas())
     common = spark.sparkContext.broadcast(np.sort(often["shingle"].to_numpy(np.int64).view(np.uint64)))
 
     # Members that a task has already joined to a hub are dealt out evenly; hubs meet by key.
-    signed = docs.select("text").mapInArrow(_signatures(common), "key long, level int, set_id long, hub long")
-    meeting = F.when(F.col("set_id") == F.col("hub"), F.col("key")).otherwise(F.xxhash64("key", "set_id"))
-    shared = stored(signed.withColumn("meeting", meeting)
-                    .withColumn("hub", F.min("hub").over(Window.partitionBy("meeting")))
-                    .where("hub <> set_id").drop("meeting"), "shared-keys")
-    stars = shared.select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct()
-
-    wanted = shared.select("set_id").union(shared.select("hub")).distinct()
-    holders = (summary.groupBy("set_id").agg(F.min("doc_id").alias("holder")).join(wanted, "set_id")
-               .select("holder").distinct())
-    sets = stored(docs.join(holders, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi").select("text").mapInArrow(
-        _full_sets, "set_id long, level int, home boolean, n long, sketch array<long>, shingles array<long>"),
-        "shingle-sets").dropDuplicates(["set_id", "level"])
-    links = stored(_linked(stars, sets), "links")
-    roots = connected_components(links)
+    signed = docs.select("text").mapInArrow(_signatures(common), "meeting long, set_id long, level int, key long, hub long")
+    shared = stored(signed.withColumn("hub", F.min(F.coalesce("hub", "set_id")).over(Window.partitionBy("meeting")))
+                    .where("hub <> set_id").select(F.coalesce("key", "meeting").alias("key"), "level", "set_id", "hub"), "shared-keys")
+    stars = shared.select("level", F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct()
+    links = _linked(_close(stars, sketches), docs, holders)
+    roots = stored(connected_components(links), "roots")
 
     # Sets that share a key and are still apart.
     members = shared.select("key", "level", "set_id").union(shared.select("key", "level", F.col("hub"))).distinct()
     placed = (members.join(roots, F.col("set_id") == F.col("node"), "left")
               .select("key", "level", "set_id", F.coalesce("root", "set_id").alias("root")))
     split = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("key")
-    apart = stored(placed.join(split, "key").join(sets.select("set_id", "level", "n", "sketch"), ["set_id", "level"]),
-                   "apart")
+    apart = stored(placed.join(split, "key").join(sketches, ["set_id", "level"]), "apart")
     a, b = apart.alias("a"), apart.alias("b")
-    differing = F.expr("aggregate(zip_with(a.sketch, b.sketch, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
     rest = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.root") < F.col("b.root"))
                    & F.expr("4 * least(a.n, b.n) >= 3 * greatest(a.n, b.n)")
-                   & (7 * differing <= F.col("a.n") + F.col("b.n")))
+                   & (7 * _differing("a.bits", "b.bits") <= F.col("a.n") + F.col("b.n")))
             .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
-    roots = connected_components(links.union(_linked(rest, sets)))
+    roots = connected_components(links.union(_linked(rest, docs, holders)))
 
     placed = (summary.groupBy("set_id").agg(F.min("doc_id").alias("first"))
               .join(roots, F.col("set_id") == F.col("node"), "left")

@@ -60,7 +60,10 @@ def _phrases(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _phrase_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Phrases, with ``meeting``: where their triggers meet; null for repeats within this run of texts."""
+    """Phrases. One for each trigger meets those of other runs of texts by ``meeting``, the others are dealt out evenly.
+
+    ``trigger`` is set for triggers that repeat within the run.
+    """
     for batch in batches:
         for lo, _, data, offsets in text_slices(batch.column(1), 1 << 20):
             text, start, count, trigger, phrase = _phrases(data, offsets)
@@ -68,9 +71,9 @@ def _phrase_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             repeated, sent = times[back] > 1, np.zeros(len(trigger), bool)
             sent[first] = True
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(text + lo)), pa.array(start << 8 | count), pa.array(trigger.view(np.int64)),
-                pa.array(phrase.view(np.int64)), pa.array(repeated), pa.array(sent)],
-                ["row", "windows", "trigger", "phrase", "repeated", "sent"])
+                pa.array(np.where(sent, trigger, mix(trigger + np.arange(len(trigger), dtype=np.uint64))).view(np.int64)),
+                batch.column(0).take(pa.array(text + lo)), pa.array(start << 8 | count), pa.array(phrase.view(np.int64)),
+                pa.array(trigger.view(np.int64), mask=~repeated)], ["meeting", "row", "windows", "phrase", "trigger"])
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,13 +118,10 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     row = F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("row")
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).select(row, "text")
     kind = docs.schema["row"].dataType.simpleString()
-    phrases = docs.mapInArrow(_phrase_rows, f"row {kind}, windows long, trigger long, phrase long, repeated boolean, sent boolean")
-    # One phrase for each trigger and run of texts meets those of other runs; the others are dealt out evenly.
-    meeting = F.when(F.col("sent"), F.col("trigger")).otherwise(F.xxhash64("row", "windows"))
+    phrases = docs.mapInArrow(_phrase_rows, f"meeting long, row {kind}, windows long, phrase long, trigger long")
     repeated = stored(
-        phrases.withColumn("meeting", meeting)
-        .withColumn("times", F.count("*").over(Window.partitionBy("meeting")))
-        .where("repeated or times > 1").select("row", "windows", "trigger", "phrase").distinct(), "phrases")
+        phrases.withColumn("times", F.count("*").over(Window.partitionBy("meeting"))).where("trigger is not null or times > 1")
+        .select("row", "windows", F.coalesce("trigger", "meeting").alias("trigger"), "phrase"), "phrases")
 
     place = F.struct("row", "windows")
     dictionary = stored(repeated.groupBy("phrase").agg(F.min(place).alias("first"), F.min("trigger").alias("trigger")), "dictionary")
@@ -132,10 +132,10 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
              .where("x <> y").select("trigger"))
     wanted = (dictionary.join(mixed, "trigger").groupBy(F.col("first.row").alias("holder"))
               .agg(F.collect_list("first.windows").alias("wanted")))
-    windows = stored(docs.dropDuplicates(["row"]).join(wanted, F.col("row").eqNullSafe(F.col("holder"))).select("row", "text", "wanted")
-                     .mapInArrow(_window_rows, f"window long, row {kind}, start long"), "windows")
+    windows = (docs.join(wanted, F.col("row").eqNullSafe(F.col("holder"))).select("row", "text", "wanted")
+               .mapInArrow(_window_rows, f"window long, row {kind}, start long"))
     start = F.struct("row", "start")
-    single = (windows.join(windows.groupBy("window").agg(F.min(start).alias("first"), F.count("*").alias("n")).where("n > 1"), "window")
+    single = (windows.withColumn("first", F.min(start).over(Window.partitionBy("window")))
               .where(start > F.col("first")).select("row", (F.col("start") * 512 + LENGTH).alias("range")))
 
     ranges = later.union(single).groupBy(F.col("row").alias("holder")).agg(F.collect_list("range").alias("ranges"))

@@ -11,7 +11,7 @@ have a number of parts that follows the size band of the set.
 Order of the parts: those with an uncommon shingle first. A passage that many documents
 share thus gives no keys, unless it makes up most of a document.
 
-Within a key each set is compared with one hub. Only sets that are not connected after
+Within a key each set is compared with a few hubs. Only sets that are not connected after
 that are compared with each other, first by a bit sketch and then exactly. So no link
 between different components is lost, and a large group of copies costs one
 comparison for each member and hub instead of all pairs.
@@ -33,6 +33,8 @@ from rxlens.llm.storage import stored
 WORDS = 5
 #: A shingle is common when it occurs in this share of the documents.
 COMMON_SHARE = 0.005
+#: Times that the sets of a key are compared with another hub before all that are left are compared.
+HUB_TURNS = 1
 #: Bytes other than white space (space, tab to carriage return) make words.
 _WORD_BYTE = np.ones(256, bool)
 _WORD_BYTE[[32, 9, 10, 11, 12, 13]] = False
@@ -211,14 +213,27 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
                     .where("hub <> set_id").select(F.coalesce("key", "meeting").alias("key"), "level", "set_id", "hub"), "shared-keys")
     stars = shared.select("level", F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct()
     links = _linked(_close(stars, sketches), docs, holders)
-    roots = stored(connected_components(links), "roots")
-
-    # Sets that share a key and are still apart.
-    members = shared.select("key", "level", "set_id").union(shared.select("key", "level", F.col("hub"))).distinct()
-    placed = (members.join(roots, F.col("set_id") == F.col("node"), "left")
-              .select("key", "level", "set_id", F.coalesce("root", "set_id").alias("root")))
-    split = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("key")
-    apart = stored(placed.join(split, "key").join(sketches, ["set_id", "level"]), "apart")
+    members = stored(shared.select("key", "level", "set_id").union(shared.select("key", "level", F.col("hub"))).distinct(), "members")
+
+    def apart_by_key(links: DataFrame) -> DataFrame:
+        """Members of the keys that hold more than one component, with their component."""
+        roots = connected_components(links)
+        placed = (members.join(roots, F.col("set_id") == F.col("node"), "left")
+                  .select("key", "level", "set_id", F.coalesce("root", "set_id").alias("root")))
+        split = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("key")
+        return stored(placed.join(split, "key"), "apart")
+
+    # Other hubs join most of what the first one has missed.
+    apart = apart_by_key(links)
+    for turn in range(HUB_TURNS):
+        order = F.struct(F.xxhash64("set_id", F.lit(turn)), F.col("set_id").alias("b"), F.col("root").alias("other"))
+        hubs = apart.groupBy("key").agg(F.min(order).alias("hub")).select("key", "hub.b", "hub.other")
+        pairs = apart.join(hubs, "key").where("root <> other").select("level", F.col("set_id").alias("a"), "b").distinct()
+        links = links.union(_linked(_close(pairs, sketches), docs, holders))
+        apart = apart_by_key(links)
+
+    # What is still apart is compared in full.
+    apart = apart.join(sketches, ["set_id", "level"])
     a, b = apart.alias("a"), apart.alias("b")
     rest = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.root") < F.col("b.root"))
                    & F.expr("4 * least(a.n, b.n) >= 3 * greatest(a.n, b.n)")

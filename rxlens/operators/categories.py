@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,34 +40,26 @@ def category_correlation(sales: DataFrame, categories=None) -> DataFrame:
     """Sample Pearson correlation of every ordered pair of category unit columns.
 
     Each pair uses the rows where both values are present. The result is NULL with fewer
-    than two such rows or a constant column. One pass computes every pair's co-moments.
+    than two such rows or a constant column. Every row gives one small row per pair, and
+    one grouping computes the co-moments of all pairs.
     """
     cats = [c.name for c in resolve_categories(categories)]
-    aggs = []
-    for a, b in combinations(cats, 2):
-        aggs += [F.regr_sxy(F.col(b), F.col(a)).alias(f"sxy__{a}__{b}"),
-                 F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx__{a}__{b}"),
-                 F.regr_syy(F.col(b), F.col(a)).alias(f"syy__{a}__{b}")]
-    for a in cats:
-        aggs.append(F.regr_sxx(F.col(a), F.col(a)).alias(f"var__{a}"))
-    moments = sales.agg(*aggs)
-
-    def spread(c: str):
+    pairs = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("x"), F.col(b).alias("y"))
+                      for a, b in combinations_with_replacement(cats, 2)])
+    moments = sales.select(F.inline(pairs)).groupBy("a", "b").agg(
+        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+
+    def varies(c: str):
         # A spread counts only when positive and finite (NaN sorts above every number).
         return (F.col(c) > 0) & ~F.isnan(F.col(c))
 
-    def pair(a: str, b: str):
-        if a == b:
-            return F.when(spread(f"var__{a}"), F.lit(1.0))
-        x, y = (a, b) if cats.index(a) < cats.index(b) else (b, a)
-        sxx, syy = f"sxx__{x}__{y}", f"syy__{x}__{y}"
-        r = F.col(f"sxy__{x}__{y}") / F.sqrt(F.col(sxx) * F.col(syy))
-        return F.when(spread(sxx) & spread(syy) & ~F.isnan(r),
-                      F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-
+    r = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    corr = F.when(varies("sxx") & varies("syy") & ~F.isnan(r), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
     cells = [F.struct(F.lit(a).alias("category_a"), F.lit(b).alias("category_b"),
-                      pair(a, b).alias("corr")) for a in cats for b in cats]
-    return moments.select(F.inline(F.array(*cells)))
+                      *[F.lit(c).alias(n) for c, n in zip(sorted((a, b), key=cats.index), "ab", strict=True)])
+             for a in cats for b in cats]
+    grid = sales.sparkSession.range(1).select(F.inline(F.array(*cells)))
+    return grid.join(moments, ["a", "b"], "left").select("category_a", "category_b", corr.alias("corr"))
 
 
 def category_growth(sales: DataFrame, categories=None) -> DataFrame:

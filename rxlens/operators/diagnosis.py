@@ -36,8 +36,9 @@ def vocabulary_from_columns(columns: list[str], label: str = LABEL_COLUMN) -> li
     Every column except ``label`` is a symptom, wherever the label stands. Names are
     trimmed; empty names are skipped; two columns with the same trimmed name fail.
     """
-    if label not in [c.strip() for c in columns]:
-        raise ValueError(f"training table has no '{label}' column")
+    labels = [c for c in columns if c.strip() == label]
+    if len(labels) != 1:
+        raise ValueError(f"training table has {len(labels) or 'no'} '{label}' column{'s' * (len(labels) > 1)}")
     pairs: list[tuple[str, str]] = []
     seen: dict[str, str] = {}
     for c in columns:
@@ -71,6 +72,15 @@ def training_rows(training: DataFrame, label: str = LABEL_COLUMN) -> DataFrame:
         *[F.when(F.col(f"`{c}`") == 1, 1.0).otherwise(0.0).alias(name) for c, name in pairs])
 
 
+def _column_of(symptom: str) -> str:
+    """A column name for a symptom; the assembler reads a dot as a field of a struct."""
+    return symptom.replace("%", "%25").replace(".", "%2E")
+
+
+def _symptom_of(column: str) -> str:
+    return column.replace("%2E", ".").replace("%25", "%")
+
+
 @dataclass(frozen=True)
 class DiseaseModel:
     """A fitted classifier with its class labels and symptom vocabulary."""
@@ -85,7 +95,7 @@ class DiseaseModel:
 
     @property
     def vocabulary(self) -> list[str]:
-        return list(self.pipeline.stages[1].getInputCols())
+        return [_symptom_of(c) for c in self.pipeline.stages[1].getInputCols()]
 
     @property
     def classifier(self) -> NaiveBayesModel:
@@ -107,7 +117,8 @@ def train_disease_model(training: DataFrame, smoothing: float = 1.0,
     name. Priors are smoothed too: (n_c + s) / (N + K s).
     """
     rows = training_rows(training, label)
-    vocab = [c for c in rows.columns if c != LABEL_COLUMN]
+    vocab = [_column_of(c) for c in rows.columns if c != LABEL_COLUMN]
+    rows = rows.toDF(*[c if c == LABEL_COLUMN else _column_of(c) for c in rows.columns])
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol=LABEL_COLUMN, outputCol="label", stringOrderType="alphabetAsc"),
         VectorAssembler(inputCols=vocab, outputCol="features"),
@@ -137,7 +148,7 @@ def model_parameters(model: DiseaseModel, training: DataFrame,
 
 
 def _trimmed_entries(symptoms: Column) -> Column:
-    trimmed = F.transform(symptoms, lambda s: F.trim(s))
+    trimmed = F.transform(symptoms, lambda s: F.regexp_replace(s, r"^\s+|\s+$", ""))
     return F.array_distinct(F.filter(trimmed, lambda s: s.isNotNull()))
 
 
@@ -148,8 +159,9 @@ def encode_symptoms(cases: DataFrame, vocabulary: list[str]) -> DataFrame:
     counts distinct names, known or not; ``n_unknown`` those outside the vocabulary.
     """
     vocab = F.array(*[F.lit(v) for v in vocabulary])
-    entries = _trimmed_entries(F.col("symptoms"))
-    distinct = cases.select("case_id", "symptoms").dropDuplicates(["case_id"])
+    entries = F.col("entries")
+    distinct = (cases.select("case_id", "symptoms").dropDuplicates(["case_id"])
+                .select("case_id", _trimmed_entries(F.col("symptoms")).alias("entries")))
     return distinct.select(
         "case_id",
         F.transform(vocab, lambda v: F.when(F.array_contains(entries, v), 1).otherwise(0))

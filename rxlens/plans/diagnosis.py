@@ -11,24 +11,34 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxlens.operators import diagnosis
 from rxlens.operators.diagnosis import DiseaseModel
-from rxlens.session import checkpoint_root
+from rxlens.session import checkpoint_root, matching_paths
 from rxlens.sources.tables import read_table
 
 TRAINING_TABLE = "symptom_training"
 CASES_TABLE = "symptom_cases"
 RULES_TABLE = "medication_rules"
 
+# Written beside a model once all of it is stored.
+STORED_MARK = "stored"
+
 # Models already loaded by this application, by storage path: loading a pipeline runs
 # several small jobs, and jobs of one application share the stored model.
 _loaded: dict[tuple[str, str], DiseaseModel] = {}
 
 
 def model_path(spark: SparkSession, base_dir: str) -> str:
-    """Where the classifier trained on ``base_dir``'s training table is stored."""
-    key = hashlib.sha1(f"{base_dir.rstrip('/')}/{TRAINING_TABLE}".encode()).hexdigest()[:16]
+    """Where the classifier trained on ``base_dir``'s training table is stored.
+
+    A table whose files have changed gets another path, and so a new fit.
+    """
+    files = read_table(spark, base_dir, TRAINING_TABLE).select(
+        F.struct("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size").alias("file"))
+    state = files.distinct().agg(F.bit_xor(F.xxhash64("file"))).first()[0]
+    key = hashlib.sha1(f"{base_dir.rstrip('/')}/{TRAINING_TABLE} {state}".encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/rxlens/models/disease_nb-{key}"
 
 
@@ -37,6 +47,7 @@ def fit_and_store_model(spark: SparkSession, base_dir: str) -> str:
     model = diagnosis.train_disease_model(read_table(spark, base_dir, TRAINING_TABLE))
     path = model_path(spark, base_dir)
     model.save(path)
+    spark.range(1).write.parquet(f"{path}/{STORED_MARK}")
     _loaded.pop((spark.sparkContext.applicationId, path), None)
     return path
 
@@ -46,10 +57,9 @@ def stored_model(spark: SparkSession, base_dir: str) -> DiseaseModel:
     path = model_path(spark, base_dir)
     key = (spark.sparkContext.applicationId, path)
     if key not in _loaded:
-        try:
-            _loaded[key] = DiseaseModel.load(path)
-        except Exception:  # no model stored yet for this training table
-            _loaded[key] = DiseaseModel.load(fit_and_store_model(spark, base_dir))
+        if not matching_paths(spark, f"{path}/{STORED_MARK}/_SUCCESS"):
+            fit_and_store_model(spark, base_dir)
+        _loaded[key] = DiseaseModel.load(path)
     return _loaded[key]
 
 
@@ -62,7 +72,7 @@ def encode_symptoms(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per distinct case: 0/1 vector over the vocabulary and name counts."""
     training = read_table(spark, base_dir, TRAINING_TABLE)
     vocab = [name for _, name in diagnosis.vocabulary_from_columns(training.columns)]
-    return diagnosis.encode_symptoms(read_table(spark, base_dir, CASES_TABLE, spread=True), vocab)
+    return diagnosis.encode_symptoms(read_table(spark, base_dir, CASES_TABLE), vocab)
 
 
 def disease_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,13 +84,13 @@ def disease_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def disease_batch_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every distinct case; only cases with exactly ``required`` names get a disease."""
-    return diagnosis.predict_disease(read_table(spark, base_dir, CASES_TABLE, spread=True),
+    return diagnosis.predict_disease(read_table(spark, base_dir, CASES_TABLE),
                                      stored_model(spark, base_dir))
 
 
 def unknown_symptoms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Submitted symptom names the stored model does not know, with case counts."""
-    return diagnosis.unknown_symptoms(read_table(spark, base_dir, CASES_TABLE, spread=True),
+    return diagnosis.unknown_symptoms(read_table(spark, base_dir, CASES_TABLE),
                                       stored_model(spark, base_dir).vocabulary)
 
 

@@ -13,24 +13,30 @@ log = logging.getLogger(__name__)
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). When the
-    session names none, a folder under the session's warehouse directory is used and
-    registered as the checkpoint directory, so lineage cuts and job outputs land on the
-    same storage the cluster already writes tables to.
+    This is the folder in ``spark.checkpoint.dir``, the same for every application, or else the
+    parent of the context's own checkpoint folder. When the session names none, a folder
+    under the warehouse directory is used and registered as the checkpoint directory.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root, own = spark.conf.get("spark.checkpoint.dir", None), sc.getCheckpointDir()
+    if not root and own:
+        root = own.rstrip("/").rpartition("/")[0]
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        sc.setCheckpointDir(f"{warehouse}/_rxlens_checkpoints")
-        root = sc.getCheckpointDir()
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_rxlens_checkpoints"
         log.warning("spark.checkpoint.dir is not set; using %s", root)
-    elif not sc.getCheckpointDir():
+    if not own:
         sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing files and folders that match a path pattern, on any storage Spark reads."""
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of the job called ``name``."""
     return f"{checkpoint_root(spark)}/rxlens/{name}-{uuid.uuid4().hex[:12]}"

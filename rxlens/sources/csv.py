@@ -10,20 +10,22 @@ from rxlens.sources.ingest import REQUIRED_SALES_COLUMNS, SUPPLIED_TOTALS
 from rxlens.sources.tables import require_columns
 
 # Text read as a missing value in any column.
-MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
+MISSING_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+                  "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
 NUMERIC_COLUMNS = (*CATEGORY_NAMES, *SUPPLIED_TOTALS)
 
 
-def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_sales_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Till rows from CSV, columns bound by header name; extra columns pass through.
 
     Every field is read as text, missing-value tokens become NULL, and unit and total
     columns are cast to DOUBLE by name (text that is not a number becomes NULL). The sale
     time stays text for the ingest to parse. Required columns are checked from the
-    header before any row is read.
+    header before any row is read. Quoted text may hold line breaks, for which each file is read by
+    one task; files without them are split over tasks when ``multi_line`` is off.
     """
-    raw = (spark.read.option("header", True).option("escape", '"')
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
            .option("inferSchema", False).option("enforceSchema", False).csv(path))
     require_columns(raw, REQUIRED_SALES_COLUMNS, f"sales CSV {path}")
 

@@ -56,11 +56,15 @@ def split_readable(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _price_columns(df: DataFrame, cats: tuple[Category, ...]) -> dict[str, Column]:
-    """Cost, total and price expressions; supplied total columns are kept as given."""
+    """Cost, total and price expressions.
+
+    Supplied total columns are kept as given, unless only some categories are wanted: they
+    cover all categories.
+    """
     units = [F.col(c.name) for c in cats]
     costs = {c.cost_column: F.col(c.name) * F.lit(c.unit_price) for c in cats}
     out: dict[str, Column] = dict(costs)
-    present = set(df.columns)
+    present = set(df.columns) if len(cats) == len(resolve_categories(None)) else set()
     # Units skip nulls; a cost is NULL as soon as one category's cost is NULL.
     total_units = sum((F.coalesce(u, F.lit(0.0)) for u in units[1:]),
                       F.coalesce(units[0], F.lit(0.0)))

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxlens.functions.expressions import sum_or_zero
+from rxlens.session import matching_paths
 from rxlens.sources.ingest import SALES_CTE, enrich_sales, split_readable
 
 
@@ -77,9 +78,8 @@ def _start_running_totals(aggregated: DataFrame, paths: StreamPaths, available_n
 
 def latest_version(spark: SparkSession, folder: str) -> DataFrame:
     """The most recent complete result written by a running-totals stream."""
-    versions = spark.read.parquet(folder)
-    newest = versions.agg(F.max("batch")).scalar()
-    return versions.where(F.col("batch") == newest).drop("batch")
+    written = matching_paths(spark, f"{folder}/batch=*/_SUCCESS")
+    return spark.read.parquet(written[-1].rpartition("/")[0])
 
 
 def daily_revenue_totals(enriched: DataFrame) -> DataFrame:
@@ -132,11 +132,28 @@ def hourly_windows(enriched: DataFrame, lateness: str = "1 day") -> DataFrame:
                     "transactions", "total_sales", "total_units"))
 
 
+def _arrived_early() -> Column:
+    return F.coalesce(F.col("datum") > F.col("received_at"), F.lit(False))
+
+
+def start_early_arrivals(stream: DataFrame, paths: StreamPaths, available_now: bool = True,
+                         processing_time: str | None = None) -> StreamingQuery:
+    """Append the rows that arrived before their sale time to a table for follow-up."""
+    writer = (enrich_sales(stream).where(_arrived_early()).writeStream
+              .outputMode("append").format("parquet").option("path", paths.output))
+    return _start(writer, paths, available_now, processing_time)
+
+
 def start_hourly_windows(stream: DataFrame, paths: StreamPaths, lateness: str = "1 day",
                          available_now: bool = True,
                          processing_time: str | None = None) -> StreamingQuery:
-    """Append each closed hourly window once, to a Parquet table (exactly once)."""
-    writer = (hourly_windows(enrich_sales(stream), lateness).writeStream
+    """Append each closed hourly window once, to a Parquet table (exactly once).
+
+    Rows that arrived before their sale time have a misread time. One of them would move the
+    watermark ahead and close windows too soon, so they are left to ``start_early_arrivals``.
+    """
+    on_time = enrich_sales(stream).where(~_arrived_early())
+    writer = (hourly_windows(on_time, lateness).writeStream
               .outputMode("append").format("parquet").option("path", paths.output))
     return _start(writer, paths, available_now, processing_time)
 

@@ -31,11 +31,14 @@ CASES_SCHEMA = StructType([
 
 def landing_stream(spark: SparkSession, folder: str, pattern: str, schema: StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files named like ``pattern`` in ``folder``, read as a stream, oldest first."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Parquet tables named like ``pattern`` in ``folder``, read as a stream, oldest first.
+
+    A table may be one file or a folder of part files.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def till_stream(spark: SparkSession, folder: str, pattern: str = "pharmacy_sales*.parquet",

@@ -11,6 +11,7 @@ import datetime as dt
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from rxlens.catalog import CATEGORY_NAMES
 from rxlens.operators.diagnosis import predict_disease, train_disease_model
 from rxlens.sources.ingest import enrich_sales, unreadable_rows
 from rxlens.streaming import cases as case_jobs
@@ -114,15 +115,27 @@ def test_hourly_windows_drop_rows_later_than_the_allowance(spark, tmp_path):
     paths = sales_jobs.StreamPaths(str(tmp_path / "out"), str(tmp_path / "ck"))
     first = ["2024-01-05 10:15:00", "2024-01-05 10:45:00", "2024-01-08 09:00:00"]
     spark.createDataFrame(rows(first), schema).toPandas().to_parquet(
-        landing / "pharmacy_sales-000.parquet")
+        landing / "pharmacy_sales-000.parquet", coerce_timestamps="us")
     sales_jobs.start_hourly_windows(till_stream(spark, str(landing)), paths,
                                     lateness="1 day").awaitTermination()
-    late = ["2024-01-05 10:30:00", "2024-01-08 09:30:00"]
+    # The second batch also has a time after its arrival, which must not move the watermark.
+    late = ["2024-01-05 10:30:00", "2024-01-08 09:30:00", "2024-10-01 00:00:00"]
     spark.createDataFrame(rows(late), schema).toPandas().to_parquet(
-        landing / "pharmacy_sales-001.parquet")
+        landing / "pharmacy_sales-001.parquet", coerce_timestamps="us")
     sales_jobs.start_hourly_windows(till_stream(spark, str(landing)), paths,
                                     lateness="1 day").awaitTermination()
     got = {r.window_start: r.transactions for r in spark.read.parquet(paths.output).collect()}
     # The 10:00 window of Jan 5 closed before the late row came; it keeps two rows.
     assert got[dt.datetime(2024, 1, 5, 10)] == 2
     assert dt.datetime(2024, 1, 8, 9) not in got
+
+
+def test_times_after_arrival_go_to_a_table_of_their_own(spark, tmp_path):
+    schema = ", ".join(["datum STRING", "received_at TIMESTAMP_NTZ", *[f"{c} DOUBLE" for c in CATEGORY_NAMES]])
+    # Made-up till rows: the second time lies months after its arrival.
+    rows = [(t, dt.datetime(2024, 4, 11), *[1.0] * len(CATEGORY_NAMES)) for t in ("2024-04-10 10:00:00", "2024-10-04 10:00:00")]
+    table = tmp_path / "pharmacy_sales.parquet"
+    spark.createDataFrame(rows, schema).repartition(2).write.parquet(str(table))
+    paths = sales_jobs.StreamPaths(str(tmp_path / "out"), str(tmp_path / "ck"))
+    sales_jobs.start_early_arrivals(till_stream(spark, str(tmp_path)), paths).awaitTermination()
+    assert [r.datum for r in spark.read.parquet(paths.output).collect()] == [dt.datetime(2024, 10, 4, 10)]

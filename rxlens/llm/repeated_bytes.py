@@ -6,7 +6,7 @@ windows with the same trigger make a phrase. Equal windows have equal triggers a
 they stand, so only phrases with a repeated trigger can hold repeated windows. Of those, equal
 phrases form a dictionary that keeps each one's first place, and all windows of a later
 occurrence are repeats. Windows are compared one by one only between different phrases
-that share a trigger: at the borders of repeated passages.
+that share a trigger and some 75 bytes around it: at the borders of repeated passages.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ from rxlens.llm.storage import stored
 LENGTH = 100
 GRAM = 24
 _PLACE = np.uint64((1 << 24) - 1)
+#: First and last start of a window, counted from its trigger, in three zones. The windows of a zone have a core in common.
+_ZONES = ((GRAM - LENGTH, -51), (-50, -26), (-25, 0))
+_CORE_BITS = 21
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -37,10 +40,23 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return x
 
 
+def _cores(hashes: SpanHash, first: np.ndarray, count: np.ndarray, trigger: np.ndarray) -> np.ndarray:
+    """Short hashes of what all windows of a zone have in common, side by side in one number."""
+    packed = np.zeros(len(first), np.uint64)
+    for low, high in _ZONES:
+        used = (first <= trigger + high) & (first + count > trigger + low)
+        core = hashes.of(np.where(used, trigger + high, 0), np.where(used, trigger + low + LENGTH, 0))
+        packed = packed << np.uint64(_CORE_BITS) | core >> np.uint64(64 - _CORE_BITS)
+    return packed
+
+
 def _phrases(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Of every phrase: text number, first window's start, number of windows, trigger and phrase hash."""
+    """Of every phrase: text number, packed windows, trigger, phrase hash and cores.
+
+    Windows are packed as the first one's start, the bytes from there to the trigger, and their number.
+    """
     if len(data) < LENGTH:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.uint64, np.uint64))
     hashes = SpanHash(data)
     at = np.arange(len(data) - GRAM + 1)
     grams = hashes.of(at, at + GRAM)
@@ -56,7 +72,8 @@ def _phrases(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     count = np.diff(np.append(new, len(starts)))
     first, trigger = starts[new], trigger[new]
     phrase = mix(hashes.of(first, first + count - 1 + LENGTH) + (trigger - first).astype(np.uint64))
-    return text[new], first - offsets[text[new]], count, grams[trigger], phrase
+    windows = first - offsets[text[new]] << 16 | trigger - first << 8 | count
+    return text[new], windows, grams[trigger], phrase, _cores(hashes, first, count, trigger)
 
 
 def _phrase_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,14 +83,15 @@ def _phrase_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in batches:
         for lo, _, data, offsets in text_slices(batch.column(1), 1 << 20):
-            text, start, count, trigger, phrase = _phrases(data, offsets)
+            text, windows, trigger, phrase, cores = _phrases(data, offsets)
             _, first, back, times = np.unique(trigger, return_index=True, return_inverse=True, return_counts=True)
             repeated, sent = times[back] > 1, np.zeros(len(trigger), bool)
             sent[first] = True
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.where(sent, trigger, mix(trigger + np.arange(len(trigger), dtype=np.uint64))).view(np.int64)),
-                batch.column(0).take(pa.array(text + lo)), pa.array(start << 8 | count), pa.array(phrase.view(np.int64)),
-                pa.array(trigger.view(np.int64), mask=~repeated)], ["meeting", "row", "windows", "phrase", "trigger"])
+                batch.column(0).take(pa.array(text + lo)), pa.array(windows), pa.array(phrase.view(np.int64)),
+                pa.array(cores.view(np.int64)), pa.array(trigger.view(np.int64), mask=~repeated)],
+                ["meeting", "row", "windows", "phrase", "cores", "trigger"])
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,6 +111,19 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 batch.column(0).take(pa.array(text + lo)), pa.array(first)], ["window", "row", "start"])
 
 
+def _zone_pieces(phrases: DataFrame) -> DataFrame:
+    """The windows of each phrase by zone: ``core``, ``phrase``, ``row`` and ``piece`` (first start and number)."""
+    start, ahead, count = F.shiftright("windows", 16), F.shiftright("windows", 8).bitwiseAND(255), F.col("windows").bitwiseAND(255)
+    zones = []
+    for k, (low, high) in enumerate(_ZONES):
+        core = F.shiftright("cores", _CORE_BITS * (len(_ZONES) - 1 - k)).bitwiseAND((1 << _CORE_BITS) - 1)
+        begin, end = F.greatest(F.lit(0), ahead + low), F.least(count, ahead + high + 1)
+        zones.append(F.struct(F.xxhash64("trigger", F.lit(k), core).alias("core"), (end - begin).alias("n"),
+                              ((start + begin) * 256 + end - begin).alias("piece")))
+    return (phrases.select("phrase", "row", F.explode(F.array(*zones)).alias("zone")).where("zone.n > 0")
+            .select("zone.core", "phrase", "row", "zone.piece"))
+
+
 def _cut(text: bytes, ranges: list[int]) -> tuple[int, int, bytes]:
     """Removed bytes, removed runs and what is left; ranges are packed as start and length."""
     if not ranges:
@@ -118,20 +149,22 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     row = F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("row")
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).select(row, "text")
     kind = docs.schema["row"].dataType.simpleString()
-    phrases = docs.mapInArrow(_phrase_rows, f"meeting long, row {kind}, windows long, phrase long, trigger long")
+    phrases = docs.mapInArrow(_phrase_rows, f"meeting long, row {kind}, windows long, phrase long, cores long, trigger long")
     repeated = stored(
         phrases.withColumn("times", F.count("*").over(Window.partitionBy("meeting"))).where("trigger is not null or times > 1")
-        .select("row", "windows", F.coalesce("trigger", "meeting").alias("trigger"), "phrase"), "phrases")
+        .select("row", "windows", F.coalesce("trigger", "meeting").alias("trigger"), "phrase", "cores"), "phrases")
 
     place = F.struct("row", "windows")
-    dictionary = stored(repeated.groupBy("phrase").agg(F.min(place).alias("first"), F.min("trigger").alias("trigger")), "dictionary")
+    dictionary = stored(repeated.groupBy("phrase").agg(F.min(place).alias("first"), F.min("trigger").alias("trigger"), F.min("cores").alias("cores")), "dictionary")
     later = (repeated.join(dictionary.select("phrase", "first"), "phrase").where(place > F.col("first"))
-             .select("row", F.expr(f"(shiftright(windows, 8) * 512) + (windows & 255) + {LENGTH - 1}").alias("range")))
-
-    mixed = (dictionary.groupBy("trigger").agg(F.min("phrase").alias("x"), F.max("phrase").alias("y"))
-             .where("x <> y").select("trigger"))
-    wanted = (dictionary.join(mixed, "trigger").groupBy(F.col("first.row").alias("holder"))
-              .agg(F.collect_list("first.windows").alias("wanted")))
+             .select("row", F.expr(f"(shiftright(windows, 16) * 512) + (windows & 255) + {LENGTH - 1}").alias("range")))
+
+    several = lambda rows, key: (rows.groupBy(key).agg(F.min("phrase").alias("x"), F.max("phrase").alias("y"))
+                                 .where("x <> y").select(key))
+    mixed = dictionary.join(several(dictionary, "trigger"), "trigger").select("trigger", "phrase", "cores", "first.*")
+    pieces = stored(_zone_pieces(mixed), "pieces")
+    wanted = (pieces.join(several(pieces, "core"), "core").groupBy(F.col("row").alias("holder"))
+              .agg(F.collect_list("piece").alias("wanted")))
     windows = (docs.join(wanted, F.col("row").eqNullSafe(F.col("holder"))).select("row", "text", "wanted")
                .mapInArrow(_window_rows, f"window long, row {kind}, start long"))
     start = F.struct("row", "start")

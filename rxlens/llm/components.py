@@ -16,12 +16,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     names. Each round points all larger neighbours of a node at its smallest neighbour
     and then does the same among the smaller ones, so chains shorten by a constant factor.
     Minima are aggregated before they are joined back; no node's neighbours are gathered.
+    It ends when every node stands once: as a root, or as a leaf with one root.
     """
     edges = stored(links.where("a is not null and b is not null and a <> b")
                    .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "components")
-    state = None
-    while True:
+    places = lambda: edges.select("a").union(edges.select("b").distinct())
+    while not places().groupBy("a").count().where("count > 1").isEmpty():
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("m")).select(
             F.col("a").alias("k"), F.least("a", "m").alias("m"))
@@ -34,9 +35,5 @@ def connected_components(links: DataFrame) -> DataFrame:
                                            F.struct(F.col("a").alias("a"), F.col("m").alias("b")))).alias("e"))
                  .select("e.*").where("a <> b").distinct())
         edges = stored(small, "components")
-        now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if now == state:
-            break
-        state = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         edges.select("b", "b").distinct())

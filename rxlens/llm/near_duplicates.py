@@ -33,7 +33,7 @@ from rxlens.llm.storage import stored
 WORDS = 5
 #: A shingle is common when it occurs in this share of the documents.
 COMMON_SHARE = 0.005
-#: Times that the sets of a key are compared with another hub before all that are left are compared.
+#: Times that the sets of each key are compared with another hub, drawn for that key, before all that are left are compared.
 HUB_TURNS = 1
 #: Bytes other than white space (space, tab to carriage return) make words.
 _WORD_BYTE = np.ones(256, bool)
@@ -212,25 +212,29 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     shared = stored(signed.withColumn("hub", F.min(F.coalesce("hub", "set_id")).over(Window.partitionBy("meeting")))
                     .where("hub <> set_id").select(F.coalesce("key", "meeting").alias("key"), "level", "set_id", "hub"), "shared-keys")
     stars = shared.select("level", F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct()
-    links = _linked(_close(stars, sketches), docs, holders)
+    roots = connected_components(_linked(_close(stars, sketches), docs, holders))
     members = stored(shared.select("key", "level", "set_id").union(shared.select("key", "level", F.col("hub"))).distinct(), "members")
 
-    def apart_by_key(links: DataFrame) -> DataFrame:
+    def joined(roots: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The components after the links among ``pairs`` are added."""
+        known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        return connected_components(known.union(_linked(pairs, docs, holders)))
+
+    def apart_by_key(roots: DataFrame) -> DataFrame:
         """Members of the keys that hold more than one component, with their component."""
-        roots = connected_components(links)
         placed = (members.join(roots, F.col("set_id") == F.col("node"), "left")
                   .select("key", "level", "set_id", F.coalesce("root", "set_id").alias("root")))
         split = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("key")
         return stored(placed.join(split, "key"), "apart")
 
-    # Other hubs join most of what the first one has missed.
-    apart = apart_by_key(links)
+    # A set meets a different hub under each of its keys; that joins most of what the first hub has missed.
+    apart = apart_by_key(roots)
     for turn in range(HUB_TURNS):
-        order = F.struct(F.xxhash64("set_id", F.lit(turn)), F.col("set_id").alias("b"), F.col("root").alias("other"))
+        order = F.struct(F.xxhash64("key", "set_id", F.lit(turn)), F.col("set_id").alias("b"), F.col("root").alias("other"))
         hubs = apart.groupBy("key").agg(F.min(order).alias("hub")).select("key", "hub.b", "hub.other")
         pairs = apart.join(hubs, "key").where("root <> other").select("level", F.col("set_id").alias("a"), "b").distinct()
-        links = links.union(_linked(_close(pairs, sketches), docs, holders))
-        apart = apart_by_key(links)
+        roots = joined(roots, _close(pairs, sketches))
+        apart = apart_by_key(roots)
 
     # What is still apart is compared in full.
     apart = apart.join(sketches, ["set_id", "level"])
@@ -239,7 +243,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
                    & F.expr("4 * least(a.n, b.n) >= 3 * greatest(a.n, b.n)")
                    & (7 * _differing("a.bits", "b.bits") <= F.col("a.n") + F.col("b.n")))
             .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
-    roots = connected_components(links.union(_linked(rest, docs, holders)))
+    roots = joined(roots, rest)
 
     placed = (summary.groupBy("set_id").agg(F.min("doc_id").alias("first"))
               .join(roots, F.col("set_id") == F.col("node"), "left")

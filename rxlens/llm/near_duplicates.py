@@ -78,8 +78,8 @@ def _parts(level: int) -> int:
 
 
 def _sketch(shingles: np.ndarray, level: int) -> np.ndarray:
-    """One bit for each of 256 or more places: the parity of the shingles hashed to it."""
-    bits = 64 * 4 ** max(1, level)
+    """One bit for each of 1024 or more places: the parity of the shingles hashed to it."""
+    bits = 256 * 4 ** max(1, level)
     odd = np.bincount((mix(shingles ^ _STEP[2]) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
@@ -159,6 +159,12 @@ def _differing(a: str, b: str) -> Column:
     return F.expr(f"aggregate(zip_with({a}, {b}, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
 
 
+def _folded(bits: str) -> Column:
+    """The sketch with a quarter of the places, as if the shingles had been hashed to those."""
+    return F.expr(f"transform(slice({bits}, 1, size({bits}) div 4), (x, i) -> x ^ {bits}[i + size({bits}) div 4]"
+                  f" ^ {bits}[i + size({bits}) div 2] ^ {bits}[i + 3 * size({bits}) div 4])")
+
+
 def _close(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pairs (a, b), with their level, whose sizes and sketches allow a similarity of 3/4."""
     side = lambda c: sketches.select(F.col("set_id").alias(c), "level", F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}"))
@@ -236,11 +242,12 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
         roots = joined(roots, _close(pairs, sketches))
         apart = apart_by_key(roots)
 
-    # What is still apart is compared in full.
-    apart = apart.join(sketches, ["set_id", "level"])
+    # What is still apart is compared in full, by the folded sketches first.
+    apart = apart.join(sketches, ["set_id", "level"]).withColumn("folded", _folded("bits"))
     a, b = apart.alias("a"), apart.alias("b")
     rest = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.root") < F.col("b.root"))
                    & F.expr("4 * least(a.n, b.n) >= 3 * greatest(a.n, b.n)")
+                   & (7 * _differing("a.folded", "b.folded") <= F.col("a.n") + F.col("b.n"))
                    & (7 * _differing("a.bits", "b.bits") <= F.col("a.n") + F.col("b.n")))
             .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
     roots = joined(roots, rest)

@@ -166,11 +166,33 @@ def _folded(bits: str) -> Column:
 
 
 def _close(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The pairs (a, b), with their level, whose sizes and sketches allow a similarity of 3/4."""
-    side = lambda c: sketches.select(F.col("set_id").alias(c), "level", F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}"))
-    return (pairs.join(side("a"), ["a", "level"]).join(side("b"), ["b", "level"])
-            .where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)").where(7 * _differing("bits_a", "bits_b") <= F.expr("n_a + n_b"))
-            .select("a", "b").distinct())
+    """The pairs (a, b), with their level, whose sizes and sketches allow a similarity of 3/4.
+
+    Few pairs pass the folded sketches, so the long ones travel for those alone.
+    """
+    for bits in ("folded", "bits"):
+        side = lambda c, bits=bits: sketches.select(F.col("set_id").alias(c), "level", F.col("n").alias(f"n_{c}"), F.col(bits).alias(f"bits_{c}"))
+        pairs = (pairs.join(side("a"), ["a", "level"]).join(side("b"), ["b", "level"])
+                 .where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)").where(7 * _differing("bits_a", "bits_b") <= F.expr("n_a + n_b"))
+                 .select("level", "a", "b"))
+    return pairs.select("a", "b").distinct()
+
+
+def _close_by_key(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The same for all sets that share a key and are in different components.
+
+    ``members`` has ``key``, ``level``, ``set_id`` and ``root``. The folded sketches choose the
+    keys that hold such a pair at all; only the members of those are compared by the long ones.
+    """
+    for bits in ("folded", "bits"):
+        known = members.join(sketches.select("set_id", "level", "n", F.col(bits).alias("bits")), ["set_id", "level"])
+        a, b = known.alias("a"), known.alias("b")
+        similar = ((F.col("a.key") == F.col("b.key")) & (F.col("a.root") < F.col("b.root"))
+                   & F.expr("4 * least(a.n, b.n) >= 3 * greatest(a.n, b.n)")
+                   & (7 * _differing("a.bits", "b.bits") <= F.col("a.n") + F.col("b.n")))
+        if bits == "folded":
+            members = stored(members.join(a.join(b, similar, "left_semi").select("key").distinct(), "key", "left_semi"), "close-members")
+    return a.join(b, similar).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFrame:
@@ -205,7 +227,8 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
         _summaries, f"doc_id {id_type}, n_shingles long, set_id long, common array<struct<shingle:long,n:long>>, "
                     "sketches array<struct<level:int,bits:array<long>>>"), "shingle-summary")
     known = summary.groupBy("set_id").agg(F.min("doc_id").alias("holder"), F.first("n_shingles").alias("n"), F.first("sketches").alias("sketches"))
-    sketches = stored(known.select("set_id", "n", F.explode("sketches").alias("s")).select("set_id", "n", "s.level", "s.bits"), "sketches")
+    sketches = stored(known.select("set_id", "n", F.explode("sketches").alias("s")).select("set_id", "n", "s.level", "s.bits")
+                      .withColumn("folded", _folded("bits")), "sketches")
     holders = summary.groupBy("set_id").agg(F.min("doc_id").alias("holder"))
 
     # At most 2 / COMMON_SHARE times the mean number of shingles in a document.
@@ -242,15 +265,8 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
         roots = joined(roots, _close(pairs, sketches))
         apart = apart_by_key(roots)
 
-    # What is still apart is compared in full, by the folded sketches first.
-    apart = apart.join(sketches, ["set_id", "level"]).withColumn("folded", _folded("bits"))
-    a, b = apart.alias("a"), apart.alias("b")
-    rest = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.root") < F.col("b.root"))
-                   & F.expr("4 * least(a.n, b.n) >= 3 * greatest(a.n, b.n)")
-                   & (7 * _differing("a.folded", "b.folded") <= F.col("a.n") + F.col("b.n"))
-                   & (7 * _differing("a.bits", "b.bits") <= F.col("a.n") + F.col("b.n")))
-            .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
-    roots = joined(roots, rest)
+    # What is still apart is compared in full.
+    roots = joined(roots, _close_by_key(apart, sketches))
 
     placed = (summary.groupBy("set_id").agg(F.min("doc_id").alias("first"))
               .join(roots, F.col("set_id") == F.col("node"), "left")

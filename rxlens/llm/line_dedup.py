@@ -53,14 +53,26 @@ def _line_id(words: np.ndarray) -> np.uint64:
     return _sequence_hash(words)[-1]
 
 
-def _end_keys(words: np.ndarray) -> list[int]:
-    """Hashes of a line's first and last words, as many as a line one word shorter or longer has too."""
-    n = len(words)
-    if n < MIN_NEAR_WORDS:
-        return []
-    sizes = {1 << (m.bit_length() - 2) for m in (n, max(n - 1, MIN_NEAR_WORDS))}
-    ends = [(s, k, part) for s in sizes for k, part in enumerate((words[:s], words[n - s:]))]
-    return [int(x) for x in mix(np.array([_line_id(part) + np.uint64(2 * s + k) for s, k, part in ends], np.uint64)).view(np.int64)]
+def _line_keys(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    """For lines that start at the words ``first``: their ids and their end keys.
+
+    End keys are hashes of a line's first and last words, as many as a line one word shorter or longer has too.
+    """
+    sums = _sequence_hash(words)
+    back = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(len(words), _INVERSE)]))
+    span = lambda a, b: (sums[b] - sums[a]) * back[a]
+    start, stop = first[:-1], first[1:]
+    n = stop - start
+    ids, long = span(start, stop), np.flatnonzero(n >= MIN_NEAR_WORDS)
+    start, stop = start[long], stop[long]
+    size, shorter = (1 << (np.frexp(m)[1].astype(np.int64) - 2) for m in (n[long], np.maximum(n[long] - 1, MIN_NEAR_WORDS)))
+    ends = np.stack([span(a, b) + (2 * s + k).astype(np.uint64) for s in (size, shorter)
+                     for k, (a, b) in enumerate(((start, start + s), (stop - s, stop)))], axis=1)
+    wanted = np.ones(ends.shape, bool)
+    wanted[:, 2:] = (size != shorter)[:, None]
+    offsets = np.zeros(len(n) + 1, np.int32)
+    offsets[long + 1] = wanted.sum(axis=1)
+    return ids, pa.ListArray.from_arrays(pa.array(np.cumsum(offsets, dtype=np.int32)), pa.array(mix(ends[wanted]).view(np.int64)))
 
 
 def _variants(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,12 +86,10 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lo, _, data, offsets in text_slices(batch.column(1)):
             text, number, words, first = _lines(data, offsets)
-            parts = [words[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
+            ids, ends = _line_keys(words, first)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(text + lo)), pa.array(number.astype(np.int32)),
-                pa.array([len(p) for p in parts], pa.int32()),
-                pa.array(np.array([_line_id(p) for p in parts], np.uint64).view(np.int64)),
-                pa.array([_end_keys(p) for p in parts], pa.list_(pa.int64())),
+                pa.array(np.diff(first).astype(np.int32)), pa.array(ids.view(np.int64)), ends,
             ], ["at", "line", "n_words", "line_id", "ends"])
 
 

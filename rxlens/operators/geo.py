@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rxlens.catalog import DEFAULT_LAT, DEFAULT_LON, resolve_categories
 from rxlens.functions.expressions import arg_max_category, round_half_even, sum_or_zero
 from rxlens.operators.common import catalog_frame, to_long, total_of, unit_sums
+from rxlens.session import stored
 from rxlens.sources.ingest import SALES_CTE
 from rxlens.sqlparts import (
     CATALOG_ROWS_SQL,
@@ -175,13 +176,16 @@ def category_highlights(sales: DataFrame, category: str = "n02be",
                         peers: list[str] | None = None) -> DataFrame:
     """Best state, best place and share of a peer group for one category, as one row.
 
-    Ties go to the smaller state code, then the smaller (state, city).
+    Ties go to the smaller state code, then the smaller (state, city). The rows are aggregated
+    once, by place with missing keys kept, and every figure comes from that.
     """
     (cat,) = resolve_categories([category])
     peer_cats = resolve_categories(peers if peers is not None else
                                    ["anti_inflammatory_acetic_acid",
                                     "anti_inflammatory_propionic_acid",
                                     "salicylic_acid_analgesics", "n02be"])
+    names = dict.fromkeys([cat.name, *[c.name for c in peer_cats]])
+    sales = stored(sales.groupBy("state", "city").agg(*unit_sums(list(names))), "place-units")
     states = (sales.where(F.col("state").isNotNull()).groupBy("state")
               .agg(sum_or_zero(cat.name).alias("units")))
     best_state = states.agg(F.min_by(F.struct("state", "units"),

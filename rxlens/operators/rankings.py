@@ -13,6 +13,7 @@ from rxlens.catalog import resolve_categories
 from rxlens.functions.expressions import arg_max_category, month_text, sum_or_zero
 from rxlens.operators.common import top_k, unit_sums
 from rxlens.operators.geo import location_profile
+from rxlens.session import stored
 from rxlens.sources.ingest import SALES_CTE
 from rxlens.sqlparts import NAMES, arg_max_sql, unit_sums_sql, unpivot_sql
 
@@ -63,12 +64,14 @@ def top_places_for_category(sales: DataFrame, category: str = "airway_disease_me
 def top_city_trends(sales: DataFrame, k: int = 5) -> DataFrame:
     """Monthly revenue of the ``k`` cities with the most revenue.
 
-    The ``k`` winners are a bounded list, so the semi-join to the rows is a broadcast.
+    The rows are aggregated once, by city and month; winners and months both come from that.
+    The ``k`` winners are a bounded list, so the semi-join is a broadcast.
     """
-    leaders = top_cities_by_revenue(sales, k).select("city")
-    rows = sales.join(F.broadcast(leaders), "city", "left_semi")
-    return (rows.groupBy("city", month_text(F.col("datum")).alias("month"))
-            .agg(sum_or_zero("total_cost").alias("total_sales")))
+    monthly = stored(sales.where(F.col("city").isNotNull())
+                     .groupBy("city", month_text(F.col("datum")).alias("month"))
+                     .agg(sum_or_zero("total_cost").alias("total_sales")), "city-months")
+    leaders = top_cities_by_revenue(monthly.withColumnRenamed("total_sales", "total_cost"), k)
+    return monthly.join(F.broadcast(leaders.select("city")), "city", "left_semi")
 
 
 def store_profile(sales: DataFrame, categories=None) -> DataFrame:

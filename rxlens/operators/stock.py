@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rxlens.catalog import resolve_categories
 from rxlens.operators.common import catalog_frame, to_long, top_k, total_of, unit_sums
 from rxlens.operators.trend import edge_moving_averages, growth_from, momentum_sql, series_time
+from rxlens.session import stored
 from rxlens.sources.ingest import SALES_CTE
 from rxlens.sqlparts import CATALOG_ROWS_SQL, total_sql, unit_sums_sql, unpivot_sql
 
@@ -148,14 +149,13 @@ def stock_report(sales: DataFrame, categories=None, grain: str = "instant",
     """Per category: share, momentum, strongest state and the stock action.
 
     One scan feeds all three inputs: grouping sets aggregate the units overall, per state
-    and per sale instant in a single shuffle, and each part reads its own set. The set id
-    is taken as an aggregate result so the per-part filters stay above the aggregate and
-    the parts can share its exchange.
+    and per sale instant in a single shuffle. The result is stored, and each part reads its
+    own set from there.
     """
     cats = resolve_categories(categories)
-    sums = (sales.withColumn("datum", series_time(grain))
-            .groupingSets([[], ["state"], ["datum"]], "state", "datum")
-            .agg(F.min(F.grouping_id()).alias("_set"), *unit_sums(cats)))
+    sums = stored(sales.withColumn("datum", series_time(grain))
+                  .groupingSets([[], ["state"], ["datum"]], "state", "datum")
+                  .agg(F.grouping_id().alias("_set"), *unit_sums(cats)), "stock-sums")
     overall = sums.where(F.col("_set") == 3).select(*[c.name for c in cats])
     by_state = sums.where((F.col("_set") == 1) & F.col("state").isNotNull()).drop("datum", "_set")
     points = sums.where(F.col("_set") == 2).drop("state", "_set")
@@ -173,12 +173,12 @@ def grouped_stock_reports(sales: DataFrame, key: str, categories=None, grain: st
     """The stock report computed separately inside every value of ``key``.
 
     Shares use the group's own units and growth the group's own instant series; one scan
-    aggregates both levels.
+    aggregates both levels, and both are read from its stored result.
     """
     cats = resolve_categories(categories)
-    sums = (sales.where(F.col(key).isNotNull()).withColumn("datum", series_time(grain))
-            .groupingSets([[key], [key, "datum"]], key, "datum")
-            .agg(F.min(F.grouping_id()).alias("_set"), *unit_sums(cats)))
+    sums = stored(sales.where(F.col(key).isNotNull()).withColumn("datum", series_time(grain))
+                  .groupingSets([[key], [key, "datum"]], key, "datum")
+                  .agg(F.grouping_id().alias("_set"), *unit_sums(cats)), f"stock-sums-{key}")
     per_group = sums.where(F.col("_set") == 1).drop("datum", "_set")
     points = sums.where(F.col("_set") == 0).drop("_set")
     shares = _shares_from_sums(per_group, [key], cats).select(key, "category", "share_pct")
@@ -201,8 +201,8 @@ def location_stock_reports(sales: DataFrame, categories=None) -> DataFrame:
 def market_leaders(sales: DataFrame, k: int = 3, categories=None) -> DataFrame:
     """The ``k`` largest categories by share, with label and growth trajectory."""
     cats = resolve_categories(categories)
-    sums = (sales.groupingSets([[], ["datum"]], "datum")
-            .agg(F.min(F.grouping_id()).alias("_set"), *unit_sums(cats)))
+    sums = stored(sales.groupingSets([[], ["datum"]], "datum")
+                  .agg(F.grouping_id().alias("_set"), *unit_sums(cats)), "leader-sums")
     overall = sums.where(F.col("_set") == 1).select(*[c.name for c in cats])
     points = sums.where(F.col("_set") == 0).drop("_set")
     shares = _shares_from_sums(overall, [], cats).select("category", "share_pct")

@@ -6,16 +6,16 @@ only those reach the final merge, so no step sorts all groups in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlens.catalog import resolve_categories
 from rxlens.functions.expressions import arg_max_category, month_text, sum_or_zero
-from rxlens.operators.common import top_k, unit_sums
+from rxlens.operators.common import to_long, top_k, total_of, unit_sums
 from rxlens.operators.geo import location_profile
 from rxlens.session import stored
 from rxlens.sources.ingest import SALES_CTE
-from rxlens.sqlparts import NAMES, arg_max_sql, unit_sums_sql, unpivot_sql
+from rxlens.sqlparts import NAMES, arg_max_sql, total_sql, unit_sums_sql, unpivot_sql
 
 
 def _ranked(df: DataFrame, value: str, keys: list[str], k: int) -> DataFrame:
@@ -88,6 +88,21 @@ def store_profile(sales: DataFrame, categories=None) -> DataFrame:
                        "first_sale", "last_sale", top["name"].alias("top_medication"))
 
 
+def store_category_trends(sales: DataFrame) -> DataFrame:
+    """Units and share of every category per store and month, with the store's units overall.
+
+    A month without net units has no shares. The window runs over one row per store and month.
+    """
+    cats = resolve_categories(None)
+    monthly = (sales.where(F.col("location").isNotNull())
+               .groupBy("location", month_text(F.col("datum")).alias("month")).agg(*unit_sums(cats))
+               .withColumn("month_units", total_of(cats))
+               .withColumn("store_units", F.sum("month_units").over(Window.partitionBy("location"))))
+    long = to_long(monthly, ["location", "month", "month_units", "store_units"], [(c.name, F.col(c.name)) for c in cats])
+    return long.select("location", "month", "category", "units",
+                       F.try_divide(F.lit(100.0) * F.col("units"), F.col("month_units")).alias("share_pct"), "store_units")
+
+
 def distinct_states(sales: DataFrame) -> DataFrame:
     """Distinct non-null state values, compared exactly (``tx`` and ``TX`` differ)."""
     return sales.where(F.col("state").isNotNull()).select("state").distinct()
@@ -139,3 +154,12 @@ USING (location)"""
 
 # Reference SQL: distinct non-null states.
 DISTINCT_STATES_SQL = SALES_CTE + "SELECT DISTINCT state FROM sales WHERE state IS NOT NULL"
+
+# Reference SQL: units and shares per store, month and category.
+STORE_CATEGORY_TRENDS_SQL = SALES_CTE + f""",
+monthly AS (SELECT location, strftime(datum, '%Y-%m') AS month, {unit_sums_sql()}
+            FROM sales WHERE location IS NOT NULL GROUP BY ALL),
+long AS (SELECT * FROM {unpivot_sql(f"SELECT *, {total_sql()} AS month_units FROM monthly")})
+SELECT location, month, category, units, 100.0 * units / nullif(month_units, 0) AS share_pct,
+  SUM(units) OVER (PARTITION BY location) AS store_units
+FROM long"""

@@ -262,8 +262,9 @@ SELECT category, CAST(row_number() OVER (PARTITION BY category
   CASE WHEN adjustment > 10 THEN 'up' WHEN adjustment < -10 THEN 'down' ELSE 'neutral' END AS band
 FROM adj"""
 
-# Reference SQL: the per-category stock advice report.
-STOCK_REPORT_SQL = SALES_CTE + momentum_sql().rstrip() + f""",
+
+def _report_sql(**momentum: str) -> str:
+    return SALES_CTE + momentum_sql(**momentum).rstrip() + f""",
 shares AS ({_shares_sql()}),
 adj AS ({_REGIONAL}),
 best AS (SELECT category, state AS top_state, share_pct AS top_share_pct FROM (
@@ -277,6 +278,16 @@ SELECT category, share_pct, growth_pct, {_TRAJECTORY_SQL} AS trajectory, top_sta
 FROM metrics"""
 
 
+# Reference SQL: the per-category stock advice report.
+STOCK_REPORT_SQL = _report_sql()
+
+# Reference SQL: the same with momentum over calendar days.
+STOCK_REPORT_DAILY_SQL = _report_sql(grain="day")
+
+# Reference SQL: the same against the moving averages just before the recent ones.
+STOCK_REPORT_PREVIOUS_SQL = _report_sql(baseline="previous")
+
+
 def _grouped_report_sql(key: str) -> str:
     where = f"WHERE {key} IS NOT NULL"
     return SALES_CTE + momentum_sql(key, where).rstrip() + f""",

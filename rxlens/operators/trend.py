@@ -182,13 +182,15 @@ def moving_average(sales: DataFrame, categories=None, window: int = 7,
         "series", "datum", "units", "ma")
 
 
-def momentum_sql(keys: str = "", where: str = "") -> str:
+def momentum_sql(keys: str = "", where: str = "", grain: str = "instant", baseline: str = "early") -> str:
     """Reference SQL body (after ``SALES_CTE``): recent and baseline figures per group and
-    series over the whole instant series, with plain windows."""
+    series over the whole instant or daily series, with plain windows."""
+    time = "date_trunc('day', datum)" if grain == "day" else "datum"
+    first, last = ("n - 13", "n - 7") if baseline == "previous" else ("8", "14")
     kc = f"{keys}, " if keys else ""
     part = f"PARTITION BY {keys}, category" if keys else "PARTITION BY category"
     return f""",
-points AS (SELECT {kc}datum, {unit_sums_sql()} FROM sales {where} GROUP BY {kc}datum),
+points AS (SELECT {kc}{time} AS datum, {unit_sums_sql()} FROM sales {where} GROUP BY {kc}{time}),
 long AS (SELECT * FROM {unpivot_sql(f'SELECT *, {total_sql()} AS "{ALL_SERIES}" FROM points',
                                     names=[*NAMES, f'"{ALL_SERIES}"'])}),
 ma AS (SELECT {kc}category, row_number() OVER w AS i, COUNT(*) OVER ({part}) AS n,
@@ -197,7 +199,7 @@ ma AS (SELECT {kc}category, row_number() OVER w AS i, COUNT(*) OVER ({part}) AS
          END AS ma
        FROM long WINDOW w AS ({part} ORDER BY datum)),
 figures AS (SELECT {kc}category, AVG(ma) FILTER (WHERE i > n - 7) AS recent_avg,
-              AVG(ma) FILTER (WHERE i BETWEEN 8 AND 14) AS baseline_avg
+              AVG(ma) FILTER (WHERE i BETWEEN {first} AND {last}) AS baseline_avg
             FROM ma GROUP BY {kc}category),
 momentum AS (SELECT *, CASE WHEN baseline_avg > 0
                 THEN 100.0 * (recent_avg - baseline_avg) / baseline_avg ELSE 0.0 END AS growth_pct

@@ -167,6 +167,21 @@ def stock_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return stock.stock_report(load_sales(spark, base_dir))
 
 
+def stock_report_daily_grain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stock report with momentum over calendar days, so the time of day has no weight."""
+    return stock.stock_report(load_sales(spark, base_dir), grain="day")
+
+
+def stock_report_previous_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stock report whose momentum compares the latest moving averages with those just before."""
+    return stock.stock_report(load_sales(spark, base_dir), baseline="previous")
+
+
+def store_category_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly units and assortment share per store and category."""
+    return rankings.store_category_trends(load_sales(spark, base_dir))
+
+
 def state_stock_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stock report for every state (non-null, compared exactly)."""
     return stock.state_stock_reports(load_sales(spark, base_dir))

@@ -57,6 +57,9 @@ REPORTS = {
     "regional_adjustments": stock.REGIONAL_ADJUSTMENTS_SQL,
     "ranked_adjustments": stock.RANKED_ADJUSTMENTS_SQL,
     "stock_report": stock.STOCK_REPORT_SQL,
+    "stock_report_daily_grain": stock.STOCK_REPORT_DAILY_SQL,
+    "stock_report_previous_baseline": stock.STOCK_REPORT_PREVIOUS_SQL,
+    "store_category_trends": rankings.STORE_CATEGORY_TRENDS_SQL,
     "state_stock_reports": stock.STATE_STOCK_REPORTS_SQL,
     "location_stock_reports": stock.LOCATION_STOCK_REPORTS_SQL,
     "market_leaders": stock.MARKET_LEADERS_SQL,

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from rxlens.llm.hashing import BYTE_CODES, SpanHash, mix, text_slices, word_spans
 from rxlens.session import stored
 
-#: Words a line needs for an exact repeat to count, and for a repeat with one word changed.
-MIN_WORDS = 5
+#: Words a line needs for a repeat with one word changed to count; exact repeats of any length do.
 MIN_NEAR_WORDS = 8
 _WORD_BYTE = np.ones(256, bool)
 _WORD_BYTE[[32, *range(9, 14)]] = False
@@ -122,7 +121,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; other columns may have any names and stay. Lines end
     at a line feed. A line counts as repeated when an earlier one has the same words, or, from
     8 words on, the same but for one word exchanged, added or left out; whether that earlier line
-    stays does not matter. Lines of fewer than 5 words always stay. Earlier means: smaller
+    stays does not matter. Blank lines always stay. A line written without spaces is one word,
+    so its exact repeats count, whatever its length. Earlier means: smaller
     doc_id (a missing one first), then the text's hash, then the line number. Rows equal in both
     doc_id and text count as one and get the same result. Missing texts stay missing.
     Adds ``dropped_lines``, the number of lines left out.
@@ -134,7 +134,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         _line_rows, f"at {at}, line int, n_words int, line_id long, ends array<long>"), "lines")
 
     # The first place of each different line.
-    known = stored(lines.where(F.col("n_words") >= MIN_WORDS).groupBy("line_id")
+    known = stored(lines.where(F.col("n_words") > 0).groupBy("line_id")
                    .agg(F.min(F.struct("at", "line", "ends")).alias("first"))
                    .select("line_id", F.struct("first.at", "first.line").alias("first"), "first.ends"), "known-lines")
     ends = known.select("line_id", "first", F.explode("ends").alias("end"))

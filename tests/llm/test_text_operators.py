@@ -120,13 +120,19 @@ def test_repeated_lines_match_a_scan(spark, rows):
         kept = []
         for line in (text or "").split("\n"):
             words = line.split()
-            if len(words) < 5 or not any(o == words or min(len(o), len(words)) >= 8 and within_one_edit(o, words) for o in seen):
+            if not words or not any(o == words or min(len(o), len(words)) >= 8 and within_one_edit(o, words) for o in seen):
                 kept.append(line)
             seen.append(words)
         expected[doc_id] = None if text is None else "\n".join(kept)
     assert {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()} == expected
 
 
+def test_short_lines_and_lines_without_spaces_repeat_too(spark):
+    texts = ["All rights reserved.\n\n版权所有不得转载\nfirst", "版权所有不得转载\n\nsecond\nAll rights reserved.", "first\nsecond"]
+    got = drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.text, r.dropped_lines) for r in got] == [(texts[0], 0), ("\nsecond", 2), ("", 2)]
+
+
 def test_repeated_bytes_match_a_scan(spark, rows):
     rows = list({r[0]: r for r in rows if r[0] is not None}.values())
     seen, expected = set(), {}

@@ -30,13 +30,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id."""
-    groups = near_duplicates.near_duplicate_components(docs).where("n_shingles > 0").groupBy("component_id", "doc_id", "set_id").count()
-    # The first row of a group by aggregation; rows of a large group are not gathered.
-    chosen = (groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "set_id")).alias("first")).select("first.doc_id").distinct())
+    """One document of each group of near duplicates: the one with the smallest doc_id, a missing one first.
+
+    Ids can be missing or repeated, so id and text together name a document, and a group by its first one.
+    """
+    keyed = docs.withColumn("text_key", F.struct("doc_id", F.xxhash64(F.col("text").cast("string")).alias("hash")))
+    groups = near_duplicates.near_duplicate_components(keyed.select(F.col("text_key").alias("doc_id"), "text"))
+    chosen = groups.where("n_shingles > 0").select(F.col("component_id").alias("chosen")).distinct()
     blank = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    named = docs.join(chosen.withColumnRenamed("doc_id", "chosen"), F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
-    return named.where(~blank).dropDuplicates(["doc_id"]).union(docs.where(blank))
+    named = keyed.where(~blank).join(chosen, F.col("text_key").eqNullSafe(F.col("chosen")), "left_semi")
+    return named.dropDuplicates(["text_key"]).select(*docs.columns).union(docs.where(blank))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

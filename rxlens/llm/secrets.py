@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,7 +23,7 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+", re.A)
 _HEX = re.compile(r"[0-9a-f]{24,}", re.A)
 _CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private)[ _-]?key|auth)["']?"""
-                      r"""\s{0,3}(?:is|[:=]|=>|->)\s{0,3}["']?([^\s"'<>,;]{6,200})""", re.A | re.I)
+                      r"""(?:[^\S\n]*+|\s{0,3})(?:is|[:=]|=>|->)(?:[^\S\n]*+|\s{0,3})["']?([^\s"'<>,;]{6,})""", re.A | re.I)
 KINDS = ("assign", "access", "hex", "guess")
 #: Powers of ten of the guesses from which a value in a credential's context is reported.
 HARD_TO_GUESS = 9.0
@@ -35,8 +36,11 @@ _KEY_ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 _NEIGHBOURS = {(a, b) for row in (*_KEY_ROWS, "abcdefghijklmnopqrstuvwxyz")
                for x, y in zip(row, row[1:], strict=False) for a, b in ((x, y), (y, x))}
 _DATE = re.compile(r"(?:19|20)\d\d(?:([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d")
+_DIGIT = re.compile("[0-9]")
 #: Letters that can be read aloud pass for a word that the list lacks, at so many powers of ten.
-_READABLE = re.compile(r"(?=[a-z]*[aeiouy])(?![a-z]*[^aeiouy]{5})[a-z]{3,14}")
+_LETTERS = re.compile("[a-z]{3,}")
+_NO_VOWELS = re.compile("[^aeiouy]{5,}")
+_LONGEST_WORD = 14
 _UNLISTED_WORD = 5.0
 _PLAIN = str.maketrans("4301$@57", "aeoisast")
 
@@ -48,36 +52,61 @@ class Span(NamedTuple):
     log10_guesses: float | None
 
 
+def _readable_words(low: str) -> Iterator[tuple[int, int]]:
+    """Runs of 3 to 14 letters with a vowel in or after them and no five other characters in a row from there on."""
+    hard = [run.span() for run in _NO_VOWELS.finditer(low)]
+    k = 0
+    for letters in _LETTERS.finditer(low):
+        start, end = letters.span()
+        while k < len(hard) and hard[k][0] <= end:
+            k += 1
+        if k:
+            start = max(start, min(hard[k - 1][1] - 5, end) + 1)
+        vowel = max(low.rfind(v, start, end) for v in "aeiouy")
+        while start <= vowel and end - start >= 3:
+            yield start, min(start + _LONGEST_WORD, end)
+            start += _LONGEST_WORD
+
+
 def log10_guesses(value: str) -> float:
-    """Power of ten of the guesses for ``value``, over its cheapest cut into known parts."""
-    n, low = len(value), value.lower()
+    """Power of ten of the guesses for ``value``, over its cheapest cut into known parts.
+
+    Time grows with the length of the value and not faster, as tokens and keys can be long.
+    """
+    n, low = len(value), value.replace("\u0130", "i").lower()  # the one letter that gets longer in lower case
     plain = low.translate(_PLAIN)
     alphabet = sum(size for size, found in (
         (10, re.search("[0-9]", value)), (26, re.search("[a-z]", value)), (26, re.search("[A-Z]", value)),
         (33, re.search("[^0-9a-zA-Z]", value))) if found)
     each = math.log10(max(alphabet, 10))
-    parts: list[list[tuple[int, float]]] = [[(i + 1, each)] for i in range(n)]
+    parts: dict[int, list[tuple[int, float]]] = {}  # by their end: start and cost
     for rank, word in enumerate(_WORDS, 1):
         at = plain.find(word)
         while at >= 0:
             changed = sum(a != b for a, b in zip(value[at:at + len(word)], word, strict=True))
-            parts[at].append((at + len(word), math.log10(rank + 1) + 0.3 * min(changed, 3)))
+            parts.setdefault(at + len(word), []).append((at, math.log10(rank + 1) + 0.3 * min(changed, 3)))
             at = plain.find(word, at + 1)
-    for word in _READABLE.finditer(low):
-        parts[word.start()].append((word.end(), _UNLISTED_WORD))
-    for i in range(n):
-        if date := _DATE.match(value, i):
-            parts[i].append((date.end(), 2.1 if date.end() - i == 4 else 4.6))
-    for same, cost in ((lambda a, b: a == b, each), (lambda a, b: (a, b) in _NEIGHBOURS, 2.0)):
-        start = 0
-        for i in range(1, n + 1):
-            if i == n or not same(low[i - 1], low[i]):
-                parts[start] += [(stop, cost + math.log10(stop - start)) for stop in range(start + 3, i + 1)]
-                start = i
-    best = [0.0] + [math.inf] * n
-    for i in range(n):
-        for stop, cost in parts[i]:
-            best[stop] = min(best[stop], best[i] + cost)
+    for start, stop in _readable_words(low):
+        parts.setdefault(stop, []).append((start, _UNLISTED_WORD))
+    for digit in _DIGIT.finditer(value):
+        if date := _DATE.match(value, digit.start()):
+            parts.setdefault(date.end(), []).append((date.start(), 2.1 if date.end() - date.start() == 4 else 4.6))
+    best = array("d", [0.0])
+    same = walk = 0  # where the run of one character, and that of neighbouring keys, began
+    for i in range(1, n + 1):
+        if i > 1:
+            if low[i - 2] != low[i - 1]:
+                same = i - 1
+            if (low[i - 2], low[i - 1]) not in _NEIGHBOURS:
+                walk = i - 1
+        cost = best[i - 1] + each
+        if i - same >= 3:
+            cost = min(cost, best[same] + each + math.log10(i - same))
+        if i - walk >= 3:
+            cost = min(cost, best[walk] + 2.0 + math.log10(i - walk))
+        for start, part in parts.get(i, ()):
+            cost = min(cost, best[start] + part)
+        best.append(cost)
     return best[n]
 
 

@@ -41,10 +41,13 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em f
 _ASIDE_TAGS = frozenset("nav header footer aside form button dialog menu".split())
 _ARTICLE_TAGS = frozenset(("article", "main"))
 _NESTING = _ASIDE_TAGS | _ARTICLE_TAGS | frozenset("div section ul ol table td figure span p".split())
-#: Words in class, id and role that mark parts set aside.
-_ASIDE_NAMES = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?\b(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|nav(?:igation|bar)?|menu|"""
+#: Whole names in class, id and role that mark parts set aside. Longer ones count only in these forms: "with-sidebar"
+#: or "comments-open" tell how the text itself is laid out.
+_ASIDE_NAMES = re.compile(r"""(?:(?:site|global|main)[-_])?(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|nav(?:igation|bar)?|menu|"""
                           r"""breadcrumbs?|sidebar|side-bar|footer|header|masthead|comments?|disqus|replies|cookies?|consent|notice|newsletter|subscribe|"""
-                          r"""related|share|social|popup|modal|widget|complementary|contentinfo)\b""", re.I)
+                          r"""related|share|social|popup|modal|widget|complementary|contentinfo)"""
+                          r"""(?:[-_](?:area|banner|bar|box|buttons?|form|links?|list|menu|notice|posts|section|slot|unit))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'=/]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 _WORD = re.compile(r"\S+")
 
 
@@ -56,6 +59,12 @@ class Block(NamedTuple):
     article: bool
 
 
+def _named_aside(attributes: str, in_article: bool) -> bool:
+    """Whether a tag's names set it aside; a header inside an article belongs to the article."""
+    names = (n for key, *value in _ATTRIBUTE.findall(attributes) if key.lower() in ("class", "id", "role") for n in "".join(value).split())
+    return any(_ASIDE_NAMES.fullmatch(n) and not (in_article and n.lower() == "header") for n in names)
+
+
 def text_blocks(html: str) -> list[Block]:
     """The text blocks of a page in order; scripts, styles, titles and comments are no text."""
     blocks, pieces, linked = [], [], 0
@@ -87,7 +96,8 @@ def text_blocks(html: str) -> list[Block]:
             link = not ends
         elif name == "br":
             pieces.append(" ")
-        named = not ends and name in _NESTING and _ASIDE_NAMES.search(token[4]) is not None
+        in_article = any(o[2] for o in open_)
+        named = not ends and name in _NESTING and name not in _ARTICLE_TAGS and _named_aside(token[4], in_article)
         if name not in _INLINE or named:
             close()
         if name not in _NESTING or token[4].endswith("/"):
@@ -100,7 +110,6 @@ def text_blocks(html: str) -> list[Block]:
                     del open_[k:]
                     break
         elif name not in ("p", "span") or named:  # often left open, and of no account without a name
-            in_article = any(o[2] for o in open_)
             open_.append((name, named or name in _ASIDE_TAGS and not (name == "header" and in_article), name in _ARTICLE_TAGS))
     add(html[at:])
     close()

@@ -2,7 +2,7 @@
 
 A page is read as a sequence of text blocks without nesting. Each block is described by its
 number of words and the share of them inside links, by the same figures of its neighbours,
-and by whether it lies in an article or in a part set aside for something else. A decision tree
+by its kind, and by whether it lies in an article or in a part set aside for something else. A decision tree
 grown on a small labelled table tells text from the rest.
 """
 
@@ -20,19 +20,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled blocks, written by hand after common page layouts: words and link share of the
-#: block, of the one before and of the one after; 1 if set aside; 1 if in an article; 1 if main text.
+#: block, of the one before and of the one after; 1 if set aside; 1 if in an article; 1 if main text;
+#: then the kinds of block this holds for, if not for all. In an article, headings, paragraphs and numbered
+#: references are text even if all of it is a link, as is any longer block; a few linked words in a plain list or box are not.
 _LABELLED = """
 1 1.0 0 0.0 1 1.0 1 0 0 | 2 1.0 1 1.0 1 1.0 1 0 0 | 3 1.0 2 1.0 14 0.0 1 0 0 | 14 0.0 3 1.0 8 0.0 1 0 0
 40 0.0 2 1.0 60 0.0 1 0 0 | 60 0.0 40 0.0 35 0.0 1 0 0 | 9 0.2 50 0.0 0 0.0 1 0 0 | 25 0.1 30 0.0 30 0.0 1 1 0
 12 0.0 80 0.0 20 0.0 1 1 0 | 90 0.0 12 0.0 5 0.0 1 1 0 | 5 0.4 90 0.0 4 1.0 1 0 0 | 30 0.0 0 0.0 1 1.0 1 0 0
 8 0.0 14 0.0 50 0.0 0 1 1 | 50 0.0 8 0.0 70 0.0 0 1 1 | 70 0.05 50 0.0 2 0.0 0 1 1 | 2 0.0 70 0.0 40 0.1 0 1 1
 1 0.0 40 0.0 8 0.0 0 1 1 | 40 0.3 2 0.0 30 0.0 0 1 1 | 3 0.0 1 1.0 2 0.0 0 1 1 | 15 0.5 60 0.0 40 0.0 0 1 1
-3 1.0 60 0.0 4 1.0 0 1 0 | 4 1.0 3 1.0 5 1.0 0 1 0 | 6 0.9 4 1.0 12 0.2 0 1 0 | 2 1.0 30 0.0 2 1.0 0 1 0
+3 1.0 60 0.0 4 1.0 0 1 0 01 | 4 1.0 3 1.0 5 1.0 0 1 0 01 | 6 0.9 4 1.0 12 0.2 0 1 0 01 | 2 1.0 30 0.0 2 1.0 0 1 0 01
 7 0.0 2 1.0 55 0.0 0 0 1 | 55 0.0 7 0.0 80 0.1 0 0 1 | 80 0.1 55 0.0 45 0.0 0 0 1 | 45 0.0 80 0.1 3 1.0 0 0 1
 20 0.0 45 0.0 30 0.0 0 0 1 | 30 0.15 20 0.0 60 0.0 0 0 1 | 9 0.0 60 0.0 70 0.0 0 0 1 | 18 0.0 0 0.0 0 0.0 0 0 1
 1 1.0 1 1.0 1 1.0 0 0 0 | 2 1.0 1 1.0 3 1.0 0 0 0 | 5 0.8 3 1.0 6 1.0 0 0 0 | 12 0.7 5 1.0 9 0.8 0 0 0
 3 0.0 2 1.0 2 1.0 0 0 0 | 4 0.0 3 1.0 0 0.0 0 0 0 | 25 0.6 4 1.0 3 1.0 0 0 0 | 2 0.0 0 0.0 1 1.0 0 0 0
-2 1.0 3 1.0 45 0.0 0 0 0 | 1 1.0 2 1.0 80 0.0 0 0 0 | 6 0.8 50 0.0 70 0.0 0 0 0 | 3 1.0 40 0.0 60 0.0 0 1 0
+2 1.0 3 1.0 45 0.0 0 0 0 | 1 1.0 2 1.0 80 0.0 0 0 0 | 6 0.8 50 0.0 70 0.0 0 0 0 | 3 1.0 40 0.0 60 0.0 0 1 0 01
+3 1.0 60 0.0 4 1.0 0 1 1 234 | 4 1.0 3 1.0 5 1.0 0 1 1 234 | 6 0.9 4 1.0 12 0.2 0 1 1 234 | 2 1.0 30 0.0 2 1.0 0 1 1 234
+3 1.0 40 0.0 60 0.0 0 1 1 234 | 9 1.0 60 0.0 4 1.0 0 1 1 | 9 1.0 3 1.0 5 1.0 0 1 1 | 9 0.9 4 1.0 12 0.2 0 1 1
+9 1.0 30 0.0 2 1.0 0 1 1 | 9 1.0 40 0.0 60 0.0 0 1 1 | 40 1.0 9 1.0 9 1.0 0 1 1 | 7 1.0 0 0.0 50 0.0 0 1 1 234
+3 1.0 60 0.0 4 1.0 1 1 0 | 9 1.0 3 1.0 5 1.0 1 1 0 | 30 1.0 40 0.0 60 0.0 1 1 0 | 9 1.0 60 0.0 4 1.0 0 0 0
+9 1.0 3 1.0 5 1.0 0 0 0 | 7 1.0 0 0.0 50 0.0 0 0 0 | 30 1.0 40 0.0 60 0.0 0 0 0 | 6 0.5 60 0.0 12 0.0 0 1 1
+4 0.5 40 0.0 30 0.1 0 0 1 | 15 0.5 60 0.0 40 0.0 0 0 1 | 2 0.0 70 0.0 40 0.0 0 0 1 | 5 0.0 45 0.0 3 1.0 0 0 1
+12 0.5 30 0.0 1 1.0 0 0 1 | 1 0.0 2 1.0 3 0.0 0 0 1 | 3 0.5 2 1.0 8 1.0 0 0 1 | 11 0.5 2 1.0 2 1.0 0 0 1 | 10 0.0 3 1.0 2 1.0 0 0 0
 """
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title|iframe)\b.*?(?:</\1\s*>|\Z)"""
                     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|</?\Z""", re.S | re.I)
@@ -49,6 +58,8 @@ _ASIDE_NAMES = re.compile(r"""(?:(?:site|global|main)[-_])?(?:ads?|adverts?|adve
                           r"""(?:[-_](?:area|banner|bar|box|buttons?|form|links?|list|menu|notice|posts|section|slot|unit))?""", re.I)
 _ATTRIBUTE = re.compile(r"""([^\s"'=/]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 _WORD = re.compile(r"\S+")
+#: Kinds of block by tag: 1 for list entries, 2 for those of numbered lists, 3 for paragraphs, 4 for headings, 0 for others.
+_KINDS = {"li": 1, "dd": 1, "dt": 1, "p": 3, "blockquote": 3, "figcaption": 3} | {f"h{k}": 4 for k in range(1, 7)}
 
 
 class Block(NamedTuple):
@@ -57,6 +68,7 @@ class Block(NamedTuple):
     linked: float
     aside: bool
     article: bool
+    kind: int
 
 
 def _named_aside(attributes: str, in_article: bool) -> bool:
@@ -68,14 +80,14 @@ def _named_aside(attributes: str, in_article: bool) -> bool:
 def text_blocks(html: str) -> list[Block]:
     """The text blocks of a page in order; scripts, styles, titles and comments are no text."""
     blocks, pieces, linked = [], [], 0
-    open_, link, at = [], False, 0
+    open_, link, at, kind = [], False, 0, 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
             words = text.count(" ") + 1
-            blocks.append(Block(text, words, min(1.0, linked / words), any(o[1] for o in open_), any(o[2] for o in open_)))
+            blocks.append(Block(text, words, min(1.0, linked / words), any(o[1] for o in open_), any(o[2] for o in open_), kind))
         pieces.clear()
         linked = 0
 
@@ -100,6 +112,12 @@ def text_blocks(html: str) -> list[Block]:
         named = not ends and name in _NESTING and name not in _ARTICLE_TAGS and _named_aside(token[4], in_article)
         if name not in _INLINE or named:
             close()
+        if name in _KINDS:
+            kind = 0 if ends else _KINDS[name]
+            if kind == 1 and next((o[0] for o in reversed(open_) if o[0] in ("ul", "ol")), "") == "ol":
+                kind = 2
+        elif kind == 3 and name not in _INLINE:  # ends a paragraph left open
+            kind = 0
         if name not in _NESTING or token[4].endswith("/"):
             continue
         if ends:
@@ -119,7 +137,7 @@ def text_blocks(html: str) -> list[Block]:
 def _features(blocks: list[Block]) -> np.ndarray:
     own = np.array([(b.words, b.linked) for b in blocks], float).reshape(-1, 2)
     edge = np.zeros((1, 2))
-    marks = np.array([(b.aside, b.article) for b in blocks], float).reshape(-1, 2)
+    marks = np.array([(b.aside, b.article, b.kind) for b in blocks], float).reshape(-1, 3)
     return np.concatenate([own, np.concatenate([edge, own[:-1]]), np.concatenate([own[1:], edge]), marks], 1)
 
 
@@ -144,8 +162,9 @@ def _grow(x: np.ndarray, y: np.ndarray):
 @cache
 def block_tree():
     """The tree for the labelled table."""
-    rows = np.array([row.split() for line in _LABELLED.strip().splitlines() for row in line.split("|")], float)
-    return _grow(rows[:, :-1], rows[:, -1])
+    rows = [row.split() for line in _LABELLED.strip().splitlines() for row in line.split("|")]
+    table = np.array([[*row[:8], kind, row[8]] for row in rows for kind in (row[9] if len(row) > 9 else "01234")], float)
+    return _grow(table[:, :-1], table[:, -1])
 
 
 def _decide(tree, x: np.ndarray) -> np.ndarray:

@@ -7,13 +7,18 @@ of the text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlens.llm import byte_pairs, decontamination, jobs, line_dedup, near_duplicates, toxicity
 from rxlens.session import stored
 
 
+def is_blank(text: str) -> Column:
+    """Whether a text is missing or holds nothing but white space."""
+    return ~F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     model = jobs.toxicity_model(spark, sf_dir)
@@ -24,9 +29,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines seen earlier. Those of which nothing is left go; ``n_chars`` follows the text."""
     left = line_dedup.drop_repeated_lines(docs)
-    emptied = (F.col("dropped_lines") > 0) & (F.trim("text") == "")
+    emptied = (F.col("dropped_lines") > 0) & is_blank("text")
     changed = F.when(F.col("dropped_lines") > 0, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return left.where(~F.coalesce(emptied, F.lit(False))).withColumn("n_chars", changed).select(*docs.columns)
+    return left.where(~emptied).withColumn("n_chars", changed).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +42,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     keyed = docs.withColumn("text_key", F.struct("doc_id", F.xxhash64(F.col("text").cast("string")).alias("hash")))
     groups = near_duplicates.near_duplicate_components(keyed.select(F.col("text_key").alias("doc_id"), "text"))
     chosen = groups.where("n_shingles > 0").select(F.col("component_id").alias("chosen")).distinct()
-    blank = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    named = keyed.where(~blank).join(chosen, F.col("text_key").eqNullSafe(F.col("chosen")), "left_semi")
-    return named.dropDuplicates(["text_key"]).select(*docs.columns).union(docs.where(blank))
+    named = keyed.where(~is_blank("text")).join(chosen, F.col("text_key").eqNullSafe(F.col("chosen")), "left_semi")
+    return named.dropDuplicates(["text_key"]).select(*docs.columns).union(docs.where(is_blank("text")))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,3 +24,9 @@ def test_different_texts_stay_under_missing_and_repeated_ids(spark):
     got = corpus_pipeline.keep_one_of_near_duplicates(spark, documents(spark, rows), "").collect()
     assert sorted((str(r.doc_id), str(r.text)) for r in got) == sorted(
         [("None", texts[0]), ("None", texts[1]), ("5", texts[2]), ("5", texts[3]), ("None", "None"), ("7", " ")])
+
+
+def test_copies_with_blank_lines_leave_no_empty_row(spark):
+    text = "The first of three paragraphs\n\nThe second of three paragraphs\n \t\r\nThe third of three paragraphs"
+    got = corpus_pipeline.drop_repeated_lines(spark, documents(spark, [(1, text), (2, text), (3, "\n"), (4, None)]), "").orderBy("doc_id").collect()
+    assert [(r.doc_id, r.text) for r in got] == [(1, text), (3, "\n"), (4, None)]

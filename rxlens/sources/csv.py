@@ -15,19 +15,34 @@ MISSING_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
 
 NUMERIC_COLUMNS = (*CATEGORY_NAMES, *SUPPLIED_TOTALS)
 
+# A line that is a whole record by itself: plain fields without quotes, and quoted ones that end on it.
+_FIELD = r'(?:"[^"\r]*+(?:""[^"\r]*+)*+"|[^",\r]*+)'
+_WHOLE_RECORD = rf"^(?!\s+$){_FIELD}(?:,{_FIELD})*+\r?$"
 
-def read_sales_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+
+def _has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some record of the files may go on in the next line."""
+    return not spark.read.option("lineSep", "\n").text(path).where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
+
+
+def read_sales_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Till rows from CSV, columns bound by header name; extra columns pass through.
 
     Every field is read as text, missing-value tokens become NULL, and unit and total
     columns are cast to DOUBLE by name (text that is not a number becomes NULL). The sale
     time stays text for the ingest to parse. Required columns are checked from the
-    header before any row is read. Quoted text may hold line breaks, for which each file is read by
-    one task; files without them are split over tasks when ``multi_line`` is off.
+    header before any row is read. Quoted text may hold line breaks, for which each file has to
+    be read by one task; files without them are split over tasks. ``multi_line`` tells which
+    holds; when it is not given, a first scan, itself split over tasks, finds out.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-           .option("inferSchema", False).option("enforceSchema", False).csv(path))
+    def read(multi_line: bool) -> DataFrame:
+        return (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+                .option("inferSchema", False).option("enforceSchema", False).csv(path))
+
+    raw = read(multi_line is not False)
     require_columns(raw, REQUIRED_SALES_COLUMNS, f"sales CSV {path}")
+    if multi_line is None and not _has_line_breaks(spark, path):
+        raw = read(False)
 
     def clean(c: str):
         value = F.when(F.trim(F.col(f"`{c}`")).isin(list(MISSING_TOKENS)), None).otherwise(

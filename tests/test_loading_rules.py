@@ -24,6 +24,24 @@ def test_quotes_commas_and_line_breaks_survive_an_export(spark, scratch_dir):
         assert [r["location"] for r in csv.DictReader(file)] == [ODD_TEXT]
 
 
+def test_only_files_with_line_breaks_are_read_whole(spark, scratch_dir):
+    names = ["datum", "location", "city", "state", *CATEGORY_NAMES]
+    places = ['"PH-1 ""Main"", second"', "PH-2", '""', '"a ""b"""'] * 50
+    lines = [f"2024-01-02 03:04:05,{place},Austin,TX{',1.0' * len(CATEGORY_NAMES)}" for place in places]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        for name, last, split in (("plain", "PH-3", True), ("breaks", '"second\nfloor"', False), ("stray", 'PH "3', False)):
+            path = f"{scratch_dir}/{name}.csv"
+            with open(path, "w") as file:
+                file.write("\n".join([",".join(names), *lines, lines[1].replace("PH-2", last)]) + "\n")
+            got = read_sales_csv(spark, path)
+            assert (got.rdd.getNumPartitions() > 1) == split, name
+            assert sorted(map(str, got.collect())) == sorted(map(str, read_sales_csv(spark, path, multi_line=True).collect()))
+            assert got.count() == len(lines) + 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_chosen_categories_override_supplied_totals(spark):
     rows = spark.createDataFrame([dict.fromkeys(CATEGORY_NAMES, 2.0) | {"total_units": 16.0}])
     assert row_total_units(rows).first().total_units == 16.0

@@ -19,8 +19,6 @@ WINDOW = 10
 GRAM = 5
 #: Everything in ASCII but letters and digits parts words.
 _BETWEEN_WORDS = r"[\x00-/:-@\[-`{-\x7F]+"
-#: A fingerprint table of at most so many rows (some 200 bytes each) is sent to every task.
-_SENT_ROWS = 200_000
 
 
 def words_of(text: Column) -> Column:
@@ -45,11 +43,6 @@ def _runs(rows: DataFrame, length: int) -> DataFrame:
     return placed.withColumn("mark", F.least(*hashes) if len(hashes) > 1 else hashes[0]).drop("hashes", "first")
 
 
-def _sent(small: DataFrame) -> DataFrame:
-    """``small`` marked for broadcast if it has few rows; otherwise Spark chooses a join by size."""
-    return F.broadcast(small) if small.count() <= _SENT_ROWS else small
-
-
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Words of each document that lie in a passage of ``benchmark``.
 
@@ -77,7 +70,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     # One row for each different text: its length, and whether it shares a fingerprint.
     counted = [_runs(worded.select("key", "words", F.size("words").alias("n")), length).drop("words")
-               .join(_sent(passages[length].select("mark", F.lit(True).alias("met"))), "mark", "left")
+               .join(passages[length].select("mark", F.lit(True).alias("met")), "mark", "left")
                .groupBy("key").agg(F.max("n").cast("long").alias("n_words"), F.max("met").alias("met")) for length in lengths]
     if not counted:
         counted = [worded.select("key", F.size("words").cast("long").alias("n_words"), F.lit(False).alias("met"))]
@@ -89,9 +82,10 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
               .select("key", words_of(F.col("text")).alias("words")))
     hits = []
     for length in lengths:
-        same = F.expr(f"filter(passages, p -> p.words = slice(words, at + 1, {length}))")
-        hits.append(_runs(likely, length).join(_sent(passages[length]), "mark")
-                    .withColumn("same", same).where(F.size("same") > 0)
+        # The run is cut out before the join, so that no row takes its text's whole word list along.
+        placed = _runs(likely, length).withColumn("own", F.slice("words", F.col("at") + 1, length)).drop("words")
+        hits.append(placed.join(passages[length], "mark")
+                    .withColumn("same", F.filter("passages", lambda p: p.words == F.col("own"))).where(F.size("same") > 0)
                     .select("key", F.struct("at", (F.col("at") + length).alias("end")).alias("run"),
                             F.flatten("same.items").alias("items")))
     named = docs.withColumn("key", F.coalesce(F.md5("text"), F.lit(""))).join(counted.drop("met"), "key")

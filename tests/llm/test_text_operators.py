@@ -105,6 +105,16 @@ def test_benchmark_overlap_matches_a_scan(spark, docs, rows):
     assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in got) == expected
 
 
+def test_benchmark_overlap_holds_very_long_texts(spark):
+    draw = random.Random(9)
+    item = " ".join(f"item{draw.randrange(10**6)}" for _ in range(2000))
+    long = [f"word{draw.randrange(10**6)}" for _ in range(20_000)]
+    texts = [" ".join(long[:9000] + item.split()[100:120] + long[9000:]), f"{item} {item}", " ".join(long)]
+    got = benchmark_overlap(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                            spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in got} == {0: (20_020, 20, ["7"]), 1: (4000, 4000, ["7"]), 2: (20_000, 0, [])}
+
+
 def within_one_edit(a, b):
     if len(a) > len(b):
         a, b = b, a

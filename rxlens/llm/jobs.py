@@ -42,7 +42,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """A model trained on the labelled documents of a folder that are not held out."""
     labels = table(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
-    return toxicity.train_toxicity(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train_toxicity(labels, table(spark, folder, "documents"))
 
 
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,13 +5,14 @@ beginnings and ending of the word). Two recurrent layers read a window of words
 backwards, attention pools their states, and a linear layer gives the window's logit.
 Windows overlap by half and cover the whole text, whatever its length. A document's score
 is a logistic function of the largest and the mean logit of its windows, fitted on
-documents that the network has not seen. Training runs in numpy on a bounded sample;
-scoring runs in Spark tasks over all rows.
+documents that the network has not seen; neither may lower it. Training runs in numpy on a
+bounded sample of labelled rows, of which it reads the whole texts; scoring runs in Spark tasks over all rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from rxlens.llm.hashing import LOWER_CODES, SpanHash, text_slices, word_spans
+from rxlens.session import stored
 
 WINDOW, STEP = 48, 24
 INPUTS, STATES = 12, 8
 BUCKETS = 1 << 13
-#: Windows of one document used in training, spread evenly over its text.
-TRAINING_WINDOWS = 8
+#: Windows whose gradients are computed at once.
+_AT_ONCE = 2048
 #: Character inputs: so many first bytes of a word (negative: last bytes).
 _AFFIXES = (4, 6, 9, -5)
 _WORD_BYTE = np.zeros(256, bool)
@@ -48,6 +50,21 @@ def _window_starts(n_words: int) -> np.ndarray:
     return np.arange(0, max(1, n_words - STEP), STEP)
 
 
+def _windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of some texts, each given as the features of its words.
+
+    Returns the features of all words and one empty word, the places in them of each window's words, which of
+    these are words of the text, and the number of each window's text.
+    """
+    first = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+    features = np.concatenate([*texts, np.zeros((1, 1 + len(_AFFIXES)), np.int32)])
+    starts = [_window_starts(b - a) + a for a, b in zip(first[:-1], first[1:], strict=True)]
+    owner = np.repeat(np.arange(len(texts)), [len(s) for s in starts])
+    places = np.concatenate(starts)[:, None] + np.arange(WINDOW)
+    live = places < first[owner + 1, None]
+    return features, np.where(live, places, len(features) - 1), live.astype(np.float32), owner
+
+
 class WindowNetwork:
     """The recurrent network. ``logits`` scores windows; ``fit`` trains by Adam."""
 
@@ -126,21 +143,24 @@ class WindowNetwork:
 
     def fit(self, texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, steps: int = 350, batch: int = 32,
             rate: float = 0.01, seed: int = 0) -> None:
-        """Train on documents given as (windows, live words). A document's logit leans on its highest windows."""
+        """Train on documents given as the features of all their words. A document's logit leans on its highest windows."""
         draw, first, second = np.random.default_rng(seed), {}, {}
         sides = [np.flatnonzero(labels == y) for y in (0, 1)]
         for step in range(1, steps + 1):
             chosen = np.concatenate([draw.choice(side, batch // 2) for side in sides])
-            windows, live = (np.concatenate([texts[i][k] for i in chosen]) for k in (0, 1))
-            owner = np.repeat(np.arange(len(chosen)), [len(texts[i][0]) for i in chosen])
-
-            def blame(logits, owner=owner, wanted=labels[chosen]):
-                lean = np.exp(np.clip(logits, -20, 20))
-                lean /= np.bincount(owner, lean)[owner]
-                whole = np.bincount(owner, lean * logits)
-                return (lean * ((1 / (1 + np.exp(-whole)) - wanted) / len(wanted))[owner]).astype(np.float32)
-
-            for k, g in self._gradients(windows, live, blame).items():
+            features, places, live, owner = _windows([texts[i] for i in chosen])
+            logits = np.concatenate([self.logits(features, places[at:at + _AT_ONCE], live[at:at + _AT_ONCE])
+                                     for at in range(0, len(places), _AT_ONCE)])
+            lean = np.exp(np.clip(logits, -20, 20))
+            lean /= np.bincount(owner, lean)[owner]
+            whole = np.bincount(owner, lean * logits)
+            blame = (lean * ((1 / (1 + np.exp(-whole)) - labels[chosen]) / len(chosen))[owner]).astype(np.float32)
+            # Windows with hardly any part in the error hardly change the gradient.
+            felt = np.flatnonzero(np.abs(blame) >= 0.01 * np.abs(blame).max())
+            parts = [self._gradients(features[places[part]], live[part], lambda _, part=part: blame[part])
+                     for part in np.split(felt, range(_AT_ONCE, len(felt), _AT_ONCE))]
+            for k in self.p:
+                g = sum(part[k] for part in parts)
                 first[k] = 0.9 * first.get(k, 0) + 0.1 * g
                 second[k] = 0.99 * second.get(k, 0) + 0.01 * g ** 2
                 self.p[k] = (self.p[k] - rate * (1 - step / (steps + 1)) * (first[k] / (1 - 0.9 ** step))
@@ -175,20 +195,13 @@ def _document_logits(network: WindowNetwork, column: pa.Array) -> Iterator[tuple
 
 
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Up to TRAINING_WINDOWS windows of each text, as bytes: features, with -1 after a text's end."""
+    """The features of all words of each text, as bytes."""
     for batch in batches:
         for lo, hi, data, offsets in text_slices(batch.column(0)):
             features, first = _word_features(data, offsets)
-            rows = []
-            for a, b in zip(first[:-1], first[1:], strict=True):
-                starts = _window_starts(b - a)
-                starts = starts[np.unique(np.linspace(0, len(starts) - 1, TRAINING_WINDOWS).astype(int))]
-                windows = np.full((len(starts), WINDOW, features.shape[1]), -1, np.int32)
-                for w, s in zip(windows, starts, strict=True):
-                    w[:min(WINDOW, b - a - s)] = features[a + s:min(b, a + s + WINDOW)]
-                rows.append(windows.tobytes())
+            rows = [features[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), *(c.slice(lo, hi - lo) for c in batch.columns[1:])],
-                                             ["windows", *batch.schema.names[1:]])
+                                             ["words", *batch.schema.names[1:]])
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -203,45 +216,48 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w / np.append(spread, 1)
 
 
-def train_toxicity(labelled: DataFrame, max_rows: int = 3000, seed: int = 0) -> ToxicityModel:
+def _rising(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """As :func:`_logistic` for two columns, but no column may lower the result.
+
+    With few rows the fit can turn a column round. The first one then stands alone, and keeps a small weight at least.
+    """
+    w = _logistic(x, y)
+    if w[:2].min() < 0:
+        w = np.insert(_logistic(x[:, :1], y), 1, 0.0)
+    if w[0] < 0.05:
+        w = np.array([0.05, 0.0, np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5)) - 0.05 * x[:, 0].mean()])
+    return w
+
+
+def train_toxicity(labelled: DataFrame, texts: DataFrame | None = None, max_rows: int = 3000, seed: int = 0) -> ToxicityModel:
     """Fit a model on ``labelled`` with columns ``text`` and ``toxic`` (0 or 1).
 
-    The fit sees a sample: about ``max_rows`` documents for the network, half of them toxic if
+    With ``texts`` (``doc_id``, ``text``), ``labelled`` has ``doc_id`` in place of the text, and only the texts of chosen
+    rows are looked up. The fit sees at most ``max_rows`` documents for the network, half of them toxic if
     there are so many, and as many others, drawn evenly, for the score's weights. Rows without a label are left out. With
     no rows of one of the two labels, every score is the share of toxic rows.
     """
+    key = "text" if texts is None else "doc_id"
     rows = labelled.where("toxic is not null").select(
-        F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic"),
-        F.xxhash64("text", F.lit(seed)).alias("order")).withColumn("later", F.pmod("order", F.lit(3)) == 0)
+        key, F.col("toxic").cast("int").alias("toxic"), F.xxhash64(F.col(key).cast("string"), F.lit(seed)).alias("order")
+    ).withColumn("later", F.pmod("order", F.lit(3)) == 0)
     counts = {(r.later, r.toxic): r["count"] for r in rows.groupBy("later", "toxic").count().collect()}
     toxic, clean = (counts.get((False, y), 0) + counts.get((True, y), 0) for y in (1, 0))
     network = WindowNetwork(seed)
-    constant = ToxicityModel(network, np.array([0, 0, np.log((toxic + 0.5) / (clean + 1))]))
-    if not counts.get((False, 1)) or not counts.get((False, 0)):
-        return constant
-
-    def sample(part: DataFrame, size: int, n: int) -> DataFrame:
-        share = min(1, 1.3 * n / max(1, size))
-        return part.where(F.pmod("order", F.lit(1 << 30)) < int(share * (1 << 30)))
-
-    schema = "windows binary, toxic int, order long"
-    first = []
-    for y in (0, 1):
-        part = sample(rows.where(f"not later and toxic = {y}"), counts[False, y], max_rows // 2)
-        first += (part.select("text", "toxic", "order").mapInArrow(_training_rows, schema)
-                  .orderBy("order").limit(max_rows // 2).collect())
-    texts = []
-    for r in first:
-        windows = np.frombuffer(r.windows, np.int32).reshape(-1, WINDOW, 1 + len(_AFFIXES))
-        texts.append((np.maximum(windows, 0), (windows[:, :, 0] >= 0).astype(np.float32)))
-    network.fit(texts, np.array([r.toxic for r in first]), seed=seed)
-
-    size = counts.get((True, 0), 0) + counts.get((True, 1), 0)
-    if not counts.get((True, 0)) or not counts.get((True, 1)):
-        return constant
-    rest = sample(rows.where("later"), size, max_rows).select("text", "toxic").limit(2 * max_rows)
-    found = window_logits(rest, network).select("toxic", "largest", "mean").toPandas().to_numpy(float)
-    return ToxicityModel(network, _logistic(found[:, 1:], found[:, 0]))
+    if not all(counts.get((later, y)) for later in (False, True) for y in (0, 1)):
+        return ToxicityModel(network, np.array([0, 0, np.log((toxic + 0.5) / (clean + 1))]))
+
+    parts = [(f"not later and toxic = {y}", max_rows // 2) for y in (0, 1)] + [("later", max_rows)]
+    chosen = reduce(DataFrame.union, [rows.where(part).orderBy("order").limit(n) for part, n in parts])
+    if texts is not None:
+        # At most 2 * max_rows short rows, so every task can have them all.
+        chosen = texts.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    chosen = stored(chosen.select(F.col("text").cast("string").alias("text"), "toxic", "order", "later"), "toxicity-sample")
+    first = (chosen.where("not later").select("text", "toxic", "order").mapInArrow(_training_rows, "words binary, toxic int, order long")
+             .orderBy("order", "words").collect())
+    network.fit([np.frombuffer(r.words, np.int32).reshape(-1, 1 + len(_AFFIXES)) for r in first], np.array([r.toxic for r in first]), seed=seed)
+    found = window_logits(chosen.where("later").select("text", "toxic"), network).select("toxic", "largest", "mean").toPandas().to_numpy(float)
+    return ToxicityModel(network, _rising(found[:, 1:], found[:, 0]))
 
 
 def window_logits(docs: DataFrame, network: WindowNetwork, text: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,8 @@ from rxlens.llm import (
     byte_pairs,
     code_search,
     decontamination,
+    filter_audit,
+    language_model,
     line_dedup,
     main_text,
     near_duplicates,
@@ -18,6 +21,7 @@ from rxlens.llm import (
     secrets,
     sharding,
     toxicity,
+    vector_codes,
 )
 
 SHARDS = 40
@@ -115,3 +119,28 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return byte_pairs.decode_ids(encoded, ranks).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_code_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-byte codes of all vectors, from codebooks of 16 entries, and what the codes lose."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
+    codec = vector_codes.learn_codec(vectors)
+    if codec is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    encoded = vector_codes.with_label_errors(vector_codes.encode_vectors(vectors, codec))
+    digest = hashlib.sha256(",".join(map(str, codec.entries.ravel().tolist())).encode()).hexdigest()
+    return encoded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document under a model that has not seen one document in seven."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", F.coalesce(
+        F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False)).alias("held_out"))
+    model = language_model.train_language_model(docs.where("not held_out"))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes per language, for every order of the filters."""
+    return filter_audit.audit_orders(filter_audit.count_failures(table(spark, folder, "documents"), table(spark, folder, "labels")))

@@ -34,7 +34,7 @@ LEVEL_BASE = 1.5
 #: Bits in the filter for each entry, and how many of them an entry sets.
 BITS, PROBES = 12, 6
 #: Bytes of text for each slice, and slices sent together.
-SLICE_BYTES, PACK = 24 << 20, 16
+SLICE_BYTES, PACK = 16 << 20, 4
 #: Bytes of text whose n-grams are counted or looked up together.
 CHUNK_BYTES = 16 << 20
 #: How many sightings the shorter context counts for when n-gram counts are smoothed.
@@ -101,6 +101,19 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return tokens, first
 
 
+def _token_runs(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Runs of whole texts of about CHUNK_BYTES: first row, row after the last, tokens, and each text's first token."""
+    begin, held, size = 0, [], 0
+    for _, hi, data, offsets in text_slices(column):
+        held.append(_tokens(data, offsets))
+        size += len(data)
+        if size >= CHUNK_BYTES or hi == len(column):
+            starts = np.cumsum([0, *[len(tokens) for tokens, _ in held]])
+            yield begin, hi, np.concatenate([tokens for tokens, _ in held]), np.concatenate(
+                [*[first[:-1] + at for (_, first), at in zip(held, starts[:-1], strict=True)], starts[-1:]])
+            begin, held, size = hi, [], 0
+
+
 def _grams(tokens: np.ndarray, first: np.ndarray, order: int) -> list[np.ndarray]:
     """For each length from 2 to ``order``, the hash of the n-gram that ends at each token; texts begin with start tokens."""
     at = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
@@ -144,8 +157,7 @@ def train_language_model(docs: DataFrame, order: int = 2, text: str = "text") ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0), CHUNK_BYTES):
-                tokens, first = _tokens(data, offsets)
+            for _, _, tokens, first in _token_runs(batch.column(0)):
                 for kind, hashes in (("word", tokens), ("gram", np.concatenate([*_grams(tokens, first, order), tokens[:0]]))):
                     hashes, counts = np.unique(hashes, return_counts=True)
                     owner = _by_slice(hashes, n_slices)
@@ -205,9 +217,8 @@ def _looked_up(model: LanguageModel, words: np.ndarray, grams: np.ndarray) -> tu
     return word_counts, typical_counts(gram_levels)
 
 
-def _scores(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+def _scores(model: LanguageModel, tokens: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
     """Tokens, known tokens, sum of log10 word shares and log10 probability of each text."""
-    tokens, first = _tokens(data, offsets)
     words, word_at = np.unique(tokens, return_inverse=True)
     by_length = _grams(tokens, first, model.order)
     grams, gram_at = np.unique(np.concatenate([*by_length, tokens[:0]]), return_inverse=True)
@@ -238,8 +249,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, data, offsets in text_slices(batch.column(0), CHUNK_BYTES):
-                yield pa.RecordBatch.from_arrays([batch.column(1).slice(lo, hi - lo), *map(pa.array, _scores(model, data, offsets))],
+            for lo, hi, tokens, first in _token_runs(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([batch.column(1).slice(lo, hi - lo), *map(pa.array, _scores(model, tokens, first))],
                                                  ["record", *[f.name for f in figures]])
 
     schema = StructType([packed.schema["record"], *figures])

@@ -34,9 +34,9 @@ LEVEL_BASE = 1.5
 #: Bits in the filter for each entry, and how many of them an entry sets.
 BITS, PROBES = 12, 6
 #: Bytes of text for each slice, and slices sent together.
-SLICE_BYTES, PACK = 16 << 20, 4
+SLICE_BYTES, PACK = 16 << 20, 2
 #: Bytes of text whose n-grams are counted or looked up together.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 #: How many sightings the shorter context counts for when n-gram counts are smoothed.
 SMOOTHING = 30.0
 

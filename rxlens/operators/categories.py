@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlens.catalog import resolve_categories
 from rxlens.functions.expressions import month_text
 from rxlens.operators.common import ranks_in_row, to_long, unit_sums
+from rxlens.session import stored
 from rxlens.sources.ingest import SALES_CTE
 from rxlens.sqlparts import CATALOG_ROWS_SQL, NAMES, unit_sums_sql, unpivot_sql
 
@@ -36,18 +39,51 @@ def cost_breakdown(sales: DataFrame, categories=None) -> DataFrame:
                        (F.col("v.units") * F.col("v.unit_price")).alias("total_cost"))
 
 
+def _co_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every pair of columns, from the rows where both have a value: their number, both means and the co-moments.
+
+    A task merges its batches as it goes and sends one row per pair. Entry (a, b) of each matrix tells about column a
+    in the rows where b has a value too.
+    """
+    n = mean = spread = together = None
+    for batch in batches:
+        x = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns], 1).astype(float)
+        has = ~np.isnan(x)
+        live, shift = has.astype(float), np.where(has.any(0), np.where(has, x, 0).sum(0) / np.maximum(has.sum(0), 1), 0)
+        x = np.where(has, x - shift, 0)
+        count, total = live.T @ live, x.T @ live
+        own = total / np.maximum(count, 1)
+        square, product = (x * x).T @ live - total * own, x.T @ x - total * own.T
+        own = own + shift[:, None]
+        if n is None:
+            n, mean, spread, together = count, own, square, product
+            continue
+        both, step = np.maximum(n + count, 1), own - mean
+        spread = spread + square + step * step * n * count / both
+        together = together + product + step * step.T * n * count / both
+        mean, n = np.where(n > 0, mean + step * count / both, own), n + count
+    if n is not None:
+        a, b = np.triu_indices(len(n))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (a, b, n[a, b], mean[a, b], mean[b, a], spread[a, b], spread[b, a], together[a, b])],
+                                         ["a", "b", "n", "mx", "my", "sxx", "syy", "sxy"])
+
+
 def category_correlation(sales: DataFrame, categories=None) -> DataFrame:
     """Sample Pearson correlation of every ordered pair of category unit columns.
 
     Each pair uses the rows where both values are present. The result is NULL with fewer
-    than two such rows or a constant column. Every row gives one small row per pair, and
-    one grouping computes the co-moments of all pairs.
+    than two such rows or a constant column. Every task computes the co-moments of all pairs
+    for its rows; these are then merged about the common means.
     """
     cats = [c.name for c in resolve_categories(categories)]
-    pairs = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("x"), F.col(b).alias("y"))
-                      for a, b in combinations_with_replacement(cats, 2)])
-    moments = sales.select(F.inline(pairs)).groupBy("a", "b").agg(
-        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    parts = stored(sales.select(*cats).mapInArrow(
+        _co_moments, "a long, b long, n double, mx double, my double, sxx double, syy double, sxy double").where("n > 0"), "co-moments")
+    means = parts.groupBy("a", "b").agg(*[(F.sum(F.col("n") * F.col(m)) / F.sum("n")).alias(f"all_{m}") for m in ("mx", "my")])
+    dx, dy = F.col("mx") - F.col("all_mx"), F.col("my") - F.col("all_my")
+    # One row for each pair of categories: a bounded broadcast.
+    moments = parts.join(F.broadcast(means), ["a", "b"]).groupBy("a", "b").agg(
+        F.sum(F.col("sxx") + F.col("n") * dx * dx).alias("sxx"), F.sum(F.col("syy") + F.col("n") * dy * dy).alias("syy"),
+        F.sum(F.col("sxy") + F.col("n") * dx * dy).alias("sxy"))
 
     def varies(c: str):
         # A spread counts only when positive and finite (NaN sorts above every number).
@@ -56,7 +92,7 @@ def category_correlation(sales: DataFrame, categories=None) -> DataFrame:
     r = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
     corr = F.when(varies("sxx") & varies("syy") & ~F.isnan(r), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
     cells = [F.struct(F.lit(a).alias("category_a"), F.lit(b).alias("category_b"),
-                      *[F.lit(c).alias(n) for c, n in zip(sorted((a, b), key=cats.index), "ab", strict=True)])
+                      *[F.lit(i).cast("long").alias(n) for i, n in zip(sorted((cats.index(a), cats.index(b))), "ab", strict=True)])
              for a in cats for b in cats]
     grid = sales.sparkSession.range(1).select(F.inline(F.array(*cells)))
     return grid.join(moments, ["a", "b"], "left").select("category_a", "category_b", corr.alias("corr"))

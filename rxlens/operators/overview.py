@@ -98,6 +98,12 @@ def sales_overview(sales: DataFrame, categories=None) -> DataFrame:
                .agg(F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("rows"),
                     sum_or_zero("total_cost").alias("day_sales"),
                     *[sum_or_zero(c.name).alias(c.name) for c in cats]))
+    return overview_of_sums(grouped, cats)
+
+
+def overview_of_sums(grouped: DataFrame, categories=None) -> DataFrame:
+    """:func:`sales_overview` from rows summed by ``date`` (``_set`` 1) and by ``location`` (``_set`` 2)."""
+    cats = resolve_categories(categories)
     by_date = F.col("_set") == 1
     stores = F.count(F.when((F.col("_set") == 2) & F.col("location").isNotNull(), 1))
     figures = _figures_of_days(cats, keep_day=by_date)

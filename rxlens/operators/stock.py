@@ -159,6 +159,13 @@ def stock_report(sales: DataFrame, categories=None, grain: str = "instant",
     overall = sums.where(F.col("_set") == 3).select(*[c.name for c in cats])
     by_state = sums.where((F.col("_set") == 1) & F.col("state").isNotNull()).drop("datum", "_set")
     points = sums.where(F.col("_set") == 2).drop("state", "_set")
+    return stock_report_of_sums(overall, by_state, points, categories, baseline)
+
+
+def stock_report_of_sums(overall: DataFrame, by_state: DataFrame, points: DataFrame, categories=None,
+                         baseline: str = "early") -> DataFrame:
+    """:func:`stock_report` from units summed over all rows, per state (non-null) and per ``datum``."""
+    cats = resolve_categories(categories)
     shares = _shares_from_sums(overall, [], cats).select("category", "share_pct")
     growth = _momentum_from_points(points, [], cats, baseline)
     regions = _strongest_states(_adjustments_from_state_sums(by_state, cats))
@@ -205,9 +212,15 @@ def market_leaders(sales: DataFrame, k: int = 3, categories=None) -> DataFrame:
                   .agg(F.grouping_id().alias("_set"), *unit_sums(cats)), "leader-sums")
     overall = sums.where(F.col("_set") == 1).select(*[c.name for c in cats])
     points = sums.where(F.col("_set") == 0).drop("_set")
+    return market_leaders_of_sums(overall, points, k, categories)
+
+
+def market_leaders_of_sums(overall: DataFrame, points: DataFrame, k: int = 3, categories=None) -> DataFrame:
+    """:func:`market_leaders` from units summed over all rows and per ``datum``."""
+    cats = resolve_categories(categories)
     shares = _shares_from_sums(overall, [], cats).select("category", "share_pct")
     growth = _momentum_from_points(points, [], cats)
-    catalog = catalog_frame(sales.sparkSession, categories).select("category", "ord", "label")
+    catalog = catalog_frame(overall.sparkSession, categories).select("category", "ord", "label")
     metrics = (shares.join(growth, "category").join(F.broadcast(catalog), "category")
                .withColumn("trajectory", trajectory(F.col("share_pct"), F.col("growth_pct"))))
     ranked = top_k(metrics, [F.col("share_pct").desc_nulls_last(), F.col("ord").asc()], k)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlens.catalog import resolve_categories
@@ -39,10 +39,19 @@ def daily_category_series(sales: DataFrame, category: str = "n02be") -> DataFram
             .agg(sum_or_zero(cat.name).alias("units")))
 
 
+def _cost_rows(sales: DataFrame) -> Column:
+    """Number of rows with revenue; rows that are already sums carry theirs in ``cost_rows``."""
+    return F.sum("cost_rows") if "cost_rows" in sales.columns else F.count("total_cost")
+
+
+def _mean_revenue(sales: DataFrame) -> Column:
+    return F.try_divide(F.sum("total_cost"), _cost_rows(sales)).alias("avg_sales")
+
+
 def hourly_pattern(sales: DataFrame) -> DataFrame:
     """Mean revenue per row for each hour of day that has rows (date-only times are hour 0)."""
     return (sales.groupBy(F.hour("datum").cast("int").alias("hour"))
-            .agg(F.avg("total_cost").alias("avg_sales")))
+            .agg(_mean_revenue(sales)))
 
 
 def _weekday_cells(sales: DataFrame) -> DataFrame:
@@ -50,13 +59,13 @@ def _weekday_cells(sales: DataFrame) -> DataFrame:
                           F.hour("datum").cast("int").alias("hour"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.sum("total_cost").alias("cost_sum"),
-                 F.count("total_cost").alias("cost_rows")))
+                 _cost_rows(sales).alias("cost_rows")))
 
 
 def weekday_pattern(sales: DataFrame) -> DataFrame:
     """Mean revenue per row for each weekday that has rows, Monday 0 first."""
     return (sales.groupBy(weekday_index(F.col("datum")).cast("int").alias("day_index"))
-            .agg(F.avg("total_cost").alias("avg_sales"))
+            .agg(_mean_revenue(sales))
             .select("day_index", weekday_name_of_index(F.col("day_index")).alias("day"),
                     "avg_sales"))
 
@@ -69,7 +78,7 @@ def _week(spark) -> DataFrame:
 def weekday_pattern_dense(sales: DataFrame) -> DataFrame:
     """As :func:`weekday_pattern` but always seven rows; days without revenue are NULL."""
     means = (sales.groupBy(weekday_index(F.col("datum")).cast("int").alias("day_index"))
-             .agg(F.avg("total_cost").alias("avg_sales")))
+             .agg(_mean_revenue(sales)))
     # Seven rows on each side: the week table is built in code and broadcast.
     return (F.broadcast(_week(sales.sparkSession)).join(means, "day_index", "left")
             .select("day_index", "day", "avg_sales"))

@@ -8,15 +8,12 @@ model and fit only when none is stored for that training table yet.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rxlens.operators import diagnosis
 from rxlens.operators.diagnosis import DiseaseModel
 from rxlens.session import checkpoint_root, matching_paths
-from rxlens.sources.tables import read_table
+from rxlens.sources.tables import read_table, table_version
 
 TRAINING_TABLE = "symptom_training"
 CASES_TABLE = "symptom_cases"
@@ -35,11 +32,7 @@ def model_path(spark: SparkSession, base_dir: str) -> str:
 
     A table whose files have changed gets another path, and so a new fit.
     """
-    files = read_table(spark, base_dir, TRAINING_TABLE).select(
-        F.struct("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size").alias("file"))
-    state = files.distinct().agg(F.bit_xor(F.xxhash64("file"))).first()[0]
-    key = hashlib.sha1(f"{base_dir.rstrip('/')}/{TRAINING_TABLE} {state}".encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/rxlens/models/disease_nb-{key}"
+    return f"{checkpoint_root(spark)}/rxlens/models/disease_nb-{table_version(spark, base_dir, TRAINING_TABLE)}"
 
 
 def fit_and_store_model(spark: SparkSession, base_dir: str) -> str:

@@ -1,15 +1,19 @@
 """Sales dashboard and stock-advice jobs over the raw till table.
 
-Every job parses and prices ``pharmacy_sales`` in the same plan as its aggregate, so
-filters and column pruning reach the Parquet scan.
+Most jobs parse and price ``pharmacy_sales`` in the same plan as their aggregate, so
+filters and column pruning reach the Parquet scan. Jobs over a date range read the stored
+enriched table, which holds a folder for each month.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxlens.operators import (
     categories,
+    dashboard,
     geo,
     overview,
     quality,
@@ -18,8 +22,10 @@ from rxlens.operators import (
     temporal,
     trend,
 )
-from rxlens.sources.ingest import enrich_sales
-from rxlens.sources.tables import read_table
+from rxlens.session import checkpoint_root, matching_paths, run_folder
+from rxlens.sources.export import filter_sales
+from rxlens.sources.ingest import enrich_sales, ingest_sales, read_enriched
+from rxlens.sources.tables import read_table, table_version
 
 SALES_TABLE = "pharmacy_sales"
 
@@ -29,6 +35,26 @@ def load_sales(spark: SparkSession, base_dir: str, categories_=None) -> DataFram
     return enrich_sales(read_table(spark, base_dir, SALES_TABLE), categories_)
 
 
+def stored_sales(spark: SparkSession, base_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Enriched sales rows from the stored table, which is written first if there is none for the present till table.
+
+    Only the months between the two dates are read. A load that broke off has no ``run`` table and is passed over.
+    """
+    root = f"{checkpoint_root(spark)}/rxlens/tables/sales-{table_version(spark, base_dir, SALES_TABLE)}"
+    if not (runs := matching_paths(spark, f"{root}/*/run/_SUCCESS")):
+        ingest_sales(spark, read_table(spark, base_dir, SALES_TABLE), f"{root}/{uuid.uuid4().hex[:12]}")
+        runs = matching_paths(spark, f"{root}/*/run/_SUCCESS")
+    return read_enriched(spark, f"{runs[0].removesuffix('/run/_SUCCESS')}/enriched", start, end)
+
+
+def filtered_dashboard(spark: SparkSession, base_dir: str, start: str | None = "2023-03-01", end: str | None = "2023-08-31",
+                       states=("TX", "OR")) -> DataFrame:
+    """All reports of the dashboard for a date range and some states, each also written as a table of its own."""
+    rows = filter_sales(stored_sales(spark, base_dir, start, end), states=list(states or []))
+    written = dashboard.write_reports(dashboard.dashboard_reports(rows), run_folder(spark, "dashboard"))
+    return dashboard.long_form(written)
+
+
 def sales_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row of headline figures."""
     return overview.sales_overview(load_sales(spark, base_dir))

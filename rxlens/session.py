@@ -42,6 +42,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/rxlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has made itself in this run."""
+    sc = spark.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to a new folder for this run and read back.
 

@@ -7,14 +7,16 @@ be read are set aside, raw, in a quarantine table instead of failing the load.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rxlens.catalog import CATEGORIES, Category, resolve_categories
 from rxlens.functions.expressions import nan_to_null, season
 from rxlens.functions.timeparse import parse_sale_time
+from rxlens.session import remove_own
 from rxlens.sources.tables import require_columns
 
 SALE_TIME = "datum"
@@ -27,6 +29,12 @@ REQUIRED_SALES_COLUMNS = (SALE_TIME, *PLACE_COLUMNS, *(c.name for c in CATEGORIE
 _PARSED = "__sale_time"
 
 
+def with_sale_time(raw: DataFrame) -> DataFrame:
+    """Raw rows with their parsed sale time in a further column, for :func:`readable_rows` and
+    :func:`unreadable_rows` to use instead of parsing each on their own."""
+    return raw if _PARSED in raw.columns else raw.withColumn(_PARSED, parse_sale_time(F.col(SALE_TIME)))
+
+
 def readable_rows(raw: DataFrame) -> DataFrame:
     """Rows whose sale time parses, with ``datum`` replaced in place by the TIMESTAMP_NTZ.
 
@@ -35,17 +43,17 @@ def readable_rows(raw: DataFrame) -> DataFrame:
     filter evaluates the parse a second time.
     """
     require_columns(raw, [SALE_TIME], "sales input")
-    staged = raw.withColumn(_PARSED, parse_sale_time(F.col(SALE_TIME)))
+    staged = with_sale_time(raw)
     keep = F.explode(F.when(F.col(_PARSED).isNotNull(), F.array(F.col(_PARSED))))
     return staged.select(*[keep.alias(c) if c == SALE_TIME else F.col(f"`{c}`")
-                           for c in raw.columns])
+                           for c in raw.columns if c != _PARSED])
 
 
 def unreadable_rows(raw: DataFrame) -> DataFrame:
     """The untouched raw rows whose sale time is missing or unreadable, with a ``reason``
     column (``datum_missing`` or ``datum_unreadable``)."""
     require_columns(raw, [SALE_TIME], "sales input")
-    return (raw.where(parse_sale_time(F.col(SALE_TIME)).isNull())
+    return (with_sale_time(raw).where(F.col(_PARSED).isNull()).drop(_PARSED)
             .withColumn("reason", F.when(F.col(SALE_TIME).isNull(), "datum_missing")
                         .otherwise("datum_unreadable")))
 
@@ -175,14 +183,12 @@ MONTH_PARTITION = "sale_month"
 def write_enriched(enriched: DataFrame, path: str, num_partitions: int | None = None) -> None:
     """Store enriched rows partitioned by sale month (``sale_month=yyyy-MM`` folders).
 
-    Rows are range-partitioned by sale time first, so each task writes one narrow time
-    range into one or two month folders: files stay few and large, a busy month is split
-    over several tasks, and readers filtering on dates skip whole folders.
+    Rows are dealt to tasks by month, in shares of even size: files stay few and large, a busy month is
+    split over several tasks, and readers filtering on dates skip whole folders. Files are sorted by sale time.
     """
-    spark = enriched.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (enriched.repartitionByRange(n, F.col(SALE_TIME))
-     .withColumn(MONTH_PARTITION, F.date_format(SALE_TIME, "yyyy-MM"))
+    dealt = [num_partitions] if num_partitions else []
+    (enriched.withColumn(MONTH_PARTITION, F.date_format(SALE_TIME, "yyyy-MM"))
+     .hint("rebalance", *dealt, MONTH_PARTITION).sortWithinPartitions(MONTH_PARTITION, SALE_TIME)
      .write.mode("errorifexists").partitionBy(MONTH_PARTITION).parquet(path))
 
 
@@ -200,16 +206,25 @@ def read_enriched(spark: SparkSession, path: str, start=None, end=None) -> DataF
     return df.drop(MONTH_PARTITION)
 
 
-def _write_and_count(spark: SparkSession, raw: DataFrame, enriched: DataFrame,
-                     out_dir: str) -> IngestResult:
-    quarantine = unreadable_rows(raw)
-    enriched_path = f"{out_dir.rstrip('/')}/enriched"
-    quarantine_path = f"{out_dir.rstrip('/')}/quarantine"
-    write_enriched(enriched, enriched_path)
-    quarantine.write.mode("errorifexists").parquet(quarantine_path)
-    written = spark.read.parquet(enriched_path).count()
-    quarantined = spark.read.parquet(quarantine_path).count()
-    return IngestResult(enriched_path, quarantine_path, raw.count(), written, quarantined)
+def load_rows(raw: DataFrame, enrich: Callable[[DataFrame], DataFrame], out_dir: str) -> IngestResult:
+    """Write the enriched rows and the unreadable ones of ``raw`` to tables under ``out_dir``.
+
+    The input is read and its sale times are parsed once, into a table of their own, from which both parts are written; the rows are counted
+    on the way. The counts end up in a one-row table ``run``, which is written last: a run without it broke off.
+    """
+    spark, root = raw.sparkSession, out_dir.rstrip("/")
+    counts = Observation()
+    (with_sale_time(raw).observe(counts, F.count(F.lit(1)).alias("read"), F.count(_PARSED).alias("written"))
+     .write.mode("errorifexists").parquet(f"{root}/parsed"))
+    parsed = spark.read.parquet(f"{root}/parsed")
+    result = IngestResult(f"{root}/enriched", f"{root}/quarantine", counts.get["read"], counts.get["written"],
+                          counts.get["read"] - counts.get["written"])
+    write_enriched(enrich(parsed), result.enriched_path)
+    unreadable_rows(parsed).write.mode("errorifexists").parquet(result.quarantine_path)
+    remove_own(spark, f"{root}/parsed")
+    spark.range(1).select(*[F.lit(v).alias(k) for k, v in asdict(result).items()], F.current_timestamp().alias("finished_at")).write.parquet(
+        f"{root}/run")
+    return result
 
 
 def ingest_sales(spark: SparkSession, raw: DataFrame, out_dir: str,
@@ -218,15 +233,15 @@ def ingest_sales(spark: SparkSession, raw: DataFrame, out_dir: str,
 
     Required columns are checked by name before any row is read.
     """
-    enriched = enrich_sales(raw, categories)
-    return _write_and_count(spark, raw, enriched, out_dir)
+    require_columns(raw, REQUIRED_SALES_COLUMNS, "sales input")
+    return load_rows(raw, lambda rows: enrich_sales(rows, categories), out_dir)
 
 
 def ingest_archived_sales(spark: SparkSession, raw: DataFrame, out_dir: str,
                           layout: ArchivedLayout = ArchivedLayout()) -> IngestResult:
     """Archived-export version of :func:`ingest_sales`; supplied totals are kept as given."""
-    enriched = enrich_archived_sales(raw, layout)
-    return _write_and_count(spark, raw, enriched, out_dir)
+    require_columns(raw, (layout.id_column, *REQUIRED_SALES_COLUMNS), "archived sales input")
+    return load_rows(raw, lambda rows: enrich_archived_sales(rows, layout), out_dir)
 
 
 def _sql_units(name: str) -> str:

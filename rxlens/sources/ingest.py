@@ -131,8 +131,12 @@ def enrich_sales(raw: DataFrame, categories=None) -> DataFrame:
     """
     cats = resolve_categories(categories)
     require_columns(raw, REQUIRED_SALES_COLUMNS, "sales input")
-    clean = _clean_units(readable_rows(raw), CATEGORIES)
-    derived = _price_columns(clean, cats)
+    return with_prices(_clean_units(readable_rows(raw), CATEGORIES), cats)
+
+
+def with_prices(clean: DataFrame, categories=None) -> DataFrame:
+    """Rows with parsed sale times and clean units, followed by their costs, totals and price."""
+    derived = _price_columns(clean, resolve_categories(categories))
     kept = [F.col(f"`{c}`") for c in clean.columns if c not in derived]
     return clean.select(*kept, *[e.alias(n) for n, e in derived.items()])
 

@@ -23,11 +23,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlens.catalog import (
+    CATEGORY_NAMES,
     FALLBACK_CATEGORY,
     FALLBACK_MEDICATION,
     LABEL_COLUMN,
     REQUIRED_SYMPTOMS,
 )
+from rxlens.functions.expressions import month_text
+from rxlens.operators.common import catalog_frame, to_long, unit_sums
+from rxlens.session import stored
 
 
 def vocabulary_from_columns(columns: list[str], label: str = LABEL_COLUMN) -> list[tuple[str, str]]:
@@ -256,6 +260,77 @@ def fit_report(training: DataFrame, model: DiseaseModel, label: str = LABEL_COLU
                     .alias("predicted_rows")))
 
 
+# Scores this close to the best count as equal to it; the class first in the alphabet then wins.
+TIED = 1e-9
+
+
+def cross_validation(training: DataFrame, folds: int = 5, smoothing: float = 1.0, label: str = LABEL_COLUMN) -> DataFrame:
+    """Confusion table ``(prognosis, predicted, rows)`` of models that have not seen the rows they predict.
+
+    A row's fold follows from its symptoms, so that equal records share one. One pass counts rows and present symptoms per
+    fold and class; the model for a fold is made from the counts of all others. Equal records of a class are
+    scored once. Classes that only one fold has are never predicted there.
+    """
+    rows = training_rows(training, label)
+    symptoms = [c for c in rows.columns if c != LABEL_COLUMN]
+    present = F.filter(F.array(*[F.when(F.col(f"`{c}`") == 1, i) for i, c in enumerate(symptoms)]), lambda i: i.isNotNull())
+    fold = F.aggregate("present", F.lit(0), lambda a, i: a + i) % folds
+    records = stored(rows.select(LABEL_COLUMN, present.alias("present")).groupBy(LABEL_COLUMN, "present").agg(F.count(F.lit(1)).alias("rows"))
+                     .withColumn("fold", fold), "symptom-records")
+    # One row per fold and class, like the fitted model itself.
+    has = [F.sum(F.when(F.array_contains("present", i), F.col("rows")).otherwise(0)).alias(str(i)) for i in range(len(symptoms))]
+    counts = {(r.fold, r[LABEL_COLUMN]): (r.rows, [r[str(i)] for i in range(len(symptoms))])
+              for r in records.groupBy("fold", LABEL_COLUMN).agg(F.sum("rows").alias("rows"), *has).collect()}
+    models = []
+    for held in range(folds):
+        own = {}
+        for (fold_, name), (n, with_symptom) in counts.items():
+            if fold_ != held:
+                before, sums = own.get(name, (0, [0] * len(symptoms)))
+                own[name] = before + n, [a + b for a, b in zip(sums, with_symptom, strict=True)]
+        total = sum(n for n, _ in own.values()) + smoothing * len(own)
+        for name, (n, with_symptom) in own.items():
+            chances = [(c + smoothing) / (n + 2 * smoothing) for c in with_symptom]
+            models.append((held, name, math.log((n + smoothing) / total) + sum(math.log(1 - p) for p in chances),
+                           [math.log(p / (1 - p)) for p in chances]))
+    table = training.sparkSession.createDataFrame(models, "fold int, disease string, base double, weights array<double>")
+    table = table.groupBy("fold").agg(F.collect_list(F.struct("disease", "base", "weights")).alias("model"))
+    scores = F.transform("model", lambda m: F.struct(m.disease.alias("disease"), F.aggregate(
+        "present", m.base, lambda a, i: a + F.get(m.weights, i)).alias("score")))
+    scored = records.join(F.broadcast(table), "fold", "left").select(LABEL_COLUMN, "rows", scores.alias("scores"))
+    best = F.array_max(F.transform("scores", lambda s: s.score))
+    tied = F.filter("scores", lambda s: s.score >= F.col("best") - TIED)
+    predicted = F.array_min(F.transform(tied, lambda s: s.disease))
+    return (scored.withColumn("best", best).select(LABEL_COLUMN, predicted.alias("predicted"), "rows")
+            .groupBy(LABEL_COLUMN, "predicted").agg(F.sum("rows").alias("rows")))
+
+
+def overall_accuracy(confusion: DataFrame) -> DataFrame:
+    """One row: ``rows``, ``correct`` and ``accuracy`` of a confusion table."""
+    sums = confusion.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+                         F.coalesce(F.sum(F.when(F.col(LABEL_COLUMN) == F.col("predicted"), F.col("rows"))), F.lit(0)).alias("correct"))
+    return sums.withColumn("accuracy", F.try_divide("correct", "rows"))
+
+
+def symptom_demand(predictions: DataFrame, cases: DataFrame, rules: DataFrame, sales: DataFrame) -> DataFrame:
+    """Predicted cases beside sales, per calendar month and category: ``(month, category, cases, units)``.
+
+    A valid case counts for every category whose label its disease's rule lists, once each. Months are those with a valid case
+    or a sale; each has all categories.
+    """
+    months = cases.dropDuplicates(["case_id"]).select("case_id", month_text(F.col("submitted_at")).alias("month"))
+    diseases = predictions.where("is_valid").join(months, "case_id").groupBy("month", "disease").agg(F.count(F.lit(1)).alias("cases"))
+    related = rules.select("disease", F.explode(F.array_distinct("categories")).alias("label"))
+    catalog = catalog_frame(sales.sparkSession)
+    per_category = diseases.join(related, "disease").join(F.broadcast(catalog), "label").groupBy("month", "category").agg(F.sum("cases").alias("cases"))
+    sold = sales.groupBy(month_text(F.col("datum")).alias("month")).agg(*unit_sums())
+    grid = (diseases.select("month").union(sold.select("month")).distinct()
+            .select("month", F.explode(F.array(*[F.lit(c) for c in CATEGORY_NAMES])).alias("category")))
+    units = to_long(sold, ["month"], [(c, F.col(c)) for c in CATEGORY_NAMES])
+    return grid.join(per_category, ["month", "category"], "left").join(units, ["month", "category"], "left").select(
+        "month", "category", F.coalesce("cases", F.lit(0)).alias("cases"), F.coalesce("units", F.lit(0.0)).alias("units"))
+
+
 def vocabulary_of(spark: SparkSession, model: DiseaseModel) -> DataFrame:
     """The stored model's vocabulary as ``(pos, symptom)``."""
     return spark.createDataFrame(list(enumerate(model.vocabulary)), "pos INT, symptom STRING")

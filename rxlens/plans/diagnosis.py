@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxlens.operators import diagnosis
 from rxlens.operators.diagnosis import DiseaseModel
-from rxlens.session import checkpoint_root, matching_paths
+from rxlens.plans.sales import load_sales
+from rxlens.session import checkpoint_root, matching_paths, run_folder
 from rxlens.sources.tables import read_table, table_version
 
 TRAINING_TABLE = "symptom_training"
@@ -97,3 +98,22 @@ def disease_model_fit_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """How well the model reproduces the training labels, per class."""
     return diagnosis.fit_report(read_table(spark, base_dir, TRAINING_TABLE),
                                 stored_model(spark, base_dir))
+
+
+def disease_cross_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confusion table of models that have not seen the records they predict; the stored model is not touched.
+
+    The table ``accuracy`` beside the stored result has the overall figures.
+    """
+    folder = run_folder(spark, "cross_validation")
+    diagnosis.cross_validation(read_table(spark, base_dir, TRAINING_TABLE)).write.parquet(f"{folder}/confusion")
+    confusion = spark.read.parquet(f"{folder}/confusion")
+    diagnosis.overall_accuracy(confusion).write.parquet(f"{folder}/accuracy")
+    return confusion
+
+
+def symptom_demand_link(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted cases per month and related sales category, beside the units sold."""
+    cases = read_table(spark, base_dir, CASES_TABLE)
+    return diagnosis.symptom_demand(disease_batch_prediction(spark, base_dir), cases, read_table(spark, base_dir, RULES_TABLE),
+                                    load_sales(spark, base_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxlens.operators import (
     categories,
     dashboard,
+    forecast,
     geo,
     overview,
     quality,
@@ -55,6 +56,11 @@ def filtered_dashboard(spark: SparkSession, base_dir: str, start: str | None = "
     return dashboard.long_form(written)
 
 
+def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly demand per store and category: a trial over the last six months and a forecast of the next six."""
+    return forecast.demand_forecast(load_sales(spark, base_dir))
+
+
 def sales_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row of headline figures."""
     return overview.sales_overview(load_sales(spark, base_dir))

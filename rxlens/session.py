@@ -55,6 +55,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: a lost executor costs only its running tasks, and later steps
     read the stored rows instead of computing them again.
     """
-    path = run_folder(df.sparkSession, name)
+    spark, path = df.sparkSession, run_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    # Executors keep the shuffle files of a finished job until the driver has collected its own garbage. Jobs of many
+    # steps would fill their disks with them.
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)

@@ -22,18 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-
-
 #: White space as Unicode defines it; the module's own class has four control characters more.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def _split_pattern(letter: str, number: str, space: str) -> str:
-    """Words, numbers and signs, each with one space before it, contractions, and white space.
-
-    Of white space before a word, the last character is left to the word.
-    """
-    return (f" ?[{letter}]+|'(?:[stmd]|re|ve|ll)| ?[{number}]+| ?[^{space}{letter}{number}]+"
+    """The split pattern that the vocabulary's README gives (it is GPT-2's), with its classes of characters as parameters."""
+    return (f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
             f"|[{space}]+(?![^{space}])|[{space}]+")
 
 

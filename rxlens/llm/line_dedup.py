@@ -5,7 +5,9 @@ with one word left out. Two lines differ by one exchanged word when they share a
 with the same place left out, and by one added word when a variant of one is the other. Equal
 hashes thus prove the edit distance, and a minimum for each hash finds the earliest line
 without forming pairs. Only lines that share their first or their last words with another
-line emit variants: a single edit cannot change both ends.
+line emit variants: a single edit cannot change both ends. Shared ends are marked in a bit map of
+fixed size that every task gets, so texts need not be moved to find such lines; where a bit is marked by chance, a line
+emits variants in vain.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,8 @@ from rxlens.session import stored
 
 #: Words a line needs for a repeat with one word changed to count; exact repeats of any length do.
 MIN_NEAR_WORDS = 8
+#: Size of the map that marks shared line ends: 16 MB.
+MAP_BITS = 1 << 27
 _WORD_BYTE = np.ones(256, bool)
 _WORD_BYTE[[32, *range(9, 14)]] = False
 _BASE = np.uint64(0xD1342543DE82EF95)
@@ -48,10 +53,6 @@ def _sequence_hash(words: np.ndarray) -> np.ndarray:
     return np.concatenate([[np.uint64(0)], np.cumsum(words * powers[:-1])])
 
 
-def _line_id(words: np.ndarray) -> np.uint64:
-    return _sequence_hash(words)[-1]
-
-
 def _line_keys(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
     """For lines that start at the words ``first``: their ids and their end keys.
 
@@ -92,27 +93,41 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["at", "line", "n_words", "line_id", "ends"])
 
 
-def _variant_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each wanted line: itself and its variants as keys, with the role a line has under the key."""
-    for batch in batches:
-        wanted = batch.column(1).to_pylist()
-        for lo, hi, data, offsets in text_slices(batch.column(0)):
-            text, number, words, first = _lines(data, offsets)
-            heads = np.searchsorted(text, np.arange(hi - lo))
-            keys, owners, roles = [], [], []
-            for k in range(lo, hi):
-                for line in wanted[k]:
-                    at = heads[k - lo] + line
-                    own = words[first[at]:first[at + 1]]
-                    without, placed = _variants(own)
-                    me = _line_id(own)
+def _marked(hashes: DataFrame) -> Broadcast:
+    """A map of MAP_BITS bits with one for each value of the only column."""
+    place = F.pmod(F.col(hashes.columns[0]), F.lit(MAP_BITS))
+    words = (hashes.select(place.alias("place")).groupBy(F.floor(F.col("place") / 64).alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")).toPandas())
+    bits = np.zeros(MAP_BITS // 64, np.int64)
+    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return hashes.sparkSession.sparkContext.broadcast(bits)
+
+
+def _variant_rows(shared: Broadcast):
+    """For each line with a marked end: itself and its variants as keys, with the role a line has under the key."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks, seen = shared.value, set()
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch.column(0)):
+                _, _, words, first = _lines(data, offsets)
+                ids, ends = _line_keys(words, first)
+                place = ends.flatten().to_numpy().view(np.uint64) % np.uint64(MAP_BITS)
+                hit = marks[place >> np.uint64(6)] >> (place & np.uint64(63)).astype(np.int64) & 1
+                line = np.repeat(np.arange(len(ids)), np.diff(ends.offsets.to_numpy()))
+                keys, owners, roles = [], [], []
+                for at in np.unique(line[hit > 0]):
+                    if (me := ids[at]) in seen:
+                        continue
+                    seen.add(me)  # copies within a task emit once
+                    without, placed = _variants(words[first[at]:first[at + 1]])
                     keys += [mix(np.array([me])), without, placed]
-                    owners.append(np.full(1 + 2 * len(own), me, np.uint64))
-                    roles.append(np.repeat(np.array([0, 1, 2], np.int8), [1, len(own), len(own)]))
-            if keys:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners).view(np.int64)),
-                     pa.array(np.concatenate(roles))], ["key", "line_id", "role"])
+                    owners.append(np.full(1 + 2 * len(without), me, np.uint64))
+                    roles.append(np.repeat(np.array([0, 1, 2], np.int8), [1, len(without), len(without)]))
+                if keys:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners).view(np.int64)),
+                         pa.array(np.concatenate(roles))], ["key", "line_id", "role"])
+    return run
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -137,14 +152,14 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     known = stored(lines.where(F.col("n_words") > 0).groupBy("line_id")
                    .agg(F.min(F.struct("at", "line", "ends")).alias("first"))
                    .select("line_id", F.struct("first.at", "first.line").alias("first"), "first.ends"), "known-lines")
-    ends = known.select("line_id", "first", F.explode("ends").alias("end"))
-    shared = ends.groupBy("end").agg(F.min("line_id").alias("x"), F.max("line_id").alias("y")).where("x <> y").select("end")
-    wanted = (ends.join(shared, "end").select("first").distinct()
-              .groupBy(F.col("first.at").alias("holder")).agg(F.collect_list("first.line").alias("wanted")))
-    variants = stored(keyed.select("at", "whole").join(wanted, F.col("at").eqNullSafe(F.col("holder")))
-                      .select("whole", "wanted").mapInArrow(_variant_rows, "key long, line_id long, role byte").distinct()
-                      .join(known.select("line_id", "first"), "line_id"), "line-variants")
-    earliest = variants.groupBy("key").agg(*[F.min(F.when(F.col("role") == r, F.col("first"))).alias(f"first_{r}") for r in range(3)])
+    ends = known.select("line_id", F.explode("ends").alias("end"))
+    shared = _marked(ends.groupBy("end").agg(F.min("line_id").alias("x"), F.max("line_id").alias("y")).where("x <> y").select("end"))
+    variants = stored(keyed.where("whole is not null").select("whole").mapInArrow(_variant_rows(shared), "key long, line_id long, role byte")
+                      .distinct().join(known.select("line_id", "first"), "line_id"), "line-variants")
+    # Most keys belong to one line alone.
+    earliest = stored(variants.groupBy("key").agg(
+        F.min("line_id").alias("x"), F.max("line_id").alias("y"),
+        *[F.min(F.when(F.col("role") == r, F.col("first"))).alias(f"first_{r}") for r in range(3)]).where("x <> y").drop("x", "y"), "shared-variants")
     near = (variants.join(earliest, "key")
             .where("role = 0 and first_1 < first or role = 1 and first_0 < first or role = 2 and first_2 < first")
             .select("line_id", F.lit(True).alias("near")).distinct())

@@ -39,9 +39,11 @@ _LABELLED = """
 3 1.0 40 0.0 60 0.0 0 1 1 234 | 9 1.0 60 0.0 4 1.0 0 1 1 | 9 1.0 3 1.0 5 1.0 0 1 1 | 9 0.9 4 1.0 12 0.2 0 1 1
 9 1.0 30 0.0 2 1.0 0 1 1 | 9 1.0 40 0.0 60 0.0 0 1 1 | 40 1.0 9 1.0 9 1.0 0 1 1 | 7 1.0 0 0.0 50 0.0 0 1 1 234
 3 1.0 60 0.0 4 1.0 1 1 0 | 9 1.0 3 1.0 5 1.0 1 1 0 | 30 1.0 40 0.0 60 0.0 1 1 0 | 9 1.0 60 0.0 4 1.0 0 0 0
-9 1.0 3 1.0 5 1.0 0 0 0 | 7 1.0 0 0.0 50 0.0 0 0 0 | 30 1.0 40 0.0 60 0.0 0 0 0 | 6 0.5 60 0.0 12 0.0 0 1 1
+9 1.0 3 1.0 5 1.0 0 0 0 | 7 1.0 0 0.0 50 0.0 0 0 0 0123 | 30 1.0 40 0.0 60 0.0 0 0 0 | 6 0.5 60 0.0 12 0.0 0 1 1
 4 0.5 40 0.0 30 0.1 0 0 1 | 15 0.5 60 0.0 40 0.0 0 0 1 | 2 0.0 70 0.0 40 0.0 0 0 1 | 5 0.0 45 0.0 3 1.0 0 0 1
 12 0.5 30 0.0 1 1.0 0 0 1 | 1 0.0 2 1.0 3 0.0 0 0 1 | 3 0.5 2 1.0 8 1.0 0 0 1 | 11 0.5 2 1.0 2 1.0 0 0 1 | 10 0.0 3 1.0 2 1.0 0 0 0
+7 1.0 0 0.0 50 0.0 0 0 1 4 | 3 1.0 2 1.0 1 0.0 0 0 1 4 | 3 1.0 0 0.0 12 0.0 0 0 1 4 | 1 0.0 3 1.0 12 0.0 0 0 1 3 | 1 0.0 7 0.0 50 0.0 0 0 1 3
+2 1.0 3 1.0 0 0.0 0 0 0 4 | 2 1.0 60 0.0 0 0.0 0 0 0 4 | 4 1.0 60 0.0 3 1.0 0 0 0 4
 """
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title|iframe)\b.*?(?:</\1\s*>|\Z)"""
                     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|</?\Z""", re.S | re.I)
@@ -52,12 +54,17 @@ _ARTICLE_TAGS = frozenset(("article", "main"))
 _NESTING = _ASIDE_TAGS | _ARTICLE_TAGS | frozenset("div section ul ol table td figure span p".split())
 #: Whole names in class, id and role that mark parts set aside. Longer ones count only in these forms: "with-sidebar"
 #: or "comments-open" tell how the text itself is laid out.
-_ASIDE_NAMES = re.compile(r"""(?:(?:site|global|main)[-_])?(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|nav(?:igation|bar)?|menu|"""
+_ASIDE_NAMES = re.compile(r"""(?:(?!(?:no|not|with|without|has|is|hide|show)[-_])[a-z]+[-_])?(?:adverts?|comments?|replies|newsletter|breadcrumbs?|cookies?)"""
+                          r"""(?:[-_]?(?:area|box|form|list|section|thread|wrapper))?|"""
+                          r"""(?:(?:site|global|main)[-_])?(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|nav(?:igation|bar)?|menu|"""
                           r"""breadcrumbs?|sidebar|side-bar|footer|header|masthead|comments?|disqus|replies|cookies?|consent|notice|newsletter|subscribe|"""
                           r"""related|share|social|popup|modal|widget|complementary|contentinfo)"""
                           r"""(?:[-_](?:area|banner|bar|box|buttons?|form|links?|list|menu|notice|posts|section|slot|unit))?""", re.I)
 _ATTRIBUTE = re.compile(r"""([^\s"'=/]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 _WORD = re.compile(r"\S+")
+_LINK = re.compile(r"\bhref\b", re.I)
+#: What stands around or makes up a page's text. A form that holds any of it is wrapped around the page and no form to fill in.
+_PAGE_PARTS = frozenset("article main nav header footer aside h1".split())
 #: Kinds of block by tag: 1 for list entries, 2 for those of numbered lists, 3 for paragraphs, 4 for headings, 0 for others.
 _KINDS = {"li": 1, "dd": 1, "dt": 1, "p": 3, "blockquote": 3, "figcaption": 3} | {f"h{k}": 4 for k in range(1, 7)}
 
@@ -87,7 +94,8 @@ def text_blocks(html: str) -> list[Block]:
         text = " ".join(unescape("".join(pieces)).split())
         if text:
             words = text.count(" ") + 1
-            blocks.append(Block(text, words, min(1.0, linked / words), any(o[1] for o in open_), any(o[2] for o in open_), kind))
+            # A form can still turn out to hold the page.
+            blocks.append((Block(text, words, min(1.0, linked / words), False, any(o[2] for o in open_), kind), list(open_)))
         pieces.clear()
         linked = 0
 
@@ -105,9 +113,12 @@ def text_blocks(html: str) -> list[Block]:
             continue
         name, ends = token[3].lower(), bool(token[2])
         if name == "a":
-            link = not ends
+            link = not ends and bool(_LINK.search(token[4]))  # without a target it only names a place
         elif name == "br":
             pieces.append(" ")
+        if name in _PAGE_PARTS and not ends:
+            for o in open_:
+                o[1] = o[1] and o[0] != "form"
         in_article = any(o[2] for o in open_)
         named = not ends and name in _NESTING and name not in _ARTICLE_TAGS and _named_aside(token[4], in_article)
         if name not in _INLINE or named:
@@ -128,10 +139,10 @@ def text_blocks(html: str) -> list[Block]:
                     del open_[k:]
                     break
         elif name not in ("p", "span") or named:  # often left open, and of no account without a name
-            open_.append((name, named or name in _ASIDE_TAGS and not (name == "header" and in_article), name in _ARTICLE_TAGS))
+            open_.append([name, named or name in _ASIDE_TAGS and not (name == "header" and in_article), name in _ARTICLE_TAGS])
     add(html[at:])
     close()
-    return blocks
+    return [block._replace(aside=any(o[1] for o in around)) for block, around in blocks]
 
 
 def _features(blocks: list[Block]) -> np.ndarray:

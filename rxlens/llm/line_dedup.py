@@ -104,7 +104,7 @@ def _marked(hashes: DataFrame) -> Broadcast:
 
 
 def _variant_rows(shared: Broadcast):
-    """For each line with a marked end: itself and its variants as keys, with the role a line has under the key."""
+    """For each line with a marked end its keys: itself, then its variants without and with the place left out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, seen = shared.value, set()
         for batch in batches:
@@ -114,19 +114,18 @@ def _variant_rows(shared: Broadcast):
                 place = ends.flatten().to_numpy().view(np.uint64) % np.uint64(MAP_BITS)
                 hit = marks[place >> np.uint64(6)] >> (place & np.uint64(63)).astype(np.int64) & 1
                 line = np.repeat(np.arange(len(ids)), np.diff(ends.offsets.to_numpy()))
-                keys, owners, roles = [], [], []
+                owners, keys = [], []
                 for at in np.unique(line[hit > 0]):
                     if (me := ids[at]) in seen:
                         continue
                     seen.add(me)  # copies within a task emit once
-                    without, placed = _variants(words[first[at]:first[at + 1]])
-                    keys += [mix(np.array([me])), without, placed]
-                    owners.append(np.full(1 + 2 * len(without), me, np.uint64))
-                    roles.append(np.repeat(np.array([0, 1, 2], np.int8), [1, len(without), len(without)]))
+                    owners.append(me)
+                    keys.append(np.concatenate([mix(np.array([me])), *_variants(words[first[at]:first[at + 1]])]))
                 if keys:
+                    ends_at = np.cumsum([0, *map(len, keys)], dtype=np.int32)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners).view(np.int64)),
-                         pa.array(np.concatenate(roles))], ["key", "line_id", "role"])
+                        [pa.array(np.array(owners).view(np.int64)),
+                         pa.ListArray.from_arrays(pa.array(ends_at), pa.array(np.concatenate(keys).view(np.int64)))], ["line_id", "keys"])
     return run
 
 
@@ -154,8 +153,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
                    .select("line_id", F.struct("first.at", "first.line").alias("first"), "first.ends"), "known-lines")
     ends = known.select("line_id", F.explode("ends").alias("end"))
     shared = _marked(ends.groupBy("end").agg(F.min("line_id").alias("x"), F.max("line_id").alias("y")).where("x <> y").select("end"))
-    variants = stored(keyed.where("whole is not null").select("whole").mapInArrow(_variant_rows(shared), "key long, line_id long, role byte")
-                      .distinct().join(known.select("line_id", "first"), "line_id"), "line-variants")
+    # The role a line has under a key: itself (0), without a word (1), without the word at a certain place (2).
+    role = F.when(F.col("pos") == 0, 0).when(2 * F.col("pos") < F.col("n_keys"), 1).otherwise(2).cast("byte")
+    variants = stored(keyed.where("whole is not null").select("whole").mapInArrow(_variant_rows(shared), "line_id long, keys array<long>")
+                      .dropDuplicates(["line_id"]).join(known.select("line_id", "first"), "line_id")
+                      .select("line_id", "first", F.size("keys").alias("n_keys"), F.posexplode("keys").alias("pos", "key"))
+                      .select("key", "line_id", role.alias("role"), "first"), "line-variants")
     # Most keys belong to one line alone.
     earliest = stored(variants.groupBy("key").agg(
         F.min("line_id").alias("x"), F.max("line_id").alias("y"),
@@ -167,8 +170,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     judged = known.join(near, "line_id", "left").select("line_id", "first", "near")
     flags = (lines.join(judged, "line_id", "left")
              .withColumn("drop", F.col("first").isNotNull() & (F.col("near").isNotNull() | (F.struct("at", "line") != F.col("first"))))
-             .groupBy("at", "line").agg(F.max("drop").alias("drop"))
-             .groupBy(F.col("at").alias("place")).agg(F.array_sort(F.collect_list(F.struct("line", "drop"))).alias("flags"))
+             .groupBy(F.col("at").alias("place")).agg(F.array_sort(F.collect_set(F.struct("line", "drop"))).alias("flags"))
              .where(F.exists("flags", lambda f: f["drop"])))
     kept = F.expr("transform(filter(zip_with(split(whole, '\\n', -1), flags, (l, f) -> struct(l, f.drop as gone)), x -> not x.gone), x -> x.l)")
     text = F.when(F.col("flags").isNull(), F.col("whole")).otherwise(F.array_join(kept, "\n"))

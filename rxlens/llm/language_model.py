@@ -184,9 +184,10 @@ def train_language_model(docs: DataFrame, order: int = 2, text: str = "text") ->
     tokens, words = slices.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_words"), F.lit(0))).first()
     packs = []
     for first in range(0, n_slices, PACK):
-        rows = slices.where(F.col("slice").between(first, first + PACK - 1)).collect()
+        rows = slices.where(F.col("slice").between(first, first + PACK - 1)).toArrow().to_pylist()
         packs.append(docs.sparkSession.sparkContext.broadcast({
-            r.slice: (np.frombuffer(r.words, np.uint64), np.frombuffer(r.counts, np.int64), np.frombuffer(r["filter"], np.uint8)) for r in rows}))
+            r["slice"]: (np.frombuffer(r["words"], np.uint64), np.frombuffer(r["counts"], np.int64), np.frombuffer(r["filter"], np.uint8))
+            for r in rows}))
     return LanguageModel(packs, n_slices, order, n_texts, tokens, words)
 
 

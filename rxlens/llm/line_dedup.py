@@ -159,10 +159,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
                       .dropDuplicates(["line_id"]).join(known.select("line_id", "first"), "line_id")
                       .select("line_id", "first", F.size("keys").alias("n_keys"), F.posexplode("keys").alias("pos", "key"))
                       .select("key", "line_id", role.alias("role"), "first"), "line-variants")
-    # Most keys belong to one line alone.
-    earliest = stored(variants.groupBy("key").agg(
-        F.min("line_id").alias("x"), F.max("line_id").alias("y"),
-        *[F.min(F.when(F.col("role") == r, F.col("first"))).alias(f"first_{r}") for r in range(3)]).where("x <> y").drop("x", "y"), "shared-variants")
+    # Most keys belong to one line alone; only the others take their places along.
+    common = stored(variants.groupBy("key").agg(F.min("line_id").alias("x"), F.max("line_id").alias("y")).where("x <> y").select("key"),
+                    "shared-variants")
+    variants = variants.join(common, "key")
+    earliest = variants.groupBy("key").agg(*[F.min(F.when(F.col("role") == r, F.col("first"))).alias(f"first_{r}") for r in range(3)])
     near = (variants.join(earliest, "key")
             .where("role = 0 and first_1 < first or role = 1 and first_0 < first or role = 2 and first_2 < first")
             .select("line_id", F.lit(True).alias("near")).distinct())

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+#: With this setting, Spark deletes the shuffle files of a query when it ends.
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
@@ -53,8 +56,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to a new folder for this run and read back.
 
     This cuts the lineage: a lost executor costs only its running tasks, and later steps
-    read the stored rows instead of computing them again.
+    read the stored rows instead of computing them again. The shuffle files behind them are
+    deleted at once, so that jobs of many steps don't fill the executors' disks.
     """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, run_folder(df.sparkSession, name)
+    before = spark.conf.get(_FREE_SHUFFLE_FILES, None)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_FREE_SHUFFLE_FILES)
+        else:
+            spark.conf.set(_FREE_SHUFFLE_FILES, before)
+    return spark.read.schema(df.schema).parquet(path)

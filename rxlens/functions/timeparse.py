@@ -98,3 +98,14 @@ def parse_sale_time(text: Column | str) -> Column:
         F.split(F.translate(trimmed, "-/:T", "    "), " ").alias("parts"))
     general = F.transform(F.array(packed), _read)[0]
     return F.when(trimmed.rlike(PADDED_ISO), _padded_iso(trimmed)).otherwise(general)
+
+
+# The day-first form: day, month, year, hour, minute.
+DAY_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d\d)$"
+
+
+def read_day_first(text: Column) -> Column:
+    """Read a text of the form ``d/M/yyyy H:mm`` day first, whether or not it fits month first too; NULL for all others."""
+    trimmed = F.trim(text)
+    field = lambda k: F.regexp_extract(trimmed, DAY_FIRST, k).try_cast("int")
+    return F.when(trimmed.rlike(DAY_FIRST), _instant(field(3), field(2), field(1), field(4), field(5), F.lit(0)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlens.operators import diagnosis
+from rxlens.operators import diagnosis, followup
 from rxlens.operators.diagnosis import DiseaseModel
 from rxlens.plans.sales import load_sales
 from rxlens.session import checkpoint_root, matching_paths, run_folder
@@ -88,6 +88,11 @@ def unknown_symptoms(spark: SparkSession, base_dir: str) -> DataFrame:
                                       stored_model(spark, base_dir).vocabulary)
 
 
+def symptom_followup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The symptom to ask about next for every case that names too few, by the stored model."""
+    return followup.next_symptoms(read_table(spark, base_dir, CASES_TABLE), stored_model(spark, base_dir))
+
+
 def medication_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Advised medications and related categories for every valid predicted case."""
     predictions = disease_batch_prediction(spark, base_dir)

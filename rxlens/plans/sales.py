@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from rxlens.operators import (
     categories,
     dashboard,
+    demand,
     forecast,
     geo,
     overview,
     quality,
     rankings,
+    repair,
     stock,
     temporal,
     trend,
@@ -56,6 +58,16 @@ def filtered_dashboard(spark: SparkSession, base_dir: str, start: str | None = "
     return dashboard.long_form(written)
 
 
+def reorder_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stock each store needs per season and category to get through a week's demand."""
+    return demand.reorder_levels(repair.repair_sales(read_table(spark, base_dir, SALES_TABLE)))
+
+
+def regional_demand_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly sales per state and category beside what the state usually buys, unusual weeks marked."""
+    return demand.regional_demand_alerts(repair.repair_sales(read_table(spark, base_dir, SALES_TABLE)))
+
+
 def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly demand per store and category: a trial over the last six months and a forecast of the next six."""
     return forecast.demand_forecast(load_sales(spark, base_dir))

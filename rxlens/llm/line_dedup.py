@@ -149,9 +149,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     # The first place of each different line.
     known = stored(lines.where(F.col("n_words") > 0).groupBy("line_id")
-                   .agg(F.min(F.struct("at", "line", "ends")).alias("first"))
-                   .select("line_id", F.struct("first.at", "first.line").alias("first"), "first.ends"), "known-lines")
-    ends = known.select("line_id", F.explode("ends").alias("end"))
+                   .agg(F.min(F.struct("at", "line")).alias("first")), "known-lines")
+    ends = lines.where(F.col("n_words") > 0).select("line_id", F.explode("ends").alias("end"))
     shared = _marked(ends.groupBy("end").agg(F.min("line_id").alias("x"), F.max("line_id").alias("y")).where("x <> y").select("end"))
     # The role a line has under a key: itself (0), without a word (1), without the word at a certain place (2).
     role = F.when(F.col("pos") == 0, 0).when(2 * F.col("pos") < F.col("n_keys"), 1).otherwise(2).cast("byte")

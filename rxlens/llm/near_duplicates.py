@@ -35,6 +35,8 @@ WORDS = 5
 COMMON_SHARE = 0.005
 #: Times that the sets of each key are compared with another hub, drawn for that key, before all that are left are compared.
 HUB_TURNS = 1
+#: Under keys of up to so many members, pairs are counted; larger keys are compared in blocks of about ``BLOCK`` members.
+FEW_MEMBERS, BLOCK = 32, 512
 #: Bytes other than white space (space, tab to carriage return) make words.
 _WORD_BYTE = np.ones(256, bool)
 _WORD_BYTE[[32, 9, 10, 11, 12, 13]] = False
@@ -178,21 +180,46 @@ def _close(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.select("a", "b").distinct()
 
 
+def _close_in_block(rows: pa.Table) -> pa.Table:
+    """The pairs of a block of one key's members whose sizes and folded sketches allow a similarity of 3/4."""
+    rows = rows.sort_by("n").combine_chunks()
+    ids, n, root, part = (rows[c].to_numpy() for c in ("set_id", "n", "root", "part"))
+    bits = rows["folded"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
+    within = len(np.unique(part)) == 1
+    last = np.searchsorted(n, 4 * n // 3, "right")
+    found = [np.zeros((0, 2), np.int64)]
+    for k in range(len(ids)):
+        other = k + 1 + np.flatnonzero((root[k + 1:last[k]] != root[k]) & (within | (part[k + 1:last[k]] != part[k])))
+        other = other[7 * np.bitwise_count(bits[other] ^ bits[k]).sum(1, dtype=np.int64) <= n[other] + n[k]]
+        found.append(np.stack([np.full(len(other), ids[k]), ids[other]], 1))
+    pairs = np.concatenate(found)
+    return pa.table({"level": np.full(len(pairs), rows["level"][0].as_py(), np.int32), "a": pairs.min(1), "b": pairs.max(1)})
+
+
 def _close_by_key(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """The same for all sets that share a key and are in different components.
 
-    ``members`` has ``key``, ``level``, ``set_id`` and ``root``. The folded sketches choose the
-    keys that hold such a pair at all; only the members of those are compared by the long ones.
+    ``members`` has ``key``, ``level``, ``set_id``, ``root`` and ``n_members`` of the key. Two linked sets differ in
+    at most a seventh of their sizes' sum, so their first ``n // 3 + 1`` parts have all but so many in common. Pairs that meet
+    under keys of few members are therefore counted, and most drop out before any sketch is read. A pair
+    may have further keys in common that have many members; under those, all are compared, in blocks of bounded size.
     """
-    for bits in ("folded", "bits"):
-        known = members.join(sketches.select("set_id", "level", "n", F.col(bits).alias("bits")), ["set_id", "level"])
-        a, b = known.alias("a"), known.alias("b")
-        similar = ((F.col("a.key") == F.col("b.key")) & (F.col("a.root") < F.col("b.root"))
-                   & F.expr("4 * least(a.n, b.n) >= 3 * greatest(a.n, b.n)")
-                   & (7 * _differing("a.bits", "b.bits") <= F.col("a.n") + F.col("b.n")))
-        if bits == "folded":
-            members = stored(members.join(a.join(b, similar, "left_semi").select("key").distinct(), "key", "left_semi"), "close-members")
-    return a.join(b, similar).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
+    few = members.where(F.col("n_members") <= FEW_MEMBERS).select("key", "level", "set_id", "root")
+    a, b = few.alias("a"), few.alias("b")
+    met = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.set_id") < F.col("b.set_id")))
+           .groupBy("a.level", F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).agg(F.count(F.lit(1)).alias("shared")))
+    size = lambda c: sketches.select(F.col("set_id").alias(c), "level", F.col("n").alias(f"n_{c}"))
+    met = (met.join(size("a"), ["a", "level"]).join(size("b"), ["b", "level"])
+           .where("shared > least(n_a, n_b) div 3 - (n_a + n_b) div 7").select("level", "a", "b"))
+
+    parts = F.ceil(F.col("n_members") / BLOCK).cast("int")
+    blocks = (members.where(F.col("n_members") > FEW_MEMBERS)
+              .withColumn("part", F.pmod(F.xxhash64("set_id"), parts).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+              .join(sketches.select("set_id", "level", "n", "folded"), ["set_id", "level"])
+              .select("key", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "part", "level", "set_id", "root", "n", "folded"))
+    close = blocks.groupBy("key", "x", "y").applyInArrow(_close_in_block, "level int, a long, b long")
+    return _close(stored(met.union(close).distinct(), "close-members"), sketches)
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFrame:
@@ -253,7 +280,8 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
         """Members of the keys that hold more than one component, with their component."""
         placed = (members.join(roots, F.col("set_id") == F.col("node"), "left")
                   .select("key", "level", "set_id", F.coalesce("root", "set_id").alias("root")))
-        split = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("key")
+        split = (placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count(F.lit(1)).alias("n_members"))
+                 .where("x <> y").select("key", "n_members"))
         return stored(placed.join(split, "key"), "apart")
 
     # A set meets a different hub under each of its keys; that joins most of what the first hub has missed.

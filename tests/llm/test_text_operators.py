@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from rxlens.llm import near_duplicates
 from rxlens.llm.byte_pairs import PieceEncoder, decode_ids, encode_texts
 from rxlens.llm.code_search import nearest_neighbours
 from rxlens.llm.components import connected_components
@@ -74,6 +75,30 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert Counter(map(tuple, got)) == expected
 
 
+@pytest.mark.parametrize("few, block", [(32, 512), (3, 4), (0, 5)])
+def test_sets_that_meet_by_key_lose_no_link(spark, monkeypatch, few, block):
+    monkeypatch.setattr(near_duplicates, "FEW_MEMBERS", few)
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    draw, sets = np.random.default_rng(3), []
+    for size in (5, 40, 90, 300):  # made-up shingles: copies that differ more and more
+        base = draw.integers(0, 2**63, size, np.uint64)
+        for changed in range(0, size // 3 + 2, max(1, size // 12)):
+            sets.append(np.unique(np.concatenate([base[changed:], draw.integers(0, 2**63, changed, np.uint64)])))
+    members, sketches = [], []
+    for i, s in enumerate(sets):
+        for level in near_duplicates._levels(len(s)):
+            sketches.append((i, level, len(s), near_duplicates._sketch(s, level).tolist()))
+            members += [(int(k), level, i, i) for k in near_duplicates._keys(s, level, np.zeros(0, np.uint64)).view(np.int64)]
+    times = Counter(m[0] for m in members)
+    got = near_duplicates._close_by_key(
+        spark.createDataFrame([(*m, times[m[0]]) for m in members if times[m[0]] > 1], "key long, level int, set_id long, root long, n_members long"),
+        spark.createDataFrame(sketches, "set_id long, level int, n long, bits array<long>").withColumn("folded", near_duplicates._folded("bits"))).collect()
+    links = {(i, j) for j, b in enumerate(sets) for i, a in enumerate(sets[:j])
+             if 4 * len(np.intersect1d(a, b)) >= 3 * len(np.union1d(a, b))}
+    assert links and links <= {(r.a, r.b) for r in got}
+    assert len(got) == len(set(got))
+
+
 def test_shards_are_even_and_lose_nothing(docs, rows):
     got = shuffle_into_shards(docs, 7, seed=3, bucket_bytes=4000).collect()
     assert Counter((r.doc_id, r.text, r["a.key"]) for r in got) == Counter(rows)

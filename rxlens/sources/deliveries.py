@@ -19,15 +19,21 @@ from rxlens.sources.ingest import (
     DERIVED_COLUMNS,
     MONTH_PARTITION,
     REQUIRED_SALES_COLUMNS,
+    SALE_TIME,
     IngestResult,
     enrich_sales,
-    load_rows,
+    record_run,
+    sale_month,
+    stage_rows,
     with_prices,
-    write_enriched,
+    write_months,
 )
 from rxlens.sources.tables import require_columns
 
 FIRST_ARRIVAL, LAST_ARRIVAL = "received_at", "last_received_at"
+#: A month with more sales than this is written by several tasks.
+SHARE_ROWS = 100_000
+_SHARE = "__share"
 
 
 def _month_folders(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -45,11 +51,18 @@ def _latest(spark: SparkSession, root: str) -> tuple[int, dict[str, str]]:
 
 
 def _single_sales(rows: DataFrame) -> DataFrame:
-    """Rows that differ in their arrival alone become one, with the first and the last arrival."""
-    own = [c for c in rows.columns if c not in (FIRST_ARRIVAL, LAST_ARRIVAL, *DERIVED_COLUMNS)]
-    merged = rows.groupBy(*[F.col(f"`{c}`") for c in own]).agg(
+    """Rows that differ in their arrival alone become one, with the first and the last arrival; dealt to tasks by ``sale_month``.
+
+    Equal rows have the same month and share of it, so one shuffle serves both to find them and to write the months.
+    Prices follow from the units and are worked out after it.
+    """
+    rows = rows.select(*[F.col(f"`{c}`") for c in rows.columns if c not in DERIVED_COLUMNS]).withColumn(MONTH_PARTITION, sale_month())
+    busiest = rows.groupBy(MONTH_PARTITION).count().agg(F.max("count")).first()[0]
+    rows = rows.withColumn(_SHARE, F.pmod(F.xxhash64(SALE_TIME, "location"), F.lit(busiest // SHARE_ROWS + 1)))
+    own = [F.col(f"`{c}`") for c in rows.columns if c not in (FIRST_ARRIVAL, LAST_ARRIVAL)]
+    merged = rows.repartition(MONTH_PARTITION, _SHARE).groupBy(*own).agg(
         F.min(FIRST_ARRIVAL).alias(FIRST_ARRIVAL), F.max(LAST_ARRIVAL).alias(LAST_ARRIVAL))
-    return with_prices(merged)
+    return with_prices(merged.drop(_SHARE))
 
 
 def merge_delivery(delivery: DataFrame, root: str) -> IngestResult:
@@ -61,15 +74,15 @@ def merge_delivery(delivery: DataFrame, root: str) -> IngestResult:
     spark, root, load = delivery.sparkSession, root.rstrip("/"), uuid.uuid4().hex[:12]
     require_columns(delivery, (*REQUIRED_SALES_COLUMNS, FIRST_ARRIVAL), "sales delivery")
     version, months = _latest(spark, root)
-    result = load_rows(delivery, enrich_sales, f"{root}/loads/{load}")
-    touched = _month_folders(spark, result.enriched_path)
-    if touched:
-        rows = spark.read.parquet(*touched.values()).withColumn(LAST_ARRIVAL, F.col(FIRST_ARRIVAL))
+    parsed, result = stage_rows(delivery, f"{root}/loads/{load}")
+    rows = enrich_sales(parsed).withColumn(LAST_ARRIVAL, F.col(FIRST_ARRIVAL))
+    if touched := [r[0] for r in rows.select(sale_month()).distinct().collect()]:
         if before := [months[m] for m in touched if m in months]:
             rows = rows.unionByName(spark.read.parquet(*before))
-        write_enriched(_single_sales(rows), f"{root}/months/{load}")
+        write_months(_single_sales(rows), f"{root}/months/{load}")
         months |= _month_folders(spark, f"{root}/months/{load}")
-    remove_own(spark, result.enriched_path)
+    remove_own(spark, f"{root}/loads/{load}/parsed")
+    record_run(spark, result, f"{root}/loads/{load}")
     if months:
         spark.createDataFrame(list(months.items()), "month string, folder string").coalesce(1).write.mode("errorifexists").parquet(
             f"{root}/versions/{version + 1:08d}")

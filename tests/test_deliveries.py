@@ -80,3 +80,12 @@ def test_a_delivery_without_readable_rows(spark, raw, scratch_dir):
     result = merge_delivery(raw.where("datum is null").limit(3), scratch_dir)
     assert (result.read_rows, result.written_rows, result.quarantined_rows) == (3, 0, 3)
     assert spark.read.parquet(result.quarantine_path).count() == 3
+
+
+def test_one_shuffle_merges_and_deals_out_months(raw, monkeypatch):
+    monkeypatch.setattr(deliveries, "SHARE_ROWS", 100)
+    rows = enrich_sales(raw).withColumn("last_received_at", F.col("received_at"))
+    merged = deliveries._single_sales(rows)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(sale_month") == plan.count("Exchange ") == 1
+    assert merged.count() == rows.drop("received_at", "last_received_at").distinct().count()

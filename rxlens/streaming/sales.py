@@ -45,16 +45,15 @@ def start_sales_ingest(stream: DataFrame, paths: StreamPaths, available_now: boo
     """Parse and price till rows as they arrive.
 
     Readable rows are appended to ``<output>/enriched``, unreadable ones, raw, to
-    ``<output>/quarantine``. Repeated rows are kept, however late they arrive.
+    ``<output>/quarantine``. Repeated rows are kept, however late they arrive. Both tables are
+    written straight from the source: a batch may be far larger than the memory to cache it.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         enrich_sales(batch).write.mode("overwrite").parquet(
             _batch_folder(f"{paths.output}/enriched", batch_id))
         _, quarantine = split_readable(batch)
         quarantine.write.mode("overwrite").parquet(
             _batch_folder(f"{paths.output}/quarantine", batch_id))
-        batch.unpersist()
 
     return _start(stream.writeStream.foreachBatch(write_batch), paths, available_now,
                   processing_time)

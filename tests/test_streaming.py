@@ -139,3 +139,14 @@ def test_times_after_arrival_go_to_a_table_of_their_own(spark, tmp_path):
     paths = sales_jobs.StreamPaths(str(tmp_path / "out"), str(tmp_path / "ck"))
     sales_jobs.start_early_arrivals(till_stream(spark, str(tmp_path)), paths).awaitTermination()
     assert [r.datum for r in spark.read.parquet(paths.output).collect()] == [dt.datetime(2024, 10, 4, 10)]
+
+
+def test_ingest_does_not_cache_its_batches(spark, data_root, tmp_path, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a batch may not fit in memory")
+
+    stream = till_stream(spark, f"{data_root}/sf0.001")
+    monkeypatch.setattr(type(stream), "persist", refuse)
+    paths = sales_jobs.StreamPaths(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    sales_jobs.start_sales_ingest(stream, paths).awaitTermination()
+    assert sales_jobs.read_batches(spark, f"{paths.output}/enriched").count() > 0

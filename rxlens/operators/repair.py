@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxlens.catalog import CATEGORY_NAMES
+from rxlens.catalog import CATEGORIES, CATEGORY_NAMES
 from rxlens.functions.timeparse import read_day_first
 from rxlens.session import stored
 from rxlens.sources.ingest import DERIVED_COLUMNS, ENRICHED_SALES_SQL, SALE_TIME, enrich_sales
@@ -59,8 +59,13 @@ def repair_sales(raw: DataFrame) -> DataFrame:
 
 
 def each_sale_once(repaired: DataFrame) -> DataFrame:
-    """Repaired rows without those that only arrived again."""
-    return repaired.dropDuplicates([c for c in repaired.columns if c != "received_at"])
+    """Repaired rows without those that only arrived again, and without arrivals and the prices that follow from other columns.
+
+    Nearly all rows differ, so they are dealt out first: a task then compares its own share, not all that it has read.
+    """
+    follow = {"received_at", "avg_price_per_unit", *(c.cost_column for c in CATEGORIES)}
+    own = [c for c in repaired.columns if c not in follow]
+    return repaired.select(*own).repartition(*own).distinct()
 
 
 # Reference SQL: repaired sales rows of ``pharmacy_sales``. Both readings of an ambiguous date come from swapping day and month.

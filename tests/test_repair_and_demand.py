@@ -13,7 +13,7 @@ from rxlens.catalog import CATEGORY_NAMES
 from rxlens.operators import diagnosis
 from rxlens.operators.demand import REGIONAL_DEMAND_ALERTS_SQL, regional_demand_alerts, reorder_levels
 from rxlens.operators.followup import next_symptoms
-from rxlens.operators.repair import REPAIRED_SALES_SQL, repair_sales
+from rxlens.operators.repair import REPAIRED_SALES_SQL, each_sale_once, repair_sales
 from rxlens.plans import ingest, sales
 from rxlens.sources.tables import read_table
 from tests.compare import assert_same_rows, duck_rows
@@ -124,3 +124,13 @@ def test_hot_ids_count_once_per_place(till):
     arrival = dt.datetime(2024, 1, 1)
     rows = [(1, "2023-05-01", "TX", "Waco", "S1", arrival, 1.0)] * 5 + [(k, "2023-05-01", "TX", "Tyler", "S1", arrival, 1.0) for k in (2, 3)]
     assert Counter((r.city, r.place_repaired) for r in repair_sales(till(rows)).collect()) == {("Tyler", True): 5, ("Tyler", False): 2}
+
+
+def test_sales_are_dealt_out_before_repeats_are_dropped(till):
+    at = dt.datetime(2024, 1, 1)
+    once = each_sale_once(repair_sales(till([(1, "2023-05-01", "TX", "Waco", "S1", at, 1.0), (1, "2023-05-01", "TX", "Waco", "S1", at + dt.timedelta(1), 1.0),
+                                             (1, "2023-05-01", "TX", "Waco", "S1", at, 2.0), (1, "1/5/2023 0:00", "TX", "Waco", "S1", at, 1.0)])))
+    assert once.count() == 3
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    after = plan[:plan.index("REPARTITION_BY_COL")]  # the last steps come first
+    assert after.count("HashAggregate") == 2 and after.count("Exchange") == 1

@@ -37,7 +37,8 @@ def usual_places(sales: DataFrame) -> DataFrame:
     Sales are counted by their distinct ids, so a file sent twice carries no more weight.
     """
     named = sales.where("store is not null and state is not null and city is not null")
-    return (named.groupBy("store", "state", "city").agg(F.countDistinct("sale_id").alias("n")).groupBy("store")
+    ids = ("store", "state", "city", "sale_id")
+    return (named.select(*ids).repartition(*ids).distinct().groupBy("store", "state", "city").agg(F.count("sale_id").alias("n")).groupBy("store")
             .agg(F.min(F.struct((-F.col("n")).alias("n"), "state", "city")).alias("usual")))
 
 
@@ -55,7 +56,8 @@ def repair_sales(raw: DataFrame) -> DataFrame:
     flags = {"datum_repaired": mended != F.col(SALE_TIME),
              "place_repaired": ~(place["state"].eqNullSafe(F.col("state")) & place["city"].eqNullSafe(F.col("city")))}
     new = {SALE_TIME: mended, **place, **flags}
-    return sales.join(usual_places(sales), "store", "left").select(*[new.get(c, F.col(c)).alias(c) for c in REPAIRED_COLUMNS])
+    # One row per store: broadcast, so that neither a busy store's sales nor those without a store meet in one task.
+    return sales.join(F.broadcast(usual_places(sales)), "store", "left").select(*[new.get(c, F.col(c)).alias(c) for c in REPAIRED_COLUMNS])
 
 
 def each_sale_once(repaired: DataFrame) -> DataFrame:

@@ -126,6 +126,16 @@ def test_hot_ids_count_once_per_place(till):
     assert Counter((r.city, r.place_repaired) for r in repair_sales(till(rows)).collect()) == {("Tyler", True): 5, ("Tyler", False): 2}
 
 
+def test_a_busy_store_is_not_gathered_in_one_task(spark, till):
+    raw = till([(1, "2023-05-01", "TX", "Waco", "S1", dt.datetime(2024, 1, 1), 1.0)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = repair_sales(raw)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_sales_are_dealt_out_before_repeats_are_dropped(till):
     at = dt.datetime(2024, 1, 1)
     once = each_sale_once(repair_sales(till([(1, "2023-05-01", "TX", "Waco", "S1", at, 1.0), (1, "2023-05-01", "TX", "Waco", "S1", at + dt.timedelta(1), 1.0),

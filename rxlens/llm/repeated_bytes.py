@@ -7,23 +7,29 @@ they stand, so only phrases with a repeated trigger can hold repeated windows. O
 phrases form a dictionary that keeps each one's first place, and all windows of a later
 occurrence are repeats. Windows are compared one by one only between different phrases
 that share a trigger and some 75 bytes around it: at the borders of repeated passages.
+
+Phrases with different triggers never meet, so the triggers are worked off in ``SHARES`` equal
+shares. Each share reads all texts again, and only its own phrases take up disk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from rxlens.llm.hashing import SpanHash, mix, text_slices
-from rxlens.session import stored
+from rxlens.session import passing_tables, stored
 
 LENGTH = 100
 GRAM = 24
+SHARES = 2
 _PLACE = np.uint64((1 << 24) - 1)
 #: First and last start of a window, counted from its trigger, in three zones. The windows of a zone have a core in common.
 _ZONES = ((GRAM - LENGTH, -51), (-50, -26), (-25, 0))
@@ -50,8 +56,8 @@ def _cores(hashes: SpanHash, first: np.ndarray, count: np.ndarray, trigger: np.n
     return packed
 
 
-def _phrases(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Of every phrase: text number, packed windows, trigger, phrase hash and cores.
+def _phrases(data: np.ndarray, offsets: np.ndarray, share: int) -> tuple[np.ndarray, ...]:
+    """Of every phrase whose trigger is in the share: text number, packed windows, trigger, phrase hash and cores.
 
     Windows are packed as the first one's start, the bytes from there to the trigger, and their number.
     """
@@ -67,48 +73,51 @@ def _phrases(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     whole = starts + LENGTH <= offsets[text + 1]
     starts, trigger, text = starts[whole], trigger[whole], text[whole]
     if not len(starts):
-        return _phrases(data[:0], offsets)
+        return _phrases(data[:0], offsets, share)
     new = np.flatnonzero(np.concatenate([[True], (trigger[1:] != trigger[:-1]) | (text[1:] != text[:-1])]))
     count = np.diff(np.append(new, len(starts)))
+    mine = grams[trigger[new]] % np.uint64(SHARES) == share
+    new, count = new[mine], count[mine]
     first, trigger = starts[new], trigger[new]
     phrase = mix(hashes.of(first, first + count - 1 + LENGTH) + (trigger - first).astype(np.uint64))
     windows = first - offsets[text[new]] << 16 | trigger - first << 8 | count
     return text[new], windows, grams[trigger], phrase, _cores(hashes, first, count, trigger)
 
 
-def _phrase_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Phrases. One for each trigger meets those of other runs of texts by ``meeting``, the others are dealt out evenly.
+def _phrase_rows(share: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Phrases of a share. One for each trigger meets those of other runs of texts by ``meeting``, the others are dealt out evenly.
 
     ``trigger`` is set for triggers that repeat within the run.
     """
-    for batch in batches:
-        for lo, _, data, offsets in text_slices(batch.column(1), 1 << 20):
-            text, windows, trigger, phrase, cores = _phrases(data, offsets)
-            _, first, back, times = np.unique(trigger, return_index=True, return_inverse=True, return_counts=True)
-            repeated, sent = times[back] > 1, np.zeros(len(trigger), bool)
-            sent[first] = True
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.where(sent, trigger, mix(trigger + np.arange(len(trigger), dtype=np.uint64))).view(np.int64)),
-                batch.column(0).take(pa.array(text + lo)), pa.array(windows), pa.array(phrase.view(np.int64)),
-                pa.array(cores.view(np.int64)), pa.array(trigger.view(np.int64), mask=~repeated)],
-                ["meeting", "row", "windows", "phrase", "cores", "trigger"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, _, data, offsets in text_slices(batch.column(1), 1 << 20):
+                text, windows, trigger, phrase, cores = _phrases(data, offsets, share)
+                _, first, back, times = np.unique(trigger, return_index=True, return_inverse=True, return_counts=True)
+                repeated, sent = times[back] > 1, np.zeros(len(trigger), bool)
+                sent[first] = True
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.where(sent, trigger, mix(trigger + np.arange(len(trigger), dtype=np.uint64))).view(np.int64)),
+                    batch.column(0).take(pa.array(text + lo)), pa.array(windows), pa.array(phrase.view(np.int64)),
+                    pa.array(cores.view(np.int64)), pa.array(trigger.view(np.int64), mask=~repeated)],
+                    ["meeting", "row", "windows", "phrase", "cores", "trigger"])
+    return run
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash of every single window of the wanted phrases."""
+    """The hashes of the single windows of each wanted piece, side by side."""
     for batch in batches:
-        wanted = batch.column(2).to_pylist()
         for lo, hi, data, offsets in text_slices(batch.column(1)):
-            runs = [np.asarray(w, np.int64) for w in wanted[lo:hi]]
-            text = np.repeat(np.arange(hi - lo), [len(w) for w in runs])
-            packed = np.concatenate(runs)
-            count = packed & 255
-            first = np.repeat((packed >> 8) - (np.cumsum(count) - count), count) + np.arange(count.sum())
-            text = np.repeat(text, count)
-            start = first + offsets[text]
+            wanted = batch.column(2).slice(lo, hi - lo)
+            text = np.repeat(np.arange(hi - lo), pc.list_value_length(wanted).to_numpy())
+            core, piece = wanted.flatten().flatten()
+            first, count = piece.to_numpy() >> 8, piece.to_numpy() & 255
+            ends = np.cumsum(count)
+            start = np.repeat(first + offsets[text] - (ends - count), count) + np.arange(ends[-1])
+            hashes = pa.array(SpanHash(data).of(start, start + LENGTH).view(np.int64))
             yield pa.RecordBatch.from_arrays([
-                pa.array(SpanHash(data).of(start, start + LENGTH).view(np.int64)),
-                batch.column(0).take(pa.array(text + lo)), pa.array(first)], ["window", "row", "start"])
+                core, batch.column(0).take(pa.array(text + lo)), pa.array(first),
+                pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), hashes)], ["core", "row", "first", "windows"])
 
 
 def _zone_pieces(phrases: DataFrame) -> DataFrame:
@@ -137,6 +146,29 @@ def _cut(text: bytes, ranges: list[int]) -> tuple[int, int, bytes]:
     return int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()
 
 
+def _share_repeats(docs: DataFrame, kind: str, share: int) -> tuple[DataFrame, DataFrame]:
+    """By row, for one share of the triggers: ranges of phrases that stand earlier too, and pieces whose windows are to be compared."""
+    with passing_tables(docs.sparkSession) as keep:
+        phrases = docs.mapInArrow(_phrase_rows(share), f"meeting long, row {kind}, windows long, phrase long, cores long, trigger long")
+        repeated = keep(
+            phrases.withColumn("times", F.count("*").over(Window.partitionBy("meeting"))).where("trigger is not null or times > 1")
+            .select("row", "windows", F.coalesce("trigger", "meeting").alias("trigger"), "phrase", "cores"), "phrases")
+
+        place = F.struct("row", "windows")
+        dictionary = keep(repeated.groupBy("phrase").agg(F.min(place).alias("first"), F.min("trigger").alias("trigger"), F.min("cores").alias("cores")), "dictionary")
+        later = (repeated.select("row", "windows", "phrase").join(dictionary.select("phrase", "first"), "phrase").where(place > F.col("first"))
+                 .select("row", F.expr(f"(shiftright(windows, 16) * 512) + (windows & 255) + {LENGTH - 1}").alias("range")))
+        later = stored(later.groupBy("row").agg(F.collect_list("range").alias("ranges")), "ranges")
+
+        several = lambda rows, key: (rows.groupBy(key).agg(F.min("phrase").alias("x"), F.max("phrase").alias("y"))
+                                     .where("x <> y").select(key))
+        mixed = dictionary.join(several(dictionary, "trigger"), "trigger").select("trigger", "phrase", "cores", "first.*")
+        pieces = keep(_zone_pieces(mixed), "pieces")
+        wanted = (pieces.join(several(pieces, "core"), "core").groupBy("row")
+                  .agg(F.collect_list(F.struct("core", "piece")).alias("wanted")))
+        return later, stored(wanted, "wanted")
+
+
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """Whole texts without the bytes of 100-byte strings that start earlier in the corpus too.
 
@@ -149,29 +181,21 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     row = F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("row")
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).select(row, "text")
     kind = docs.schema["row"].dataType.simpleString()
-    phrases = docs.mapInArrow(_phrase_rows, f"meeting long, row {kind}, windows long, phrase long, cores long, trigger long")
-    repeated = stored(
-        phrases.withColumn("times", F.count("*").over(Window.partitionBy("meeting"))).where("trigger is not null or times > 1")
-        .select("row", "windows", F.coalesce("trigger", "meeting").alias("trigger"), "phrase", "cores"), "phrases")
-
-    place = F.struct("row", "windows")
-    dictionary = stored(repeated.groupBy("phrase").agg(F.min(place).alias("first"), F.min("trigger").alias("trigger"), F.min("cores").alias("cores")), "dictionary")
-    later = (repeated.join(dictionary.select("phrase", "first"), "phrase").where(place > F.col("first"))
-             .select("row", F.expr(f"(shiftright(windows, 16) * 512) + (windows & 255) + {LENGTH - 1}").alias("range")))
-
-    several = lambda rows, key: (rows.groupBy(key).agg(F.min("phrase").alias("x"), F.max("phrase").alias("y"))
-                                 .where("x <> y").select(key))
-    mixed = dictionary.join(several(dictionary, "trigger"), "trigger").select("trigger", "phrase", "cores", "first.*")
-    pieces = stored(_zone_pieces(mixed), "pieces")
-    wanted = (pieces.join(several(pieces, "core"), "core").groupBy(F.col("row").alias("holder"))
-              .agg(F.collect_list("piece").alias("wanted")))
-    windows = (docs.join(wanted, F.col("row").eqNullSafe(F.col("holder"))).select("row", "text", "wanted")
-               .mapInArrow(_window_rows, f"window long, row {kind}, start long"))
-    start = F.struct("row", "start")
-    single = (windows.withColumn("first", F.min(start).over(Window.partitionBy("window")))
-              .where(start > F.col("first")).select("row", (F.col("start") * 512 + LENGTH).alias("range")))
-
-    ranges = later.union(single).groupBy(F.col("row").alias("holder")).agg(F.collect_list("range").alias("ranges"))
+    shares = [_share_repeats(docs, kind, share) for share in range(SHARES)]
+    by_row = lambda rows, column: rows.groupBy(F.col("row").alias("holder")).agg(F.flatten(F.collect_list(column)).alias(column))
+
+    wanted = by_row(reduce(DataFrame.union, [pieces for _, pieces in shares]), "wanted")
+    with passing_tables(docs.sparkSession) as keep:
+        windows = keep(docs.join(wanted, F.col("row").eqNullSafe(F.col("holder"))).select("row", "text", "wanted")
+                       .mapInArrow(_window_rows, f"core long, row {kind}, first long, windows array<long>"), "windows")
+        # Equal windows have equal cores, so hashes travel side by side and are taken apart where they meet.
+        start = F.struct("row", "start")
+        single = (windows.repartition("core").select("core", "row", "first", F.posexplode("windows").alias("at", "window"))
+                  .select("core", "window", "row", (F.col("first") + F.col("at")).alias("start"))
+                  .withColumn("earliest", F.min(start).over(Window.partitionBy("core", "window"))).where(start > F.col("earliest")))
+        single = stored(single.groupBy("row").agg(F.collect_list(F.col("start") * 512 + LENGTH).alias("ranges")), "ranges")
+
+    ranges = by_row(reduce(DataFrame.union, [later for later, _ in shares], single), "ranges")
     joined = docs.join(ranges, F.col("row").eqNullSafe(F.col("holder")), "left").select("row", "text", "ranges")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ from rxlens.llm.line_dedup import drop_repeated_lines
 from rxlens.llm.near_duplicates import near_duplicate_components
 from rxlens.llm.repeated_bytes import remove_repeated_bytes
 from rxlens.llm.sharding import shuffle_into_shards
+from rxlens.session import checkpoint_root, matching_paths
 
 SCHEMA = "doc_id long, text string, `a.key` string"
 
@@ -183,6 +184,19 @@ def test_repeated_bytes_match_a_scan(spark, rows):
     assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in got} == expected
 
 
+def test_repeated_bytes_leave_no_phrases_on_disk(spark):
+    # Made-up texts: a passage of 300 bytes stands in all of them, between different ones.
+    draw = random.Random(3)
+    words = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    passage = words(300)
+    folders = lambda: set(matching_paths(spark, f"{checkpoint_root(spark)}/rxlens/*"))
+    before = folders()
+    texts = [(i, words(200) + passage + words(200)) for i in range(5)]
+    removed = [r.n_removed for r in remove_repeated_bytes(spark.createDataFrame(texts, "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert removed[0] == 0 and min(removed[1:]) >= 300
+    assert {f.rsplit("/", 1)[1].split("-")[0] for f in folders() - before} == {"ranges", "wanted"}
+
+
 def test_tree_encoding_equals_merging_at_once():
     alphabet = [bytes([c]) for c in b"abc"]
     pieces = alphabet + [b"ab", b"bc", b"abc", b"aa", b"aaaa", b"ca", b"bca", b"cab"]

@@ -20,6 +20,7 @@ comparison for each member and hub instead of all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from rxlens.llm.components import connected_components
 from rxlens.llm.hashing import LOWER_CODES, SpanHash, mix, text_slices, word_spans
-from rxlens.session import stored
+from rxlens.session import passing_tables, stored
 
 WORDS = 5
 #: A shingle is common when it occurs in this share of the documents.
@@ -37,6 +38,8 @@ COMMON_SHARE = 0.005
 HUB_TURNS = 1
 #: Under keys of up to so many members, pairs are counted; larger keys are compared in blocks of about ``BLOCK`` members.
 FEW_MEMBERS, BLOCK = 32, 512
+#: The join keys are worked off in so many shares, since all at once take up several times the texts' space.
+SHARES = 2
 #: Bytes other than white space (space, tab to carriage return) make words.
 _WORD_BYTE = np.ones(256, bool)
 _WORD_BYTE[[32, 9, 10, 11, 12, 13]] = False
@@ -120,8 +123,8 @@ def _keys(shingles: np.ndarray, level: int, common: np.ndarray) -> np.ndarray:
     return keys[np.lexsort((keys, ~rare))[:len(shingles) // 3 + 1]]
 
 
-def _signatures(common):
-    """Rows that meet others by ``meeting``. ``key`` and ``hub`` are set where a key has come before in the same run of texts."""
+def _signatures(common, share: int):
+    """For a share of the keys, rows that meet others by ``meeting``. ``key`` and ``hub`` are set where a key has come before in the same run of texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, seen = common.value, set()
         for batch in batches:
@@ -132,10 +135,11 @@ def _signatures(common):
                         continue
                     seen.add(owner)  # copies within a task send their keys once
                     for level in _levels(len(s)):
-                        keys.append(_keys(s, level, often))
+                        found = _keys(s, level, often)
+                        keys.append(found[found % np.uint64(SHARES) == share])
                         owners.append(np.full(len(keys[-1]), owner, np.int64))
                         levels.append(np.full(len(keys[-1]), level, np.int32))
-                if not keys:
+                if not sum(map(len, keys)):
                     continue
                 key, owner, level = (np.concatenate(x) for x in (keys, owners, levels))
                 order = np.lexsort((owner, key))
@@ -212,11 +216,17 @@ def _close_by_key(members: DataFrame, sketches: DataFrame) -> DataFrame:
     met = (met.join(size("a"), ["a", "level"]).join(size("b"), ["b", "level"])
            .where("shared > least(n_a, n_b) div 3 - (n_a + n_b) div 7").select("level", "a", "b"))
 
-    parts = F.ceil(F.col("n_members") / BLOCK).cast("int")
-    blocks = (members.where(F.col("n_members") > FEW_MEMBERS)
-              .withColumn("part", F.pmod(F.xxhash64("set_id"), parts).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    # The largest component under a key is not compared with itself: its parts, numbered -1, -2, ..., meet only those of the rest.
+    many = members.where(F.col("n_members") > FEW_MEMBERS)
+    largest = (many.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n_largest"))
+               .groupBy("key").agg(F.max(F.struct("n_largest", F.col("root").alias("largest"))).alias("l")).select("key", "l.*"))
+    parts = lambda n: F.ceil(n / BLOCK).cast("int")
+    inner, rest = parts(F.col("n_largest")), parts(F.col("n_members") - F.col("n_largest"))
+    inside, dealt = F.col("root") == F.col("largest"), F.xxhash64("set_id")
+    blocks = (many.join(largest, "key").where("n_members > n_largest")
               .join(sketches.select("set_id", "level", "n", "folded"), ["set_id", "level"])
+              .withColumn("part", F.when(inside, -1 - F.pmod(dealt, inner)).otherwise(F.pmod(dealt, rest)).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.when(inside, 0).otherwise(-inner), rest - 1)))
               .select("key", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "part", "level", "set_id", "root", "n", "folded"))
     close = blocks.groupBy("key", "x", "y").applyInArrow(_close_in_block, "level int, a long, b long")
     return _close(stored(met.union(close).distinct(), "close-members"), sketches)
@@ -224,15 +234,35 @@ def _close_by_key(members: DataFrame, sketches: DataFrame) -> DataFrame:
 
 def _linked(pairs: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFrame:
     """The pairs (a, b) whose exact Jaccard similarity is 3/4 or more, from the texts that ``holders`` names."""
-    pairs = stored(pairs, "pairs")
-    wanted = stored(pairs.select("a").union(pairs.select("b")).distinct().join(holders, F.col("a") == F.col("set_id"))
-                    .select("holder").distinct(), "holders")
-    sets = stored(docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi").select("text")
-                  .mapInArrow(_full_sets, "set_id long, shingles array<long>"), "shingle-sets")
-    side = lambda c: sets.select(F.col("set_id").alias(c), F.col("shingles").alias(f"s_{c}"))
-    return stored(pairs.join(side("a"), "a").join(side("b"), "b")
-                  .withColumn("common", F.size(F.array_intersect("s_a", "s_b")))
-                  .where("100 * common >= 75 * (size(s_a) + size(s_b) - common)").select("a", "b").distinct(), "links")
+    with passing_tables(docs.sparkSession) as keep:
+        pairs = keep(pairs, "pairs")
+        wanted = keep(pairs.select("a").union(pairs.select("b")).distinct().join(holders, F.col("a") == F.col("set_id"))
+                      .select("holder").distinct(), "holders")
+        sets = keep(docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi").select("text")
+                    .mapInArrow(_full_sets, "set_id long, shingles array<long>"), "shingle-sets")
+        side = lambda c: sets.select(F.col("set_id").alias(c), F.col("shingles").alias(f"s_{c}"))
+        return stored(pairs.join(side("a"), "a").join(side("b"), "b")
+                      .withColumn("common", F.size(F.array_intersect("s_a", "s_b")))
+                      .where("100 * common >= 75 * (size(s_a) + size(s_b) - common)").select("a", "b").distinct(), "links")
+
+
+def _shared_keys(docs: DataFrame, common, share: int) -> DataFrame:
+    """For a share of the keys, the sets that have a key in common with another one, the key's hub.
+
+    Members that a task has already joined to a hub are dealt out evenly; hubs meet by key.
+    """
+    signed = docs.select("text").mapInArrow(_signatures(common, share), "meeting long, set_id long, level int, key long, hub long")
+    return (signed.withColumn("hub", F.min(F.coalesce("hub", "set_id")).over(Window.partitionBy("meeting")))
+            .where("hub <> set_id").select(F.coalesce("key", "meeting").alias("key"), "level", "set_id", "hub"))
+
+
+def _apart_by_key(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of the keys that hold more than one component, with their component."""
+    placed = (members.join(roots, F.col("set_id") == F.col("node"), "left")
+              .select("key", "level", "set_id", F.coalesce("root", "set_id").alias("root")))
+    split = (placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count(F.lit(1)).alias("n_members"))
+             .where("x <> y").select("key", "n_members"))
+    return placed.join(split, "key")
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -250,51 +280,45 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    summary = stored(docs.mapInArrow(
-        _summaries, f"doc_id {id_type}, n_shingles long, set_id long, common array<struct<shingle:long,n:long>>, "
-                    "sketches array<struct<level:int,bits:array<long>>>"), "shingle-summary")
-    known = summary.groupBy("set_id").agg(F.min("doc_id").alias("holder"), F.first("n_shingles").alias("n"), F.first("sketches").alias("sketches"))
-    sketches = stored(known.select("set_id", "n", F.explode("sketches").alias("s")).select("set_id", "n", "s.level", "s.bits")
-                      .withColumn("folded", _folded("bits")), "sketches")
-    holders = summary.groupBy("set_id").agg(F.min("doc_id").alias("holder"))
-
-    # At most 2 / COMMON_SHARE times the mean number of shingles in a document.
-    often = (summary.select(F.explode("common").alias("c")).groupBy("c.shingle").agg(F.sum("c.n").alias("n"))
-             .where(F.col("n") >= COMMON_SHARE / 2 * summary.count()).select("shingle").toPandas())
-    common = spark.sparkContext.broadcast(np.sort(often["shingle"].to_numpy(np.int64).view(np.uint64)))
-
-    # Members that a task has already joined to a hub are dealt out evenly; hubs meet by key.
-    signed = docs.select("text").mapInArrow(_signatures(common), "meeting long, set_id long, level int, key long, hub long")
-    shared = stored(signed.withColumn("hub", F.min(F.coalesce("hub", "set_id")).over(Window.partitionBy("meeting")))
-                    .where("hub <> set_id").select(F.coalesce("key", "meeting").alias("key"), "level", "set_id", "hub"), "shared-keys")
-    stars = shared.select("level", F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct()
-    roots = connected_components(_linked(_close(stars, sketches), docs, holders))
-    members = stored(shared.select("key", "level", "set_id").union(shared.select("key", "level", F.col("hub"))).distinct(), "members")
-
-    def joined(roots: DataFrame, pairs: DataFrame) -> DataFrame:
-        """The components after the links among ``pairs`` are added."""
-        known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-        return connected_components(known.union(_linked(pairs, docs, holders)))
-
-    def apart_by_key(roots: DataFrame) -> DataFrame:
-        """Members of the keys that hold more than one component, with their component."""
-        placed = (members.join(roots, F.col("set_id") == F.col("node"), "left")
-                  .select("key", "level", "set_id", F.coalesce("root", "set_id").alias("root")))
-        split = (placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count(F.lit(1)).alias("n_members"))
-                 .where("x <> y").select("key", "n_members"))
-        return stored(placed.join(split, "key"), "apart")
-
-    # A set meets a different hub under each of its keys; that joins most of what the first hub has missed.
-    apart = apart_by_key(roots)
-    for turn in range(HUB_TURNS):
-        order = F.struct(F.xxhash64("key", "set_id", F.lit(turn)), F.col("set_id").alias("b"), F.col("root").alias("other"))
-        hubs = apart.groupBy("key").agg(F.min(order).alias("hub")).select("key", "hub.b", "hub.other")
-        pairs = apart.join(hubs, "key").where("root <> other").select("level", F.col("set_id").alias("a"), "b").distinct()
-        roots = joined(roots, _close(pairs, sketches))
-        apart = apart_by_key(roots)
-
-    # What is still apart is compared in full.
-    roots = joined(roots, _close_by_key(apart, sketches))
+    with passing_tables(spark) as keep:
+        with passing_tables(spark) as brief:
+            read = brief(docs.mapInArrow(
+                _summaries, f"doc_id {id_type}, n_shingles long, set_id long, common array<struct<shingle:long,n:long>>, "
+                            "sketches array<struct<level:int,bits:array<long>>>"), "shingle-summary")
+            summary = stored(read.select("doc_id", "n_shingles", "set_id"), "shingle-counts")
+            known = read.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("sketches").alias("sketches"))
+            sketches = keep(known.select("set_id", "n", F.explode("sketches").alias("s")).select("set_id", "n", "s.level", "s.bits")
+                            .withColumn("folded", _folded("bits")), "sketches")
+            # At most 2 / COMMON_SHARE times the mean number of shingles in a document.
+            often = (read.select(F.explode("common").alias("c")).groupBy("c.shingle").agg(F.sum("c.n").alias("n"))
+                     .where(F.col("n") >= COMMON_SHARE / 2 * summary.count()).select("shingle").toPandas())
+        holders = summary.groupBy("set_id").agg(F.min("doc_id").alias("holder"))
+        common = spark.sparkContext.broadcast(np.sort(often["shingle"].to_numpy(np.int64).view(np.uint64)))
+
+        def joined(roots: DataFrame, pairs: DataFrame) -> DataFrame:
+            """The components after the links among ``pairs`` are added."""
+            known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+            return connected_components(known.union(_linked(pairs, docs, holders)))
+
+        with passing_tables(spark) as brief:
+            with passing_tables(spark) as briefer:
+                shared = reduce(DataFrame.union, [briefer(_shared_keys(docs, common, share), "shared-keys") for share in range(SHARES)])
+                stars = shared.select("level", F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct()
+                roots = connected_components(_linked(_close(stars, sketches), docs, holders))
+                members = brief(shared.select("key", "level", "set_id").union(shared.select("key", "level", F.col("hub"))).distinct(), "members")
+
+            # A set meets a different hub under each of its keys; that joins most of what the first hub has missed.
+            for turn in range(HUB_TURNS):
+                with passing_tables(spark) as briefer:
+                    apart = briefer(_apart_by_key(members, roots), "apart")
+                    order = F.struct(F.xxhash64("key", "set_id", F.lit(turn)), F.col("set_id").alias("b"), F.col("root").alias("other"))
+                    hubs = apart.groupBy("key").agg(F.min(order).alias("hub")).select("key", "hub.b", "hub.other")
+                    pairs = apart.join(hubs, "key").where("root <> other").select("level", F.col("set_id").alias("a"), "b").distinct()
+                    roots = joined(roots, _close(pairs, sketches))
+            apart = keep(_apart_by_key(members, roots), "apart")
+
+        # What is still apart is compared in full.
+        roots = joined(roots, _close_by_key(apart, sketches))
 
     placed = (summary.groupBy("set_id").agg(F.min("doc_id").alias("first"))
               .join(roots, F.col("set_id") == F.col("node"), "left")

@@ -100,6 +100,25 @@ def test_sets_that_meet_by_key_lose_no_link(spark, monkeypatch, few, block):
     assert len(got) == len(set(got))
 
 
+def test_members_of_one_component_are_not_dealt_out_against_each_other(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FEW_MEMBERS", 3)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    dealt, compare = spark.sparkContext.accumulator(0), near_duplicates._close_in_block
+
+    def counted(rows):
+        dealt.add(rows.num_rows)
+        return compare(rows)
+
+    monkeypatch.setattr(near_duplicates, "_close_in_block", counted)
+    shingles = np.random.default_rng(4).integers(0, 2**63, 100, np.uint64)  # made up: 80 equal sets in one component, one outside it
+    sketch = near_duplicates._sketch(shingles, 1).tolist()
+    members = spark.createDataFrame([(7, 1, i, min(i, 1), 81) for i in range(81)], "key long, level int, set_id long, root long, n_members long")
+    sketches = spark.createDataFrame([(i, 1, 100, sketch) for i in range(81)], "set_id long, level int, n long, bits array<long>")
+    got = near_duplicates._close_by_key(members, sketches.withColumn("folded", near_duplicates._folded("bits"))).collect()
+    assert {(r.a, r.b) for r in got} == {(0, i) for i in range(1, 81)}
+    assert dealt.value == 80 + 21  # each member once; the outsider once for each of their 20 parts and once for its own
+
+
 def test_shards_are_even_and_lose_nothing(docs, rows):
     got = shuffle_into_shards(docs, 7, seed=3, bucket_bytes=4000).collect()
     assert Counter((r.doc_id, r.text, r["a.key"]) for r in got) == Counter(rows)

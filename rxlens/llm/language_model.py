@@ -37,6 +37,8 @@ BITS, PROBES = 12, 6
 SLICE_BYTES, PACK = 16 << 20, 2
 #: Bytes of text whose n-grams are counted or looked up together.
 CHUNK_BYTES = 8 << 20
+#: N-grams entered or probed, and tokens scored, in one go; what is computed on the way takes several times their space.
+STEP = 1 << 17
 #: How many sightings the shorter context counts for when n-gram counts are smoothed.
 SMOOTHING = 30.0
 
@@ -69,25 +71,29 @@ def fill_filter(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     level = levels(counts)
     size = 8 * max(1, int(level.sum()) * BITS // 8)
     bits = np.zeros(size, bool)
-    for q in range(1, int(level.max(initial=0)) + 1):
-        for place in _bits_of(hashes[level >= q], q, size):
-            bits[place] = True
+    for at in range(0, len(hashes), STEP):
+        own, own_level = hashes[at:at + STEP], level[at:at + STEP]
+        for q in range(1, int(own_level.max()) + 1):
+            for place in _bits_of(own[own_level >= q], q, size):
+                bits[place] = True
     return np.packbits(bits, bitorder="little")
 
 
 def probe_filter(data: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The level of every n-gram: how many entries in a row are found."""
-    level, left, q = np.zeros(len(hashes), np.int64), np.arange(len(hashes)), 0
-    while len(left):
-        q += 1
-        for k, place in enumerate(_bits_of(hashes[left], q, 8 * len(data))):
-            hit = (data[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            if k == 0:
-                found = hit
-            else:
-                found &= hit
-        left = left[found]
-        level[left] = q
+    level = np.zeros(len(hashes), np.int64)
+    for at in range(0, len(hashes), STEP):
+        left, q = np.arange(at, min(at + STEP, len(hashes))), 0
+        while len(left):
+            q += 1
+            for k, place in enumerate(_bits_of(hashes[left], q, 8 * len(data))):
+                hit = (data[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                if k == 0:
+                    found = hit
+                else:
+                    found &= hit
+            left = left[found]
+            level[left] = q
     return level
 
 
@@ -116,10 +122,12 @@ def _token_runs(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
 
 def _grams(tokens: np.ndarray, first: np.ndarray, order: int) -> list[np.ndarray]:
     """For each length from 2 to ``order``, the hash of the n-gram that ends at each token; texts begin with start tokens."""
-    at = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
     out, gram = [], tokens
     for n in range(1, order):
-        before = np.where(at >= n, np.roll(tokens, n), _START)
+        before = np.roll(tokens, n)
+        for k in range(n):
+            at = first[:-1] + k
+            before[at[at < first[1:]]] = _START
         gram = mix(gram * np.uint64(3) + before)
         out.append(gram)
     return out
@@ -170,14 +178,14 @@ def train_language_model(docs: DataFrame, order: int = 2, text: str = "text") ->
                         pa.array([counts[own].astype(np.uint32).tobytes() for own in parts.values()], pa.binary())],
                         ["slice", "kind", "hashes", "counts"])
 
+    def gathered(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray]:
+        own = table.filter(pc.equal(table["kind"], kind))
+        return _added(*(np.frombuffer(b"".join(own[c].to_pylist()), t) for c, t in (("hashes", np.uint64), ("counts", np.uint32))))
+
     def merge(table: pa.Table) -> pa.Table:
-        parts = {}
-        for kind in ("word", "gram"):
-            own = table.filter(pc.equal(table["kind"], kind))
-            parts[kind] = _added(*(np.frombuffer(b"".join(own[c].to_pylist()), t) for c, t in (("hashes", np.uint64), ("counts", np.uint32))))
-        words, counts = parts["word"]
+        words, counts = gathered(table, "word")
         return pa.table({"slice": table["slice"][:1], "words": [words.tobytes()], "counts": [counts.tobytes()],
-                         "filter": [fill_filter(*parts["gram"]).tobytes()], "n_words": [len(words)], "n_tokens": [int(counts.sum())]})
+                         "filter": [fill_filter(*gathered(table, "gram")).tobytes()], "n_words": [len(words)], "n_tokens": [int(counts.sum())]})
 
     slices = stored(texts.mapInArrow(count, "slice long, kind string, hashes binary, counts binary").groupBy("slice").applyInArrow(
         merge, "slice long, words binary, counts binary, filter binary, n_words long, n_tokens long"), "language-model")
@@ -205,7 +213,7 @@ def _looked_up(model: LanguageModel, words: np.ndarray, grams: np.ndarray) -> tu
     for hashes in (words, grams):
         owner = _by_slice(hashes, model.n_slices)
         ranked = np.argsort(owner, kind="stable")
-        sorted_by.append((ranked, np.searchsorted(owner[ranked], np.arange(model.n_slices + 1))))
+        sorted_by.append((ranked.astype(np.uint32), np.searchsorted(owner[ranked], np.arange(model.n_slices + 1))))
     for pack in model.packs:
         for s, (known, counts, data) in _opened(pack).items():
             (by_word, word_ends), (by_gram, gram_ends) = sorted_by
@@ -215,17 +223,38 @@ def _looked_up(model: LanguageModel, words: np.ndarray, grams: np.ndarray) -> tu
                 word_counts[own] = np.where(known[at] == words[own], counts[at], 0)
             own = by_gram[gram_ends[s]:gram_ends[s + 1]]
             gram_levels[own] = probe_filter(data, grams[own])
-    return word_counts, typical_counts(gram_levels)
+    return word_counts, typical_counts(np.arange(gram_levels.max(initial=0) + 1))[gram_levels]
+
+
+def _numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes, sorted, and the number of each hash among them."""
+    order = np.argsort(hashes).astype(np.uint32)
+    distinct = hashes[order]
+    new = np.concatenate([[True], distinct[1:] != distinct[:-1]])[:len(distinct)]
+    distinct, number = distinct[new], np.empty(len(hashes), np.uint32)
+    number[order] = np.cumsum(new, dtype=np.uint32) - np.uint32(1)
+    return distinct, number
 
 
 def _scores(model: LanguageModel, tokens: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
-    """Tokens, known tokens, sum of log10 word shares and log10 probability of each text."""
-    words, word_at = np.unique(tokens, return_inverse=True)
-    by_length = _grams(tokens, first, model.order)
-    grams, gram_at = np.unique(np.concatenate([*by_length, tokens[:0]]), return_inverse=True)
+    """Tokens, known tokens, sum of log10 word shares and log10 probability of each text.
+
+    All texts are looked up together, since each lookup reads the whole model, and then scored a few at a time.
+    """
+    words, word_at = _numbered(tokens)
+    grams, gram_at = _numbered(np.concatenate([*_grams(tokens, first, model.order), tokens[:0]]))
     word_counts, gram_counts = _looked_up(model, words, grams)
-    count, joint = word_counts[word_at], gram_counts[gram_at].reshape(len(by_length), len(tokens))
+    gram_at = gram_at.reshape(model.order - 1, len(tokens))
+    cuts = np.unique([*np.searchsorted(first, np.arange(0, len(tokens), STEP)), len(first) - 1])
+    figures = []
+    for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
+        own = slice(first[lo], first[hi])
+        figures.append(_figures(model, word_counts[word_at[own]], gram_counts[gram_at[:, own]], first[lo:hi + 1] - first[lo]))
+    return [np.concatenate(column) for column in zip(*figures, strict=True)]
+
 
+def _figures(model: LanguageModel, count: np.ndarray, joint: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """The same for texts whose tokens have these counts, alone and with one, two, ... predecessors."""
     share = (count + 1) / (model.train_tokens + model.train_words + 1)
     chance = share
     for k, own in enumerate(joint):

@@ -6,7 +6,9 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -131,6 +133,30 @@ def test_filters_give_back_levels():
     assert (language_model.probe_filter(data, hashes + np.uint64(1)) > 0).mean() < 0.01
 
 
+def test_language_model_works_in_little_memory():
+    """Filling a filter and scoring a run of texts take a bounded number of bytes for each token beside the tokens themselves."""
+    n = 1_000_000
+    tokens = language_model.mix(np.arange(n, dtype=np.uint64) // np.uint64(2))
+    words, counts = np.unique(tokens, return_counts=True)
+    peaks = []
+
+    def measured(call, *args):
+        tracemalloc.start()
+        try:
+            result = call(*args)
+            peaks.append(tracemalloc.get_traced_memory()[1] / n)
+        finally:
+            tracemalloc.stop()
+        return result
+
+    data = measured(language_model.fill_filter, tokens[::2], np.ones(n // 2, np.int64))
+    pack = SimpleNamespace(value={0: (words, counts, data)})
+    model = language_model.LanguageModel([pack], 1, 2, 1000, n, len(words))
+    figures = measured(language_model._scores, model, tokens, np.arange(0, n + 1, 1000))
+    assert [len(f) for f in figures] == [1000] * 4 and figures[0].sum() == figures[1].sum() == n
+    assert peaks[0] < 25 and peaks[1] < 85, peaks
+
+
 def test_no_texts_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
     model = language_model.train_language_model(docs.where("false"))

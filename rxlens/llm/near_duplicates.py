@@ -1,18 +1,15 @@
-"""Near-duplicate documents: an exact Jaccard join over word shingles by parity sketches.
+"""Near-duplicate documents: an exact Jaccard join over word shingles.
 
-A document is the set of its distinct five-word shingles. Each shingle is hashed into one
-part of a sketch, and a part holds the XOR of its shingles. A shingle that only one of two
-sets has changes one part at most, so the number of differing parts is a lower bound of
-the symmetric difference. Two sets with a Jaccard similarity of 3/4 or more differ in at
-most a third of the smaller set's size; so of any ``n // 3 + 1`` parts taken in one fixed
-order, two linked sets share at least one. Those parts are the join keys. Sketches
-have a number of parts that follows the size band of the set.
+A document is the set of its distinct five-word shingles. Of two sets with a Jaccard similarity of 3/4 or more, each
+lacks at most a quarter of the other's shingles. So with all shingles in one fixed order, the first ``n // 4 + 1`` of
+both sets have at least one in common. Those shingles are the join keys.
 
-Order of the parts: those with an uncommon shingle first. A passage that many documents
+Order of the shingles: uncommon ones first. A passage that many documents
 share thus gives no keys, unless it makes up most of a document.
 
 Within a key each set is compared with a few hubs. Only sets that are not connected after
-that are compared with each other, first by a bit sketch and then exactly. So no link
+that are compared with each other, first by a bit sketch and then exactly. A place of a sketch holds the parity of the
+shingles hashed to it, so two sketches differ in no more places than their sets in shingles. So no link
 between different components is lost, and a large group of copies costs one
 comparison for each member and hub instead of all pairs.
 """
@@ -38,6 +35,8 @@ COMMON_SHARE = 0.005
 HUB_TURNS = 1
 #: Under keys of up to so many members, pairs are counted; larger keys are compared in blocks of about ``BLOCK`` members.
 FEW_MEMBERS, BLOCK = 32, 512
+#: So many of its large keys each set takes along, to leave out pairs that have met under an earlier one.
+LISTED = 16
 #: The join keys are worked off in so many shares, since all at once take up several times the texts' space.
 SHARES = 2
 #: Bytes other than white space (space, tab to carriage return) make words.
@@ -78,10 +77,6 @@ def _levels(n: int) -> list[int]:
     return sorted({band(n), band(n * 4 // 3)})
 
 
-def _parts(level: int) -> int:
-    return 1 << 32 if level == 0 else 64 * 4 ** level
-
-
 def _sketch(shingles: np.ndarray, level: int) -> np.ndarray:
     """One bit for each of 1024 or more places: the parity of the shingles hashed to it."""
     bits = 256 * 4 ** max(1, level)
@@ -108,19 +103,10 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _keys(shingles: np.ndarray, level: int, common: np.ndarray) -> np.ndarray:
-    """The parts of the sketch that serve as join keys, each hashed with its content."""
-    parts = mix(shingles ^ _STEP[1]) % np.uint64(_parts(level))
-    order = np.argsort(parts)
-    parts, ordered = parts[order], shingles[order]
-    at = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1]]))
-    content = np.bitwise_xor.reduceat(ordered, at)
-    keys = mix(content ^ mix(parts[at] + np.uint64(level + 1)))
-    if len(common):
-        near = common[np.minimum(np.searchsorted(common, ordered), len(common) - 1)]
-        rare = np.add.reduceat((near != ordered).astype(np.int64), at) > 0
-    else:
-        rare = np.ones(len(at), bool)
-    return keys[np.lexsort((keys, ~rare))[:len(shingles) // 3 + 1]]
+    """The shingles that serve as join keys among sets of a size band: a quarter and one more, uncommon ones first."""
+    keys = mix(shingles ^ mix(_STEP[1:2] + np.uint64(level)))
+    often = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles if len(common) else np.zeros(len(keys), bool)
+    return keys[np.lexsort((keys, often))[:len(shingles) // 4 + 1]]
 
 
 def _signatures(common, share: int):
@@ -185,8 +171,14 @@ def _close(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def _close_in_block(rows: pa.Table) -> pa.Table:
-    """The pairs of a block of one key's members whose sizes and folded sketches allow a similarity of 3/4."""
+    """The pairs of a block of one key's members whose sizes and folded sketches allow a similarity of 3/4.
+
+    Near copies share many keys. A pair is left out if both sets list an earlier key, since it has met there.
+    """
     rows = rows.sort_by("n").combine_chunks()
+    key, lists = rows["key"][0].as_py(), rows["listed"].combine_chunks()
+    listed = np.full((len(rows), LISTED), np.iinfo(np.int64).max)
+    listed[np.arange(LISTED) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
     ids, n, root, part = (rows[c].to_numpy() for c in ("set_id", "n", "root", "part"))
     bits = rows["folded"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
     within = len(np.unique(part)) == 1
@@ -195,6 +187,7 @@ def _close_in_block(rows: pa.Table) -> pa.Table:
     for k in range(len(ids)):
         other = k + 1 + np.flatnonzero((root[k + 1:last[k]] != root[k]) & (within | (part[k + 1:last[k]] != part[k])))
         other = other[7 * np.bitwise_count(bits[other] ^ bits[k]).sum(1, dtype=np.int64) <= n[other] + n[k]]
+        other = other[~np.isin(listed[other], listed[k][listed[k] < key]).any(1)]
         found.append(np.stack([np.full(len(other), ids[k]), ids[other]], 1))
     pairs = np.concatenate(found)
     return pa.table({"level": np.full(len(pairs), rows["level"][0].as_py(), np.int32), "a": pairs.min(1), "b": pairs.max(1)})
@@ -203,8 +196,9 @@ def _close_in_block(rows: pa.Table) -> pa.Table:
 def _close_by_key(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """The same for all sets that share a key and are in different components.
 
-    ``members`` has ``key``, ``level``, ``set_id``, ``root`` and ``n_members`` of the key. Two linked sets differ in
-    at most a seventh of their sizes' sum, so their first ``n // 3 + 1`` parts have all but so many in common. Pairs that meet
+    ``members`` has ``key``, ``level``, ``set_id``, ``root`` and ``n_members`` of the key. Two linked sets have
+    at least 3/7 of their sizes' sum in common, so each misses a known number of shingles at most, and all its keys beyond that
+    number are shared. Pairs that meet
     under keys of few members are therefore counted, and most drop out before any sketch is read. A pair
     may have further keys in common that have many members; under those, all are compared, in blocks of bounded size.
     """
@@ -214,20 +208,21 @@ def _close_by_key(members: DataFrame, sketches: DataFrame) -> DataFrame:
            .groupBy("a.level", F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).agg(F.count(F.lit(1)).alias("shared")))
     size = lambda c: sketches.select(F.col("set_id").alias(c), "level", F.col("n").alias(f"n_{c}"))
     met = (met.join(size("a"), ["a", "level"]).join(size("b"), ["b", "level"])
-           .where("shared > least(n_a, n_b) div 3 - (n_a + n_b) div 7").select("level", "a", "b"))
+           .where("shared > (3 * (n_a + n_b) + 6) div 7 - greatest(n_a, n_b) + greatest(n_a, n_b) div 4").select("level", "a", "b"))
 
     # The largest component under a key is not compared with itself: its parts, numbered -1, -2, ..., meet only those of the rest.
     many = members.where(F.col("n_members") > FEW_MEMBERS)
     largest = (many.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n_largest"))
                .groupBy("key").agg(F.max(F.struct("n_largest", F.col("root").alias("largest"))).alias("l")).select("key", "l.*"))
+    listed = many.groupBy("set_id", "level").agg(F.slice(F.array_sort(F.collect_set("key")), 1, LISTED).alias("listed"))
     parts = lambda n: F.ceil(n / BLOCK).cast("int")
     inner, rest = parts(F.col("n_largest")), parts(F.col("n_members") - F.col("n_largest"))
     inside, dealt = F.col("root") == F.col("largest"), F.xxhash64("set_id")
     blocks = (many.join(largest, "key").where("n_members > n_largest")
-              .join(sketches.select("set_id", "level", "n", "folded"), ["set_id", "level"])
+              .join(listed.join(sketches.select("set_id", "level", "n", "folded"), ["set_id", "level"]), ["set_id", "level"])
               .withColumn("part", F.when(inside, -1 - F.pmod(dealt, inner)).otherwise(F.pmod(dealt, rest)).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.when(inside, 0).otherwise(-inner), rest - 1)))
-              .select("key", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "part", "level", "set_id", "root", "n", "folded"))
+              .select("key", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "part", "level", "set_id", "root", "n", "folded", "listed"))
     close = blocks.groupBy("key", "x", "y").applyInArrow(_close_in_block, "level int, a long, b long")
     return _close(stored(met.union(close).distinct(), "close-members"), sketches)
 

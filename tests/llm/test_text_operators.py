@@ -119,6 +119,25 @@ def test_members_of_one_component_are_not_dealt_out_against_each_other(spark, mo
     assert dealt.value == 80 + 21  # each member once; the outsider once for each of their 20 parts and once for its own
 
 
+def test_pairs_that_share_many_large_keys_are_found_once(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FEW_MEMBERS", 3)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    found, compare = spark.sparkContext.accumulator(0), near_duplicates._close_in_block
+
+    def counted(rows):
+        pairs = compare(rows)
+        found.add(pairs.num_rows)
+        return pairs
+
+    monkeypatch.setattr(near_duplicates, "_close_in_block", counted)
+    sketch = near_duplicates._sketch(np.random.default_rng(5).integers(0, 2**63, 100, np.uint64), 1).tolist()  # made up: 10 sets under 25 keys
+    members = spark.createDataFrame([(key, 1, i, i, 10) for key in range(25) for i in range(10)], "key long, level int, set_id long, root long, n_members long")
+    sketches = spark.createDataFrame([(i, 1, 100, sketch) for i in range(10)], "set_id long, level int, n long, bits array<long>")
+    got = near_duplicates._close_by_key(members, sketches.withColumn("folded", near_duplicates._folded("bits"))).collect()
+    assert {(r.a, r.b) for r in got} == {(i, j) for j in range(10) for i in range(j)}
+    assert found.value == 45
+
+
 def test_shards_are_even_and_lose_nothing(docs, rows):
     got = shuffle_into_shards(docs, 7, seed=3, bucket_bytes=4000).collect()
     assert Counter((r.doc_id, r.text, r["a.key"]) for r in got) == Counter(rows)

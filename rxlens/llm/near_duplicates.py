@@ -16,7 +16,7 @@ comparison for each member and hub instead of all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -157,17 +157,28 @@ def _folded(bits: str) -> Column:
                   f" ^ {bits}[i + size({bits}) div 2] ^ {bits}[i + 3 * size({bits}) div 4])")
 
 
+def _alike_in_size(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b), with their level, whose sizes allow a similarity of 3/4; ``n_a`` and ``n_b`` are added."""
+    size = lambda c: sketches.select(F.col("set_id").alias(c), "level", F.col("n").alias(f"n_{c}"))
+    return (pairs.join(size("a"), ["a", "level"]).join(size("b"), ["b", "level"])
+            .where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)"))
+
+
 def _close(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The pairs (a, b), with their level, whose sizes and sketches allow a similarity of 3/4.
+    """The pairs (a, b), with their level, whose sizes and sketches allow a similarity of 3/4, as a stored table.
 
-    Few pairs pass the folded sketches, so the long ones travel for those alone.
+    Sketches take far more space than pairs. So they travel only for pairs alike in size, and the long ones
+    only for the few pairs that pass the folded ones, once the space of those is free again.
     """
-    for bits in ("folded", "bits"):
-        side = lambda c, bits=bits: sketches.select(F.col("set_id").alias(c), "level", F.col("n").alias(f"n_{c}"), F.col(bits).alias(f"bits_{c}"))
-        pairs = (pairs.join(side("a"), ["a", "level"]).join(side("b"), ["b", "level"])
-                 .where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)").where(7 * _differing("bits_a", "bits_b") <= F.expr("n_a + n_b"))
-                 .select("level", "a", "b"))
-    return pairs.select("a", "b").distinct()
+    pairs = _alike_in_size(pairs, sketches)
+    with passing_tables(pairs.sparkSession) as keep:
+        for bits in ("folded", "bits"):
+            side = lambda c, bits=bits: sketches.select(F.col("set_id").alias(c), "level", F.col(bits).alias(f"bits_{c}"))
+            passed = (pairs.join(side("a"), ["a", "level"]).join(side("b"), ["b", "level"])
+                      .where(7 * _differing("bits_a", "bits_b") <= F.expr("n_a + n_b")))
+            if bits == "folded":
+                pairs = keep(passed.select("level", "a", "b", "n_a", "n_b"), "folded-pairs")
+        return stored(passed.select("a", "b").distinct(), "close-pairs")
 
 
 def _close_in_block(rows: pa.Table) -> pa.Table:
@@ -206,8 +217,7 @@ def _close_by_key(members: DataFrame, sketches: DataFrame) -> DataFrame:
     a, b = few.alias("a"), few.alias("b")
     met = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.set_id") < F.col("b.set_id")))
            .groupBy("a.level", F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).agg(F.count(F.lit(1)).alias("shared")))
-    size = lambda c: sketches.select(F.col("set_id").alias(c), "level", F.col("n").alias(f"n_{c}"))
-    met = (met.join(size("a"), ["a", "level"]).join(size("b"), ["b", "level"])
+    met = (_alike_in_size(met, sketches)
            .where("shared > (3 * (n_a + n_b) + 6) div 7 - greatest(n_a, n_b) + greatest(n_a, n_b) div 4").select("level", "a", "b"))
 
     # The largest component under a key is not compared with itself: its parts, numbered -1, -2, ..., meet only those of the rest.
@@ -224,13 +234,13 @@ def _close_by_key(members: DataFrame, sketches: DataFrame) -> DataFrame:
               .withColumn("other", F.explode(F.sequence(F.when(inside, 0).otherwise(-inner), rest - 1)))
               .select("key", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "part", "level", "set_id", "root", "n", "folded", "listed"))
     close = blocks.groupBy("key", "x", "y").applyInArrow(_close_in_block, "level int, a long, b long")
-    return _close(stored(met.union(close).distinct(), "close-members"), sketches)
+    with passing_tables(members.sparkSession) as keep:  # one after the other, so that their shuffled rows are not on disk together
+        return _close(keep(met, "met-by-few").union(keep(close, "met-in-blocks")).distinct(), sketches)
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose exact Jaccard similarity is 3/4 or more, from the texts that ``holders`` names."""
+    """The stored pairs (a, b) whose exact Jaccard similarity is 3/4 or more, from the texts that ``holders`` names."""
     with passing_tables(docs.sparkSession) as keep:
-        pairs = keep(pairs, "pairs")
         wanted = keep(pairs.select("a").union(pairs.select("b")).distinct().join(holders, F.col("a") == F.col("set_id"))
                       .select("holder").distinct(), "holders")
         sets = keep(docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi").select("text")
@@ -251,13 +261,14 @@ def _shared_keys(docs: DataFrame, common, share: int) -> DataFrame:
             .where("hub <> set_id").select(F.coalesce("key", "meeting").alias("key"), "level", "set_id", "hub"))
 
 
-def _apart_by_key(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Members of the keys that hold more than one component, with their component."""
-    placed = (members.join(roots, F.col("set_id") == F.col("node"), "left")
-              .select("key", "level", "set_id", F.coalesce("root", "set_id").alias("root")))
-    split = (placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count(F.lit(1)).alias("n_members"))
-             .where("x <> y").select("key", "n_members"))
-    return placed.join(split, "key")
+def _apart_by_key(members: DataFrame, roots: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Members of the keys that hold more than one component, with their component, as a table stored by ``keep``."""
+    with passing_tables(members.sparkSession) as brief:
+        placed = brief(members.join(roots, F.col("set_id") == F.col("node"), "left")
+                      .select("key", "level", "set_id", F.coalesce("root", "set_id").alias("root")), "placed")
+        split = (placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count(F.lit(1)).alias("n_members"))
+                 .where("x <> y").select("key", "n_members"))
+        return keep(placed.join(split, "key"), "apart")
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -305,12 +316,12 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
             # A set meets a different hub under each of its keys; that joins most of what the first hub has missed.
             for turn in range(HUB_TURNS):
                 with passing_tables(spark) as briefer:
-                    apart = briefer(_apart_by_key(members, roots), "apart")
+                    apart = _apart_by_key(members, roots, briefer)
                     order = F.struct(F.xxhash64("key", "set_id", F.lit(turn)), F.col("set_id").alias("b"), F.col("root").alias("other"))
                     hubs = apart.groupBy("key").agg(F.min(order).alias("hub")).select("key", "hub.b", "hub.other")
                     pairs = apart.join(hubs, "key").where("root <> other").select("level", F.col("set_id").alias("a"), "b").distinct()
                     roots = joined(roots, _close(pairs, sketches))
-            apart = keep(_apart_by_key(members, roots), "apart")
+            apart = _apart_by_key(members, roots, keep)
 
         # What is still apart is compared in full.
         roots = joined(roots, _close_by_key(apart, sketches))

@@ -138,6 +138,24 @@ def test_pairs_that_share_many_large_keys_are_found_once(spark, monkeypatch):
     assert found.value == 45
 
 
+def test_pairs_of_unlike_size_are_not_compared(spark, monkeypatch):
+    given, close = [], near_duplicates._close
+
+    def noted(pairs, sketches):
+        given.extend((r.a, r.b) for r in pairs.collect())
+        return close(pairs, sketches)
+
+    monkeypatch.setattr(near_duplicates, "_close", noted)
+    shingles = np.random.default_rng(6).integers(0, 2**63, 200, np.uint64)  # made up: sets that begin alike and share one key
+    sizes = [74, 100, 133, 200]
+    members = spark.createDataFrame([(7, 1, i, i, len(sizes)) for i in range(len(sizes))], "key long, level int, set_id long, root long, n_members long")
+    sketches = spark.createDataFrame([(i, 1, n, near_duplicates._sketch(shingles[:n], 1).tolist()) for i, n in enumerate(sizes)],
+                                     "set_id long, level int, n long, bits array<long>")
+    got = near_duplicates._close_by_key(members, sketches.withColumn("folded", near_duplicates._folded("bits"))).collect()
+    assert given == [(1, 2)]
+    assert {(r.a, r.b) for r in got} == {(1, 2)}
+
+
 def test_shards_are_even_and_lose_nothing(docs, rows):
     got = shuffle_into_shards(docs, 7, seed=3, bucket_bytes=4000).collect()
     assert Counter((r.doc_id, r.text, r["a.key"]) for r in got) == Counter(rows)

op2_near_duplicates: hash and compare texts with fewer, cheaper array calls

Symptom: finding near duplicates took more CPU time than its texts need, over half of it in Python.
Evidence: four stages held most of it. np.unique looked shingles up in a hash table, each text sorted all its keys to use a quarter of them, and each member of a large group was compared by calls of its own.
Fix: shingles are sorted once, join keys are selected instead of sorted, set numbers are computed for many texts at once, and short sketches are compared for many members at once.
Effect: at 0.6 GB of input CPU 1366 -> 1206 s, shuffle 5.58 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 6.41 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 14463 -> 8291 s, shuffle 84.08 -> 84.08 GB, spill 0.00 -> 0.00 GB, read 71.11 -> 71.11 GB, longest task 71 -> 112 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 0.6 GB of input CPU 942 -> 814 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.09 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 254 -> 254 MB.

@@ -35,6 +35,8 @@ COMMON_SHARE = 0.005
 HUB_TURNS = 1
 #: Under keys of up to so many members, pairs are counted; larger keys are compared in blocks of about ``BLOCK`` members.
 FEW_MEMBERS, BLOCK = 32, 512
+#: Words of sketches that are compared at once within a block.
+COMPARED = 1 << 17
 #: So many of its large keys each set takes along, to leave out pairs that have met under an earlier one.
 LISTED = 16
 #: The join keys are worked off in so many shares, since all at once take up several times the texts' space.
@@ -44,6 +46,14 @@ _WORD_BYTE = np.ones(256, bool)
 _WORD_BYTE[[32, 9, 10, 11, 12, 13]] = False
 _STEP = [np.uint64(x) for x in (0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB,
                                 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3)]
+#: Makes the keys of one size band different from those of all others.
+_BAND_CODES = mix(_STEP[1] + np.arange(32, dtype=np.uint64))
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values. ``np.unique`` looks them up in a hash table first, which takes ten times as long."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])]
 
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, int, list[np.ndarray]]]:
@@ -59,7 +69,7 @@ def shingle_sets(column: pa.Array) -> Iterator[tuple[int, int, list[np.ndarray]]
         sets = []
         for a, b in zip(first[:-1], first[1:], strict=True):
             if b - a >= WORDS:
-                sets.append(np.unique(grams[a:b - WORDS + 1]))
+                sets.append(_distinct(grams[a:b - WORDS + 1]))
             else:  # fewer words: the whole sequence is the one shingle
                 short = sum((w * s for w, s in zip(words[a:b][:, None], _STEP, strict=False)),
                             np.full(1, b - a, np.uint64))
@@ -67,8 +77,12 @@ def shingle_sets(column: pa.Array) -> Iterator[tuple[int, int, list[np.ndarray]]
         yield lo, hi, sets
 
 
-def _set_id(shingles: np.ndarray) -> int:
-    return int(mix(np.array([mix(shingles + _STEP[0]).sum(), len(shingles)], np.uint64)).sum().astype(np.int64))
+def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
+    """One number for each set, equal for equal sets."""
+    sizes = np.array([len(s) for s in sets], np.uint64)
+    ends = np.cumsum(sizes)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(np.concatenate(sets) + _STEP[0]))])
+    return (mix(sums[ends] - sums[ends - sizes]) + mix(sizes)).view(np.int64)
 
 
 def _levels(n: int) -> list[int]:
@@ -80,7 +94,7 @@ def _levels(n: int) -> list[int]:
 def _sketch(shingles: np.ndarray, level: int) -> np.ndarray:
     """One bit for each of 1024 or more places: the parity of the shingles hashed to it."""
     bits = 256 * 4 ** max(1, level)
-    odd = np.bincount((mix(shingles ^ _STEP[2]) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    odd = np.bincount((mix(shingles ^ _STEP[2]) & np.uint64(bits - 1)).view(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -94,7 +108,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(lo, hi - lo),
                 pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([_set_id(s) for s in sets], pa.int64()),
+                pa.array(_set_ids(sets)),
                 pa.ListArray.from_arrays(pa.array(lists), pa.StructArray.from_arrays(
                     [pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])),
                 pa.array([[{"level": k, "bits": _sketch(s, k)} for k in _levels(len(s))] if len(s) else [] for s in sets],
@@ -104,9 +118,12 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _keys(shingles: np.ndarray, level: int, common: np.ndarray) -> np.ndarray:
     """The shingles that serve as join keys among sets of a size band: a quarter and one more, uncommon ones first."""
-    keys = mix(shingles ^ mix(_STEP[1:2] + np.uint64(level)))
+    keys = mix(shingles ^ _BAND_CODES[level])
     often = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles if len(common) else np.zeros(len(keys), bool)
-    return keys[np.lexsort((keys, often))[:len(shingles) // 4 + 1]]
+    wanted, rare = len(shingles) // 4 + 1, keys[~often]
+    if len(rare) > wanted:
+        return np.partition(rare, wanted)[:wanted]
+    return np.concatenate([rare, np.sort(keys[often])[:wanted - len(rare)]])
 
 
 def _signatures(common, share: int):
@@ -116,8 +133,8 @@ def _signatures(common, share: int):
         for batch in batches:
             for _, _, sets in shingle_sets(batch.column(0)):
                 keys, owners, levels = [], [], []
-                for s in sets:
-                    if len(s) == 0 or (owner := _set_id(s)) in seen:
+                for s, owner in zip(sets, _set_ids(sets).tolist(), strict=True):
+                    if len(s) == 0 or owner in seen:
                         continue
                     seen.add(owner)  # copies within a task send their keys once
                     for level in _levels(len(s)):
@@ -142,7 +159,7 @@ def _signatures(common, share: int):
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, _, sets in shingle_sets(batch.column(0)):
-            yield pa.RecordBatch.from_arrays([pa.array([_set_id(s) for s in sets], pa.int64()),
+            yield pa.RecordBatch.from_arrays([pa.array(_set_ids(sets)),
                                               pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["set_id", "shingles"])
 
 
@@ -195,11 +212,18 @@ def _close_in_block(rows: pa.Table) -> pa.Table:
     within = len(np.unique(part)) == 1
     last = np.searchsorted(n, 4 * n // 3, "right")
     found = [np.zeros((0, 2), np.int64)]
-    for k in range(len(ids)):
-        other = k + 1 + np.flatnonzero((root[k + 1:last[k]] != root[k]) & (within | (part[k + 1:last[k]] != part[k])))
-        other = other[7 * np.bitwise_count(bits[other] ^ bits[k]).sum(1, dtype=np.int64) <= n[other] + n[k]]
-        other = other[~np.isin(listed[other], listed[k][listed[k] < key]).any(1)]
-        found.append(np.stack([np.full(len(other), ids[k]), ids[other]], 1))
+    step = max(1, COMPARED // bits.size)  # short sketches: many members at once, since a call for each takes longer than its work
+    for lo in range(0, len(ids), step):
+        one = np.arange(lo, min(lo + step, len(ids)))[:, None]
+        other = np.arange(lo + 1, last[one[-1, 0]])
+        a, b = np.nonzero((other > one) & (other < last[one]) & (root[other] != root[one]) & (within | (part[other] != part[one])))
+        a, b = a + lo, b + lo + 1
+        close = 7 * np.bitwise_count(bits[b] ^ bits[lo if step == 1 else a]).sum(1, dtype=np.int64) <= n[a] + n[b]
+        a, b = a[close], b[close]
+        for k in _distinct(a) if len(a) else a:
+            near = b[a == k]
+            near = near[~np.isin(listed[near], listed[k][listed[k] < key]).any(1)]
+            found.append(np.stack([np.full(len(near), ids[k]), ids[near]], 1))
     pairs = np.concatenate(found)
     return pa.table({"level": np.full(len(pairs), rows["level"][0].as_py(), np.int32), "a": pairs.min(1), "b": pairs.max(1)})
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rxlens.llm import near_duplicates
@@ -100,6 +101,37 @@ def test_sets_that_meet_by_key_lose_no_link(spark, monkeypatch, few, block):
     assert len(got) == len(set(got))
 
 
+@pytest.mark.parametrize("common", [0, 10, 95, 100])
+def test_join_keys_are_the_uncommon_shingles_first(common):
+    shingles = np.sort(np.random.default_rng(7).integers(0, 2**63, 100, np.uint64))  # made up
+    alone = lambda s: near_duplicates._keys(np.array([s]), 1, np.zeros(0, np.uint64))[0]
+    order = sorted((i < common, alone(s)) for i, s in enumerate(shingles))
+    assert sorted(near_duplicates._keys(shingles, 1, shingles[:common])) == sorted(k for _, k in order[:26])
+
+
+def test_equal_sets_have_equal_numbers_wherever_they_stand():
+    a, b, none = np.array([3, 5, 2**64 - 1], np.uint64), np.array([4], np.uint64), np.zeros(0, np.uint64)
+    first, empty, other, again, last = near_duplicates._set_ids([a, none, b, a, none])
+    assert first == again == near_duplicates._set_ids([a])[0] and first != other
+    assert empty == last == 0
+
+
+@pytest.mark.parametrize("compared", [1, 50, 1 << 17])
+def test_members_of_a_block_can_be_compared_singly_or_together(monkeypatch, compared):
+    monkeypatch.setattr(near_duplicates, "COMPARED", compared)
+    draw = np.random.default_rng(8)  # made up: sketches of near copies in some components, each with other keys listed
+    n, root, part = draw.integers(60, 100, 40), draw.integers(0, 9, 40), draw.integers(0, 2, 40)
+    bits = [[int(draw.integers(0, 2**9)), 7] for _ in n]
+    listed = [sorted({5, *draw.integers(0, 20, 2).tolist()}) for _ in n]
+    rows = pa.table({"key": [5] * 40, "level": pa.array([1] * 40, pa.int32()), "set_id": range(40), "root": root, "part": part, "n": n,
+                     "folded": bits, "listed": listed})
+    got = near_duplicates._close_in_block(rows).to_pydict()
+    assert sorted(zip(got["a"], got["b"], strict=True)) == [
+        (i, j) for i in range(40) for j in range(i + 1, 40)
+        if root[i] != root[j] and part[i] != part[j] and max(n[i], n[j]) <= 4 * min(n[i], n[j]) // 3
+        and 7 * (bits[i][0] ^ bits[j][0]).bit_count() <= n[i] + n[j] and not {k for k in listed[i] if k < 5} & set(listed[j])]
+
+
 def test_members_of_one_component_are_not_dealt_out_against_each_other(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "FEW_MEMBERS", 3)
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
